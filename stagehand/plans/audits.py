@@ -289,31 +289,28 @@ def duplicate_rows_report(ld: OrderLoad) -> DataFrame:
 def staging_profile(ld: OrderLoad, relative_sd: float = 0.01) -> DataFrame:
     """Per raw column: rows, NULLs, blanks, approximate distinct values and longest text.
 
-    One aggregation pass per table; the wide result is turned into rows with ``stack``.
+    Each row is unpivoted into (column, value) pairs and aggregated per column; every
+    aggregate merges partial results, so a column's group never gathers its values.
     """
     frames = []
     for spec in TABLES:
         df = ld.staged[spec.name]
-        aggs = [F.count(F.lit(1)).alias("_rows")]
         names = spec.export_columns
-        for i, name in enumerate(names):
-            col = F.col(name)
-            is_text = (name in spec.column_names and spec.column(name).kind != KEY)
-            aggs.append(F.count_if(col.isNull()).alias(f"n{i}"))
-            aggs.append((F.count_if(F.trim(col) == "") if is_text else F.lit(0).cast("bigint"))
-                        .alias(f"b{i}"))
-            aggs.append(F.approx_count_distinct(col, relative_sd).cast("double").alias(f"d{i}"))
-            aggs.append((F.max(F.char_length(col)) if is_text else F.lit(None).cast("int"))
-                        .alias(f"m{i}"))
-        wide = df.agg(*aggs)
-        entries = [F.struct(F.lit(name).alias("column_name"), F.col(f"n{i}").alias("nulls"),
-                            F.col(f"b{i}").alias("blanks"), F.col(f"d{i}").alias("approx_distinct"),
-                            F.col(f"m{i}").alias("max_length"))
-                   for i, name in enumerate(names)]
-        frames.append(wide.select(F.col("_rows"), F.inline(F.array(*entries)))
-                          .select(F.lit(spec.name).alias("table_name"), "column_name",
-                                  F.col("_rows").alias("rows"), "nulls", "blanks",
-                                  "approx_distinct", "max_length"))
+        pairs = [F.struct(F.lit(name).alias("column_name"),
+                          F.col(name).cast("string").alias("value"),
+                          F.lit(name in spec.column_names and spec.column(name).kind != KEY)
+                           .alias("is_text"))
+                 for name in names]
+        cells = df.select(F.inline(F.array(*pairs)))
+        text = F.col("is_text")
+        frames.append(cells.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("value").isNull()).alias("nulls"),
+            F.count_if(text & (F.trim(F.col("value")) == "")).alias("blanks"),
+            F.approx_count_distinct("value", relative_sd).cast("double").alias("approx_distinct"),
+            F.max(F.when(text, F.char_length("value"))).alias("max_length"))
+            .select(F.lit(spec.name).alias("table_name"), "column_name", "rows", "nulls",
+                    "blanks", "approx_distinct", "max_length"))
     return _union(frames)
 
 
