@@ -271,3 +271,99 @@ def approx_clients_per_user(spark, source_dir):
 
 def statement_fingerprints(spark, source_dir):
     return logs.statement_fingerprints(_log(spark, source_dir))
+
+
+# ------------------------------------------------------------- jobs that write
+
+def _target(spark, target, purpose):
+    from .session import fresh_dir
+    return target or fresh_dir(spark, purpose)
+
+
+def stage_refresh(spark, source_dir, target=None):
+    """Replace the staging layer with the seven exports; ``table_name, staged_rows``."""
+    from .plans.core_load import stage_refresh as refresh
+    from .sources.raw import read_exports
+    return refresh(spark, read_exports(spark, source_dir), _target(spark, target, "warehouse"))
+
+
+def core_load(spark, source_dir, target=None):
+    """Strict load: stage, settle in key order, publish the core only if no rule breaks.
+
+    Returns the per-table report; ``published`` tells whether the core changed. Use
+    :func:`run_core_load` to end with an error when the load is refused.
+    """
+    from .plans.core_load import core_load as load
+    from .plans.core_load import read_staging
+    root = _target(spark, target, "warehouse")
+    stage_refresh(spark, source_dir, root)
+    report, _ = load(spark, read_staging(spark, root), root, strict=True)
+    return report
+
+
+def run_core_load(spark, source_dir, target):
+    """Strict load that raises :class:`~stagehand.plans.audits.LoadRefused` if refused."""
+    from .plans.core_load import read_staging
+    from .plans.core_load import run_core_load as run
+    stage_refresh(spark, source_dir, target)
+    return run(spark, read_staging(spark, target), target)
+
+
+def core_load_quarantine(spark, source_dir, target=None):
+    """Lenient load: publish rule-passing rows and a quarantine of the rest together."""
+    from .plans.core_load import core_load_quarantine as load
+    from .plans.core_load import read_staging
+    root = _target(spark, target, "warehouse")
+    stage_refresh(spark, source_dir, root)
+    return load(spark, read_staging(spark, root), root)
+
+
+def csv_stage_round_trip(spark, source_dir, target=None):
+    """Write each export as CSV in the source dialect and stage it back unchanged."""
+    from .plans.roundtrip import csv_stage_round_trip as round_trip
+    from .sources.raw import read_exports
+    return round_trip(spark, read_exports(spark, source_dir), _target(spark, target, "csv"))
+
+
+def write_key_layout(spark, source_dir, target=None, buckets=None):
+    """Core tables bucketed and sorted by their join keys."""
+    from .plans.layout import write_key_layout as write
+    return write(spark, _ld(spark, source_dir), _target(spark, target, "key_layout"), buckets)
+
+
+def write_filter_layout(spark, source_dir, target=None):
+    """Orders, payments and status history arranged by status and time."""
+    from .plans.layout import write_filter_layout as write
+    return write(spark, _ld(spark, source_dir), _target(spark, target, "filter_layout"))
+
+
+def statement_log_ingest(spark, source_dir, target=None):
+    """Append the shipped log's new lines to a table split by day; return the table."""
+    from .plans.ingest import ingest_statement_log
+    path = _target(spark, target, "statement_log") + "/statement_log"
+    return ingest_statement_log(spark, _log(spark, source_dir), path, session_time_zone(spark))
+
+
+def customer_merge_new_export(spark, source_dir, cut=None, target=None):
+    """Merge the customer rows after position ``cut`` into the core built from those up to it.
+
+    Without ``cut`` the export is replayed as two deliveries split at the median
+    row position.
+    """
+    from pyspark.sql import functions as F
+
+    from .plans.customers import merge_new_export
+    from .sources.raw import read_export
+    rows = read_export(spark, source_dir, "customers")
+    if cut is None:
+        cut = rows.agg(F.percentile_approx("src_row", 0.5, 10000)).first()[0]
+    merged, _ = merge_new_export(spark, rows.where(F.col("src_row") <= cut),
+                                 rows.where(F.col("src_row") > cut),
+                                 _target(spark, target, "customer_merge"), session_time_zone(spark))
+    return merged
+
+
+def duplicate_account_clusters(spark, source_dir):
+    """Customer ids linked through shared e-mails or phones, with cluster id and size."""
+    from .plans.customers import duplicate_account_clusters as clusters
+    return clusters(spark, _ld(spark, source_dir))
