@@ -367,3 +367,31 @@ def duplicate_account_clusters(spark, source_dir):
     """Customer ids linked through shared e-mails or phones, with cluster id and size."""
     from .plans.customers import duplicate_account_clusters as clusters
     return clusters(spark, _ld(spark, source_dir))
+
+
+# ------------------------------------------------------------- streaming
+
+def stream_customer_load(spark, source_dir, target=None):
+    """Customer export rows read as a stream; returns the core after all arrivals."""
+    from .streaming.customers import stream_customer_load as run
+    from .sources.raw import export_path
+    from .model import CUSTOMERS
+    return run(spark, export_path(source_dir, CUSTOMERS), _target(spark, target, "stream_customers"),
+               session_time_zone(spark))
+
+
+def stream_log_alerts(spark, source_dir, target=None):
+    """Statement log read as a stream; returns every alert raised, once per line and kind."""
+    from .streaming.log_alerts import stream_log_alerts as run
+    return run(spark, f"{source_dir.rstrip('/')}/statement_log.parquet",
+               _target(spark, target, "stream_alerts"), session_time_zone(spark))
+
+
+def stream_status_history_ingest(spark, source_dir, target=None):
+    """Status rows read as a stream against the loaded orders; returns the accepted rows."""
+    from .streaming.status_history import stream_status_history_ingest as run
+    from .sources.raw import export_path
+    from .model import ORDER_STATUS_HISTORY
+    orders = _ld(spark, source_dir).loaded("orders")
+    return run(spark, export_path(source_dir, ORDER_STATUS_HISTORY), orders,
+               _target(spark, target, "stream_history"), session_time_zone(spark))
