@@ -140,20 +140,17 @@ def foreign_key_violations(ld: OrderLoad) -> DataFrame:
 
 
 def cast_failures(ld: OrderLoad) -> DataFrame:
-    """Raw texts (all staged rows) that cannot be read as their column's type."""
-    frames = []
-    for spec in TABLES:
-        typed = R.type_rows(spec, ld.staged[spec.name], ld.zone)
-        items = [F.when(R.cast_failed(c, F.col(R.raw_name(c.name)), F.col(c.name)),
-                        F.struct(F.lit(c.name).alias("column_name"),
-                                 F.col(R.raw_name(c.name)).alias("value")))
-                 for c in spec.columns if c.is_cast]
-        failures = F.filter(F.array(*items), lambda x: x.isNotNull())
-        frames.append(typed.select(F.col(R.raw_name(spec.key)).alias("row_id"),
-                                   F.explode(failures).alias("f"))
-                           .select(F.lit(spec.name).alias("table_name"), "row_id",
-                                   F.col("f.column_name").alias("column_name"),
-                                   F.col("f.value").alias("value")))
+    """Raw texts (all staged rows, dropped ones too) that cannot be read as their column's type.
+
+    Casts are checked on every staged row during assessment, so this reads the
+    settled rows' ``cast`` breaks, which carry the raw text.
+    """
+    frames = [ld.settled(spec.name)
+                .select(F.col("_row_id"), F.explode("_breaks").alias("b"))
+                .where(F.col("b.rule") == "cast")
+                .select(F.lit(spec.name).alias("table_name"), F.col("_row_id").alias("row_id"),
+                        F.col("b.column").alias("column_name"), F.col("b.value").alias("value"))
+              for spec in TABLES]
     return _union(frames)
 
 

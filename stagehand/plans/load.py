@@ -18,6 +18,7 @@ report that reads them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,10 +110,16 @@ class OrderLoad:
     def settled(self, name: str) -> DataFrame:
         """Every staged row with typed columns, ``_breaks`` and one ``_outcome``."""
         if name not in self._settled:
-            frame = settle(BY_NAME[name], self.assessed(name))
+            assessed = self.assessed(name)
+            if self.store:
+                # The key rules read the assessed rows several times; keep them for the
+                # duration of this step instead of re-running the row rules each time.
+                assessed = assessed.persist(StorageLevel.MEMORY_AND_DISK)
+            frame = settle(BY_NAME[name], assessed)
             if self.store:
                 path = f"{self.store}/settled/{name}"
                 frame.write.mode("overwrite").parquet(path)
+                assessed.unpersist()
                 frame = self.spark.read.parquet(path)
             self._settled[name] = frame
         return self._settled[name]
