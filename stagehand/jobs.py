@@ -395,3 +395,8 @@ def stream_status_history_ingest(spark, source_dir, target=None):
     orders = _ld(spark, source_dir).loaded("orders")
     return run(spark, export_path(source_dir, ORDER_STATUS_HISTORY), orders,
                _target(spark, target, "stream_history"), session_time_zone(spark))
+
+
+def order_payment_balance(spark, source_dir):
+    """Orders whose total differs from the sum of their approved payments."""
+    return reports.order_payment_balance(_ld(spark, source_dir))

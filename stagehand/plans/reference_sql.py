@@ -370,3 +370,11 @@ SELECT server, user_name, date_trunc('hour', timezone('UTC', logged_at)) AS hour
        COALESCE(sum(rows_returned) FILTER (WHERE event = 'statement'), 0)::BIGINT AS rows_returned,
        COALESCE(sum(duration_ms), 0)::DOUBLE AS total_ms
 FROM {_LOG} GROUP BY ALL"""
+
+ORDER_PAYMENT_BALANCE_SQL = CORE_TABLES + """
+, paid AS (SELECT order_id, sum(amount) AS approved_total FROM pay_core
+           WHERE payment_status = 'approved' GROUP BY order_id)
+SELECT o.order_id, o.customer_id, o.order_total, COALESCE(p.approved_total, 0) AS approved_total,
+       o.order_total - COALESCE(p.approved_total, 0) AS balance
+FROM o_core o LEFT JOIN paid p ON p.order_id = o.order_id
+WHERE o.order_total - COALESCE(p.approved_total, 0) <> 0"""

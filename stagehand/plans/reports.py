@@ -202,3 +202,20 @@ def latest_status_mismatch(ld: OrderLoad) -> DataFrame:
               .where(F.col("current_status") != F.col("latest_status"))
               .select("order_id", "current_status", "latest_status", "latest_changed_at"))
 
+
+
+def order_payment_balance(ld: OrderLoad) -> DataFrame:
+    """Core orders whose total differs from the sum of their approved payments.
+
+    Payments are summed per order first (a partial aggregate), then joined to the
+    orders; orders with no approved payment count as paid 0.00. Amounts compare as
+    numbers, with no currency conversion.
+    """
+    paid = (ld.loaded("payments").where(F.col("payment_status") == "approved")
+              .groupBy("order_id").agg(F.sum("amount").alias("approved_total")))
+    orders = ld.loaded("orders").select("order_id", "customer_id", "order_total")
+    joined = orders.join(paid, "order_id", "left").withColumn(
+        "approved_total", F.coalesce(F.col("approved_total"), F.lit(Decimal("0.00"))).cast("decimal(20,2)"))
+    balance = (F.col("order_total") - F.col("approved_total")).cast("decimal(21,2)")
+    return (joined.withColumn("balance", balance).where(F.col("balance") != 0)
+                  .select("order_id", "customer_id", "order_total", "approved_total", "balance"))

@@ -42,6 +42,7 @@ CASES = [
     ("log_off_hours", S.LOG_OFF_HOURS_SQL),
     ("log_hourly_activity", S.LOG_HOURLY_ACTIVITY_SQL),
     ("log_sessions", S.LOG_SESSIONS_SQL),
+    ("order_payment_balance", S.ORDER_PAYMENT_BALANCE_SQL),
 ]
 
 
