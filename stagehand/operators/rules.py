@@ -172,8 +172,12 @@ def row_break_items(spec: TableSpec, session_zone: str) -> list[Column]:
 
 
 def keys_of(parent: DataFrame, key: str, alias: str, flag: str) -> DataFrame:
-    """Distinct key values of a parent, as a join side with a presence flag."""
-    return parent.select(F.col(key).alias(alias)).distinct().withColumn(flag, F.lit(True))
+    """Key values of a loaded parent, as a join side with a presence flag.
+
+    A loaded table keeps one row per key (its primary-key rule), so the side needs
+    no de-duplication and the join cannot multiply child rows.
+    """
+    return parent.select(F.col(key).alias(alias), F.lit(True).alias(flag))
 
 
 def type_rows(spec: TableSpec, staged: DataFrame, session_zone: str = "UTC",
@@ -230,9 +234,9 @@ def assess_rows(spec: TableSpec, staged: DataFrame, parent: DataFrame | None = N
             expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
         stage = expr
     breaks = F.filter(F.array(*row_break_items(spec, session_zone)), lambda x: x.isNotNull())
-    df = df.select("*", stage.alias("_stage"), breaks.alias("_breaks"),
-                   F.col(spec.key).alias("_row_id"))
-    return df.drop("_parent_ok", "_ref_ok")
+    kept = [c for c in df.columns if c not in ("_parent_ok", "_ref_ok")]
+    return df.select(*kept, stage.alias("_stage"), breaks.alias("_breaks"),
+                     F.col(spec.key).alias("_row_id"))
 
 
 def raw_struct(spec: TableSpec) -> Column:

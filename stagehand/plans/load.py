@@ -29,10 +29,10 @@ from ..session import session_time_zone
 from ..spec import TableSpec
 
 
-def _append_break(flag: str, rule: str, column: str | None, value) -> F.Column:
+def _key_break(flag: str, rule: str, column: str | None, value) -> F.Column:
     item = F.struct(F.lit(rule).alias("rule"), F.lit(column).cast("string").alias("column"),
                     value.cast("string").alias("value"))
-    return F.when(F.col(flag), F.concat(F.col("_breaks"), F.array(item))).otherwise(F.col("_breaks"))
+    return F.when(F.col(flag), item)
 
 
 def settle(spec: TableSpec, assessed: DataFrame) -> DataFrame:
@@ -40,41 +40,45 @@ def settle(spec: TableSpec, assessed: DataFrame) -> DataFrame:
 
     Outcomes, the first that applies: the drop stage from assessment, ``rule_break``
     (a row or key rule), ``duplicate_phone`` (customers: an earlier row kept the
-    phone), ``loaded``.
+    phone), ``loaded``. Key rules are checked among the rows that survive the
+    silent drops; for customers, among the rows that keep their phone.
     """
     survivor = F.col("_stage").isNull() | (F.col("_stage") == R.BAD_AMOUNT)
-    df = assessed.withColumn("_survivor", survivor)
+    clean = survivor & (F.size("_breaks") == 0)
+    df = assessed.select("*", survivor.alias("_survivor"))
     if spec.first_wins:
         value, order = spec.first_wins
-        clean_rows = df.where(F.col("_survivor") & (F.size("_breaks") == 0))
-        winners = K.first_per_value(clean_rows, value, order, [spec.key])
-        df = (df.join(winners.select(value, F.col(f"kept_{order}").alias("_kept_order")),
-                      value, "left")
-                .withColumn("_first", F.col("_survivor") & (F.size("_breaks") == 0)
-                            & (F.col(order) == F.col("_kept_order")))
-                .withColumn("_lost_first", F.col("_survivor") & (F.size("_breaks") == 0)
-                            & ~F.col("_first"))
-                .drop("_kept_order"))
-        population = "_first"
+        winners = K.first_per_value(df.where(clean), value, order, [])
+        df = df.join(winners.select(value, F.col(f"kept_{order}").alias("_kept_order")), value, "left")
+        first = F.coalesce(clean & (F.col(order) == F.col("_kept_order")), F.lit(False))
+        df = df.select(*[c for c in df.columns if c != "_kept_order"], first.alias("_first"))
+        population = F.col("_first")
     else:
-        df = df.withColumn("_first", F.lit(False)).withColumn("_lost_first", F.lit(False))
-        population = "_survivor"
+        df = df.select("*", F.lit(False).alias("_first"))
+        population = F.col("_survivor")
 
+    pop = df.where(population)
     key_rules = [(spec.key, "primary_key", None)] + [(u, "unique", u) for u in spec.unique]
+    items = []
     for column, rule, label in key_rules:
         flag = f"_dup_{column}"
-        pop = df.where(F.col(population))
-        dups = (K.duplicated_values(pop, column, column)
-                .select(column, F.lit(True).alias(flag)))
-        df = (df.join(dups, column, "left")
-                .withColumn(flag, F.col(population) & F.coalesce(F.col(flag), F.lit(False))))
-        df = df.withColumn("_breaks", _append_break(flag, rule, label, F.col(column))).drop(flag)
-
+        dups = K.duplicated_values(pop, column, column).select(column, F.lit(True).alias(flag))
+        df = df.join(dups, column, "left")
+        items.append(_key_break(flag, rule, label, F.col(column)))
+    flags = [f"_dup_{column}" for column, _, _ in key_rules]
+    in_population = F.coalesce(population, F.lit(False))
+    key_breaks = F.when(in_population, F.filter(F.array(*items), lambda x: x.isNotNull())) \
+                  .otherwise(F.array().cast(R.BREAK_TYPE))
+    breaks = F.concat(F.col("_breaks"), key_breaks)
+    lost_first = F.col("_survivor") & (F.size("_breaks") == 0) & ~F.col("_first") \
+        if spec.first_wins else F.lit(False)
+    df = df.select(*[c for c in df.columns if c not in flags and c != "_breaks"],
+                   breaks.alias("_breaks"), lost_first.alias("_lost_first"))
     outcome = (F.when(F.col("_stage").isNotNull(), F.col("_stage"))
                 .when(F.size("_breaks") > 0, F.lit(R.RULE_BREAK))
                 .when(F.col("_lost_first"), F.lit(R.DUPLICATE_PHONE))
                 .otherwise(F.lit(R.LOADED)))
-    return df.withColumn("_outcome", outcome).drop("_lost_first")
+    return df.select(*[c for c in df.columns if c != "_lost_first"], outcome.alias("_outcome"))
 
 
 def loaded_rows(spec: TableSpec, settled: DataFrame) -> DataFrame:
@@ -107,21 +111,32 @@ class OrderLoad:
         reference = self.loaded(spec.reference[1]) if spec.reference else None
         return R.assess_rows(spec, self.staged[name], parent, reference, self.zone)
 
+    def _prepare(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """The assessed rows (kept while the key rules read them) and their settled frame.
+
+        The first-row and key-rule branches read the assessed rows again; keeping
+        them (memory, spilling to disk) avoids re-running the row rules per branch.
+        If an executor is lost, the kept blocks are rebuilt from lineage.
+        """
+        assessed = self.assessed(name)
+        if self.store:
+            assessed = assessed.persist(StorageLevel.MEMORY_AND_DISK)
+        return assessed, settle(BY_NAME[name], assessed)
+
+    def _store(self, name: str, prepared: tuple[DataFrame, DataFrame]) -> DataFrame:
+        assessed, frame = prepared
+        if self.store:
+            path = f"{self.store}/settled/{name}"
+            frame.write.mode("overwrite").parquet(path)
+            assessed.unpersist()
+            frame = self.spark.read.parquet(path)
+        self._settled[name] = frame
+        return frame
+
     def settled(self, name: str) -> DataFrame:
         """Every staged row with typed columns, ``_breaks`` and one ``_outcome``."""
         if name not in self._settled:
-            assessed = self.assessed(name)
-            if self.store:
-                # The key rules read the assessed rows several times; keep them for the
-                # duration of this step instead of re-running the row rules each time.
-                assessed = assessed.persist(StorageLevel.MEMORY_AND_DISK)
-            frame = settle(BY_NAME[name], assessed)
-            if self.store:
-                path = f"{self.store}/settled/{name}"
-                frame.write.mode("overwrite").parquet(path)
-                assessed.unpersist()
-                frame = self.spark.read.parquet(path)
-            self._settled[name] = frame
+            self._store(name, self._prepare(name))
         return self._settled[name]
 
     def loaded(self, name: str) -> DataFrame:
@@ -143,9 +158,25 @@ class OrderLoad:
         """Customers that break no row rule and keep their phone (first src_row)."""
         return self.settled(CUSTOMERS.name).where(F.col("_first"))
 
-    def materialize(self) -> "OrderLoad":
-        for spec in TABLES:
-            self.settled(spec.name)
+    def materialize(self, parallel: bool = True) -> "OrderLoad":
+        """Settle and write every table, level by level of the foreign-key graph.
+
+        Tables of one level (customers and products; the four children of orders)
+        do not depend on each other, so their jobs are submitted together and share
+        the cluster instead of running one after another.
+        """
+        levels = [["customers", "products"], ["orders"],
+                  ["order_items", "payments", "order_status_history", "order_audit"]]
+        if not parallel:
+            for level in levels:
+                for name in level:
+                    self.settled(name)
+            return self
+        from concurrent.futures import ThreadPoolExecutor
+        for level in levels:
+            frames = {name: self._prepare(name) for name in level}
+            with ThreadPoolExecutor(max_workers=len(level)) as pool:
+                list(pool.map(lambda name: self._store(name, frames[name]), level))
         return self
 
 
