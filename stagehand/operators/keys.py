@@ -39,8 +39,3 @@ def first_per_value(df: DataFrame, value: str, order: str, carry: list[str]) ->
     out = df.where(F.col(value).isNotNull()).groupBy(value).agg(winner)
     return out.select(value, F.col(f"_w.{order}").alias(f"kept_{order}"),
                       *[F.col(f"_w.{c}").alias(f"kept_{c}") for c in carry])
-
-
-def distinct_rows(df: DataFrame, columns: list[str]) -> DataFrame:
-    """``SELECT DISTINCT`` over the given columns."""
-    return df.select(*columns).distinct()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import clean as C
 from ..model import CLOSING_STATUSES
+from ..operators import relational as Rel
 from ..operators import rules as R
 from .load import OrderLoad
 
@@ -62,8 +63,8 @@ def products_by_brand(ld: OrderLoad, brand: str = "Nova") -> DataFrame:
 
 def customers_by_carrier(ld: OrderLoad, prefix: str = "+59596") -> DataFrame:
     """Customers whose phone is the carrier prefix followed by exactly seven digits."""
-    pattern = "^" + _quote_regex(prefix) + r"[0-9]{7}\z"
-    return ld.loaded("customers").where(F.col("phone").rlike(pattern)).select("full_name", "phone")
+    pattern = "^" + _quote_regex(prefix) + r"[0-9]{7}$"
+    return Rel.filter_regex(ld.loaded("customers"), "phone", pattern).select("full_name", "phone")
 
 
 def orders_by_city(ld: OrderLoad, city: str = "Ciudad del Este") -> DataFrame:
@@ -87,8 +88,8 @@ def discount_mismatch(ld: OrderLoad, tolerance=Decimal("0.01")) -> DataFrame:
     products = ld.loaded("products").select("product_id", F.col("unit_price").alias("list_price"))
     items = ld.loaded("order_items")
     diff = F.abs(F.col("unit_price") - F.col("list_price") * (F.lit(Decimal(1)) - F.col("discount_rate")))
-    return (items.join(products, "product_id").where(diff > _dec(tolerance))
-                 .select("order_item_id", "product_id", "list_price", "discount_rate", "unit_price"))
+    return (Rel.join_residual(items, products, "product_id", diff > _dec(tolerance))
+              .select("order_item_id", "product_id", "list_price", "discount_rate", "unit_price"))
 
 
 def small_payments_by_city(ld: OrderLoad, limit=Decimal("50"), status: str = "approved",
@@ -118,24 +119,19 @@ def rejected_customers(ld: OrderLoad) -> DataFrame:
 
     ``NOT IN`` semantics: a NULL id is listed only when no customer loaded at all.
     """
-    staged = ld.staged["customers"]
-    core = ld.loaded("customers")
-    no_core = core.agg(F.count(F.lit(1))).scalar() == F.lit(0)
-    return (staged.join(core.select("customer_id"), "customer_id", "left_anti")
-                  .where(F.col("customer_id").isNotNull() | no_core)
-                  .select("customer_id", "phone"))
+    return (Rel.anti_not_in(ld.staged["customers"], ld.loaded("customers"), "customer_id")
+              .select("customer_id", "phone"))
 
 
 def orphan_orders(ld: OrderLoad) -> DataFrame:
     """Staged orders whose customer id is NULL or not a core customer."""
-    core = ld.loaded("customers").select("customer_id")
-    return ld.staged["orders"].join(core, "customer_id", "left_anti").select("order_id", "customer_id")
+    return (Rel.anti_left_null(ld.staged["orders"], ld.loaded("customers"), "customer_id")
+              .select("order_id", "customer_id"))
 
 
 def rejected_audits(ld: OrderLoad) -> DataFrame:
     """Staged audit rows whose id did not reach core, with raw old and new values."""
-    core = ld.loaded("order_audit").select("audit_id")
-    return (ld.staged["order_audit"].join(core, "audit_id", "left_anti")
+    return (Rel.anti_left_null(ld.staged["order_audit"], ld.loaded("order_audit"), "audit_id")
               .select("audit_id", "old_value", "new_value"))
 
 
@@ -150,14 +146,14 @@ def zero_payments(ld: OrderLoad, include_negative: bool = False) -> DataFrame:
 
 def stale_order_status(ld: OrderLoad, statuses=("created",)) -> DataFrame:
     """Orders with an approved payment whose current status is still in ``statuses``."""
-    approved = ld.loaded("payments").where(F.col("payment_status") == "approved").select("order_id")
-    return (ld.loaded("orders").where(F.col("current_status").isin(*statuses))
-              .join(approved, "order_id", "left_semi").select("order_id", "current_status"))
+    approved = ld.loaded("payments").where(F.col("payment_status") == "approved")
+    stale = ld.loaded("orders").where(F.col("current_status").isin(*statuses))
+    return Rel.semi_parent_filter(stale, approved, "order_id").select("order_id", "current_status")
 
 
 def unassigned_phones(ld: OrderLoad) -> DataFrame:
     """Core customers whose digit after +5959 is not one a carrier uses (6 to 9)."""
-    return (ld.loaded("customers").where(~F.col("phone").rlike(r"^\+5959[6-9][0-9]{7}\z"))
+    return (Rel.filter_regex(ld.loaded("customers"), "phone", r"^\+5959[6-9][0-9]{7}$", negate=True)
               .select("customer_id", "full_name", "phone"))
 
 
