@@ -378,3 +378,382 @@ SELECT o.order_id, o.customer_id, o.order_total, COALESCE(p.approved_total, 0) A
        o.order_total - COALESCE(p.approved_total, 0) AS balance
 FROM o_core o LEFT JOIN paid p ON p.order_id = o.order_id
 WHERE o.order_total - COALESCE(p.approved_total, 0) <> 0"""
+
+
+# ------------------------------------------------------------------ rule reports
+# Checked rows per table: customers and products all staged rows; orders, items,
+# history and audit the rows of loaded parents; payments those plus unreadable
+# amounts (pay_r already holds exactly those rows).
+
+NOT_NULL_VIOLATIONS_SQL = CORE_TABLES + """
+SELECT 'customers' AS table_name, customer_id AS row_id, c.column_name FROM c_t,
+  (VALUES ('customer_id'), ('full_name'), ('email'), ('phone'), ('city'), ('segment'),
+          ('created_at'), ('is_active')) c(column_name)
+WHERE CASE c.column_name WHEN 'customer_id' THEN customer_id IS NULL
+        WHEN 'full_name' THEN r_full_name IS NULL WHEN 'email' THEN r_email IS NULL
+        WHEN 'phone' THEN r_phone IS NULL WHEN 'city' THEN r_city IS NULL
+        WHEN 'segment' THEN r_segment IS NULL WHEN 'created_at' THEN r_created_at IS NULL
+        WHEN 'is_active' THEN r_is_active IS NULL END
+UNION ALL
+SELECT 'products', product_id, c.column_name FROM p_t,
+  (VALUES ('sku'), ('product_name'), ('category'), ('brand'), ('unit_price'), ('unit_cost'),
+          ('created_at'), ('is_active')) c(column_name)
+WHERE CASE c.column_name WHEN 'sku' THEN r_sku IS NULL WHEN 'product_name' THEN r_product_name IS NULL
+        WHEN 'category' THEN r_category IS NULL WHEN 'brand' THEN r_brand IS NULL
+        WHEN 'unit_price' THEN r_unit_price IS NULL WHEN 'unit_cost' THEN r_unit_cost IS NULL
+        WHEN 'created_at' THEN r_created_at IS NULL WHEN 'is_active' THEN r_is_active IS NULL END
+UNION ALL
+SELECT 'orders', order_id, c.column_name FROM o_t,
+  (VALUES ('order_datetime'), ('channel'), ('currency'), ('current_status'), ('is_active'),
+          ('order_total')) c(column_name)
+WHERE CASE c.column_name WHEN 'order_datetime' THEN r_order_datetime IS NULL
+        WHEN 'channel' THEN r_channel IS NULL WHEN 'currency' THEN r_currency IS NULL
+        WHEN 'current_status' THEN r_current_status IS NULL WHEN 'is_active' THEN r_is_active IS NULL
+        WHEN 'order_total' THEN r_order_total IS NULL END
+UNION ALL
+SELECT 'order_items', order_item_id, c.column_name FROM i_t,
+  (VALUES ('product_id'), ('quantity'), ('unit_price'), ('discount_rate'), ('line_total')) c(column_name)
+WHERE CASE c.column_name WHEN 'product_id' THEN product_id IS NULL WHEN 'quantity' THEN r_quantity IS NULL
+        WHEN 'unit_price' THEN r_unit_price IS NULL WHEN 'discount_rate' THEN r_discount_rate IS NULL
+        WHEN 'line_total' THEN r_line_total IS NULL END
+UNION ALL
+SELECT 'payments', payment_id, c.column_name FROM pay_r,
+  (VALUES ('payment_datetime'), ('method'), ('payment_status'), ('amount'), ('currency')) c(column_name)
+WHERE CASE c.column_name WHEN 'payment_datetime' THEN r_payment_datetime IS NULL
+        WHEN 'method' THEN r_method IS NULL WHEN 'payment_status' THEN r_payment_status IS NULL
+        WHEN 'amount' THEN r_amount IS NULL WHEN 'currency' THEN r_currency IS NULL END
+UNION ALL
+SELECT 'order_status_history', status_history_id, c.column_name FROM h_t,
+  (VALUES ('status'), ('changed_at'), ('changed_by')) c(column_name)
+WHERE CASE c.column_name WHEN 'status' THEN r_status IS NULL WHEN 'changed_at' THEN r_changed_at IS NULL
+        WHEN 'changed_by' THEN r_changed_by IS NULL END
+UNION ALL
+SELECT 'order_audit', audit_id, c.column_name FROM a_t,
+  (VALUES ('field_name'), ('old_value'), ('new_value'), ('changed_at'), ('changed_by')) c(column_name)
+WHERE CASE c.column_name WHEN 'field_name' THEN r_field_name IS NULL
+        WHEN 'old_value' THEN r_old_value IS NULL WHEN 'new_value' THEN r_new_value IS NULL
+        WHEN 'changed_at' THEN r_changed_at IS NULL WHEN 'changed_by' THEN r_changed_by IS NULL END"""
+
+# Length limits (characters) of the cleaned text columns.
+_LENGTHS = [("customers", "c_t", "customer_id", [("full_name", 100), ("phone", 13), ("city", 50), ("segment", 50)]),
+            ("products", "p_t", "product_id", [("sku", 14), ("product_name", 100), ("category", 50), ("brand", 50)]),
+            ("orders", "o_t", "order_id", [("channel", 50), ("currency", 3), ("current_status", 50)]),
+            ("payments", "pay_r", "payment_id", [("method", 50), ("payment_status", 50), ("currency", 3)]),
+            ("order_status_history", "h_t", "status_history_id", [("status", 50), ("changed_by", 50), ("reason", 50)]),
+            ("order_audit", "a_t", "audit_id", [("field_name", 50), ("old_value", 6), ("new_value", 6), ("changed_by", 50)])]
+
+LENGTH_VIOLATIONS_SQL = CORE_TABLES + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, {key} AS row_id, '{c}' AS column_name, length({c})::INTEGER AS length "
+    f"FROM {src} WHERE length({c}) > {n}"
+    for t, src, key, cols in _LENGTHS for c, n in cols)
+
+# Required formats of cleaned values (whole-value matches).
+_PATTERNS = [("customers", "c_t", "customer_id", "email", r"[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]+"),
+             ("customers", "c_t", "customer_id", "phone", r"\+5959[0-9]{8}"),
+             ("products", "p_t", "product_id", "sku", "SKU-[A-Z0-9]{10}"),
+             ("products", "p_t", "product_id", "product_name", "[A-Z][a-zA-Z]* [a-z]+ [A-Z0-9]+"),
+             ("products", "p_t", "product_id", "category", "[a-z]+"),
+             ("products", "p_t", "product_id", "brand", "[A-Z][a-zA-Z]*"),
+             ("orders", "o_t", "order_id", "currency", "[A-Z]{3}"),
+             ("payments", "pay_r", "payment_id", "currency", "[A-Z]{3}"),
+             ("order_audit", "a_t", "audit_id", "old_value", "[A-Z0-9]{6}"),
+             ("order_audit", "a_t", "audit_id", "new_value", "[A-Z0-9]{6}")]
+
+PATTERN_VIOLATIONS_SQL = CORE_TABLES + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, {key} AS row_id, '{c}' AS column_name, {c} AS value "
+    f"FROM {src} WHERE NOT regexp_full_match({c}, '{p}')"
+    for t, src, key, c, p in _PATTERNS)
+
+# Allowed values of the code columns.
+_DOMAINS = [("customers", "c_t", "customer_id", "segment", "'retail', 'wholesale', 'online_only', 'vip'"),
+            ("orders", "o_t", "order_id", "channel", "'mobile', 'web', 'store', 'phone'"),
+            ("payments", "pay_r", "payment_id", "method", "'card', 'transfer', 'cash', 'wallet'"),
+            ("payments", "pay_r", "payment_id", "payment_status", "'rejected', 'pending', 'approved', 'refunded'"),
+            ("order_status_history", "h_t", "status_history_id", "status",
+             "'created', 'paid', 'packed', 'shipped', 'delivered', 'cancelled', 'refunded'"),
+            ("order_status_history", "h_t", "status_history_id", "changed_by",
+             "'user', 'payment_gateway', 'ops', 'system', 'warehouse'"),
+            ("order_audit", "a_t", "audit_id", "field_name",
+             "'current_status', 'customer_phone', 'notes', 'order_total', 'shipping_address'"),
+            ("order_audit", "a_t", "audit_id", "changed_by", "'system', 'support', 'ops'")]
+
+DOMAIN_VIOLATIONS_SQL = CORE_TABLES + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, {key} AS row_id, '{c}' AS column_name, {c} AS value "
+    f"FROM {src} WHERE {c} NOT IN ({values})"
+    for t, src, key, c, values in _DOMAINS)
+
+RANGE_VIOLATIONS_SQL = CORE_TABLES + """
+SELECT 'products' AS table_name, product_id AS row_id, 'unit_price' AS column_name, unit_price::VARCHAR AS value FROM p_t WHERE unit_price <= 0
+UNION ALL SELECT 'products', product_id, 'unit_cost', unit_cost::VARCHAR FROM p_t WHERE unit_cost <= 0
+UNION ALL SELECT 'orders', order_id, 'order_total', order_total::VARCHAR FROM o_t WHERE order_total < 0
+UNION ALL SELECT 'order_items', order_item_id, 'quantity', quantity::VARCHAR FROM i_t WHERE quantity <= 0
+UNION ALL SELECT 'order_items', order_item_id, 'unit_price', unit_price::VARCHAR FROM i_t WHERE unit_price <= 0
+UNION ALL SELECT 'order_items', order_item_id, 'discount_rate', discount_rate::VARCHAR FROM i_t
+          WHERE discount_rate < 0 OR discount_rate >= 1
+UNION ALL SELECT 'payments', payment_id, 'amount', amount::VARCHAR FROM pay_r WHERE amount <= 0"""
+
+SOFT_DELETE_VIOLATIONS_SQL = CORE_TABLES + f"""
+SELECT 'customers' AS table_name, customer_id AS row_id, is_active, deleted_at FROM c_t
+WHERE {_soft('is_active', 'deleted_at', 'r_deleted_at')}
+UNION ALL SELECT 'products', product_id, is_active, deleted_at FROM p_t
+WHERE {_soft('is_active', 'deleted_at', 'r_deleted_at')}
+UNION ALL SELECT 'orders', order_id, is_active, deleted_at FROM o_t
+WHERE {_soft('is_active', 'deleted_at', 'r_deleted_at')}"""
+
+LINE_TOTAL_VIOLATIONS_SQL = CORE_TABLES + """
+SELECT order_item_id, quantity, unit_price, line_total, (unit_price * quantity)::DECIMAL(21,2) AS expected
+FROM i_t
+WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND line_total IS NOT NULL
+  AND (line_total <= 0 OR line_total <> unit_price * quantity)"""
+
+STATUS_REASON_VIOLATIONS_SQL = CORE_TABLES + """
+SELECT status_history_id, order_id, status, reason FROM h_t
+WHERE NOT COALESCE((status NOT IN ('cancelled', 'refunded') AND reason IS NULL)
+                   OR (status IN ('cancelled', 'refunded') AND reason IN ('chargeback', 'customer_request',
+                       'fraud_check', 'out_of_stock', 'payment_failed', 'return', 'service_issue')), TRUE)"""
+
+PRIMARY_KEY_VIOLATIONS_SQL = CORE_TABLES + """
+SELECT 'customers' AS table_name, customer_id AS row_id, count(*) AS occurrences FROM c_first GROUP BY 2 HAVING count(*) > 1
+UNION ALL SELECT 'products', product_id, count(*) FROM p_t GROUP BY 2 HAVING count(*) > 1
+UNION ALL SELECT 'orders', order_id, count(*) FROM o_t GROUP BY 2 HAVING count(*) > 1
+UNION ALL SELECT 'order_items', order_item_id, count(*) FROM i_t GROUP BY 2 HAVING count(*) > 1
+UNION ALL SELECT 'payments', payment_id, count(*) FROM pay_r GROUP BY 2 HAVING count(*) > 1
+UNION ALL SELECT 'order_status_history', status_history_id, count(*) FROM h_t GROUP BY 2 HAVING count(*) > 1
+UNION ALL SELECT 'order_audit', audit_id, count(*) FROM a_t GROUP BY 2 HAVING count(*) > 1"""
+
+UNIQUE_VIOLATIONS_SQL = CORE_TABLES + """
+SELECT 'customers' AS table_name, 'email' AS column_name, email AS value, count(*) AS occurrences
+FROM c_first WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
+UNION ALL
+SELECT 'products', 'sku', sku, count(*) FROM p_t WHERE sku IS NOT NULL GROUP BY sku HAVING count(*) > 1"""
+
+FOREIGN_KEY_VIOLATIONS_SQL = CORE_TABLES + """
+SELECT 'orders' AS table_name, order_id AS row_id, 'customer_id' AS column_name, customer_id AS parent_id
+FROM raw_orders WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM c_core)
+UNION ALL SELECT 'order_items', order_item_id, 'order_id', order_id FROM raw_order_items
+  WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM o_core)
+UNION ALL SELECT 'payments', payment_id, 'order_id', order_id FROM raw_payments
+  WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM o_core)
+UNION ALL SELECT 'order_status_history', status_history_id, 'order_id', order_id FROM raw_status_history
+  WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM o_core)
+UNION ALL SELECT 'order_audit', audit_id, 'order_id', order_id FROM raw_order_audit
+  WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM o_core)
+UNION ALL SELECT 'order_items', order_item_id, 'product_id', product_id FROM raw_order_items
+  WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM p_core)"""
+
+_CASTS = [("customers", "raw_customers", "customer_id", [("created_at", _ts("created_at")), ("is_active", _int("is_active")),
+                                                        ("deleted_at", None)]),
+          ("products", "raw_products", "product_id", [("unit_price", "TRY_CAST(unit_price AS DECIMAL(10,2))"),
+                                                      ("unit_cost", "TRY_CAST(unit_cost AS DECIMAL(10,2))"),
+                                                      ("created_at", _ts("created_at")), ("is_active", _boolw("is_active")),
+                                                      ("deleted_at", None)]),
+          ("orders", "raw_orders", "order_id", [("order_datetime", _ts("order_datetime")), ("is_active", _boolw("is_active")),
+                                                ("deleted_at", None),
+                                                ("order_total", "TRY_CAST(order_total AS DECIMAL(10,2))")]),
+          ("order_items", "raw_order_items", "order_item_id", [("quantity", _int("quantity")),
+                                                              ("unit_price", "TRY_CAST(unit_price AS DECIMAL(10,2))"),
+                                                              ("discount_rate", "TRY_CAST(discount_rate AS DECIMAL(4,3))"),
+                                                              ("line_total", "TRY_CAST(line_total AS DECIMAL(10,2))")]),
+          ("payments", "raw_payments", "payment_id", [("payment_datetime", _ts("payment_datetime")),
+                                                      ("amount", "TRY_CAST(amount AS DECIMAL(10,2))")]),
+          ("order_status_history", "raw_status_history", "status_history_id", [("changed_at", _ts("changed_at"))]),
+          ("order_audit", "raw_order_audit", "audit_id", [("changed_at", _ts("changed_at"))])]
+
+
+def _cast_failure(table, raw, key, column, typed):
+    if typed is None:
+        return (f"SELECT '{table}' AS table_name, {key} AS row_id, '{column}' AS column_name, {column} AS value "
+                f"FROM {raw} WHERE NULLIF(trim({column}), '') IS NOT NULL AND {_del(column)} IS NULL")
+    return (f"SELECT '{table}' AS table_name, {key} AS row_id, '{column}' AS column_name, {column} AS value "
+            f"FROM {raw} WHERE {column} IS NOT NULL AND {typed} IS NULL")
+
+
+CAST_FAILURES_SQL = "\nUNION ALL\n".join(
+    _cast_failure(t, raw, key, c, typed) for t, raw, key, cols in _CASTS for c, typed in cols)
+
+# ------------------------------------------------------------------ reconciliation
+
+_OUTCOMES = CORE_TABLES + """
+, pay_o AS (
+  SELECT p.*, CASE WHEN p.order_id IS NULL THEN 'null_parent'
+                   WHEN p.amount IS NOT NULL AND TRY_CAST(p.amount AS DECIMAL(10,2)) IS NULL THEN 'bad_amount'
+                   WHEN p.order_id NOT IN (SELECT order_id FROM o_core) THEN 'orphan'
+                   WHEN TRY_CAST(p.amount AS DECIMAL(10,2)) IS NULL OR TRY_CAST(p.amount AS DECIMAL(10,2)) <= 0
+                        THEN 'nonpositive_amount'
+                   WHEN p.payment_id IN (SELECT payment_id FROM pay_core) THEN 'loaded'
+                   ELSE 'rule_break' END AS outcome
+  FROM raw_payments p),
+counts AS (
+  SELECT 'customers' AS table_name,
+         CASE WHEN row_bad THEN 'rule_break'
+              WHEN src_row NOT IN (SELECT src_row FROM c_first) THEN 'duplicate_phone'
+              WHEN customer_id IN (SELECT customer_id FROM c_core) THEN 'loaded'
+              ELSE 'rule_break' END AS outcome
+  FROM c_r
+  UNION ALL
+  SELECT 'products', CASE WHEN row_bad OR count(*) OVER (PARTITION BY product_id) > 1
+                               OR count(*) OVER (PARTITION BY sku) > 1 THEN 'rule_break' ELSE 'loaded' END
+  FROM p_r
+  UNION ALL SELECT 'payments', outcome FROM pay_o
+  {children})
+"""
+
+
+def _child_outcomes(table, raw, parent_col, parent_core, parent_key, core, key):
+    return f"""
+  UNION ALL
+  SELECT '{table}', CASE WHEN {parent_col} IS NULL THEN 'null_parent'
+                         WHEN {parent_col} NOT IN (SELECT {parent_key} FROM {parent_core}) THEN 'orphan'
+                         WHEN {key} IN (SELECT {key} FROM {core}) THEN 'loaded'
+                         ELSE 'rule_break' END
+  FROM {raw}"""
+
+
+_CHILDREN = "".join([
+    _child_outcomes("orders", "raw_orders", "customer_id", "c_core", "customer_id", "o_core", "order_id"),
+    _child_outcomes("order_items", "raw_order_items", "order_id", "o_core", "order_id", "i_core", "order_item_id"),
+    _child_outcomes("order_status_history", "raw_status_history", "order_id", "o_core", "order_id", "h_core",
+                    "status_history_id"),
+    _child_outcomes("order_audit", "raw_order_audit", "order_id", "o_core", "order_id", "a_core", "audit_id"),
+])
+
+LOAD_RECONCILIATION_SQL = _OUTCOMES.replace("{children}", _CHILDREN) + """
+SELECT table_name, outcome, count(*) AS rows FROM counts GROUP BY ALL"""
+
+REJECTED_PAYMENTS_SQL = _OUTCOMES.replace("{children}", _CHILDREN) + """
+SELECT payment_id, order_id, amount, outcome FROM pay_o WHERE outcome <> 'loaded'"""
+
+CORE_LOAD_SQL = _OUTCOMES.replace("{children}", _CHILDREN) + """
+, per AS (
+  SELECT table_name, count(*) AS staged_rows,
+         count(*) FILTER (WHERE outcome IN ('null_parent', 'orphan', 'nonpositive_amount', 'duplicate_phone')) AS dropped_rows,
+         count(*) FILTER (WHERE outcome IN ('bad_amount', 'rule_break')) AS violations,
+         count(*) FILTER (WHERE outcome = 'loaded') AS loaded_rows
+  FROM counts GROUP BY table_name)
+SELECT table_name, staged_rows, dropped_rows, violations, loaded_rows,
+       bool_and(violations = 0) OVER () AS published
+FROM per"""
+
+CORE_LOAD_QUARANTINE_SQL = _OUTCOMES.replace("{children}", _CHILDREN) + """
+SELECT table_name, count(*) AS staged_rows,
+       count(*) FILTER (WHERE outcome IN ('null_parent', 'orphan', 'nonpositive_amount', 'duplicate_phone')) AS dropped_rows,
+       count(*) FILTER (WHERE outcome IN ('bad_amount', 'rule_break')) AS quarantined_rows,
+       count(*) FILTER (WHERE outcome = 'loaded') AS loaded_rows
+FROM counts GROUP BY table_name"""
+
+
+def _orphan_cause(table, raw, key, column, parent_core, parent_raw, parent_key):
+    return (f"SELECT '{table}' AS table_name, {key} AS row_id, {column} AS parent_id, "
+            f"CASE WHEN {column} IS NULL THEN 'null_parent' "
+            f"WHEN {column} IN (SELECT {parent_key} FROM {parent_raw}) THEN 'parent_rejected' "
+            f"ELSE 'parent_missing' END AS cause FROM {raw} "
+            f"WHERE {column} IS NULL OR {column} NOT IN (SELECT {parent_key} FROM {parent_core})")
+
+
+ORPHAN_CAUSES_SQL = CORE_TABLES + "\nUNION ALL\n".join([
+    _orphan_cause("orders", "raw_orders", "order_id", "customer_id", "c_core", "raw_customers", "customer_id"),
+    _orphan_cause("order_items", "raw_order_items", "order_item_id", "order_id", "o_core", "raw_orders", "order_id"),
+    _orphan_cause("payments", "raw_payments", "payment_id", "order_id", "o_core", "raw_orders", "order_id"),
+    _orphan_cause("order_status_history", "raw_status_history", "status_history_id", "order_id", "o_core",
+                  "raw_orders", "order_id"),
+    _orphan_cause("order_audit", "raw_order_audit", "audit_id", "order_id", "o_core", "raw_orders", "order_id"),
+])
+
+CASCADE_DROP_TRACE_SQL = CORE_TABLES + """
+, lost AS (SELECT DISTINCT customer_id FROM raw_customers WHERE customer_id NOT IN (SELECT customer_id FROM c_core)),
+lost_orders AS (SELECT DISTINCT o.customer_id, o.order_id FROM raw_orders o JOIN lost USING (customer_id)),
+child AS (
+  SELECT order_id, 'items' AS kind FROM raw_order_items UNION ALL
+  SELECT order_id, 'payments' FROM raw_payments UNION ALL
+  SELECT order_id, 'history' FROM raw_status_history UNION ALL
+  SELECT order_id, 'audits' FROM raw_order_audit),
+lost_child AS (
+  SELECT lo.customer_id, c.kind FROM lost_orders lo JOIN child c ON c.order_id = lo.order_id
+  WHERE c.order_id NOT IN (SELECT order_id FROM o_core))
+SELECT l.customer_id,
+       (SELECT count(*) FROM raw_orders o WHERE o.customer_id = l.customer_id) AS orders_lost,
+       count(*) FILTER (WHERE lc.kind = 'items') AS items_lost,
+       count(*) FILTER (WHERE lc.kind = 'payments') AS payments_lost,
+       count(*) FILTER (WHERE lc.kind = 'history') AS history_lost,
+       count(*) FILTER (WHERE lc.kind = 'audits') AS audits_lost
+FROM lost l LEFT JOIN lost_child lc USING (customer_id)
+GROUP BY l.customer_id"""
+
+PHONE_DUPLICATES_SQL = CORE_TABLES + """
+SELECT r.customer_id, r.src_row, r.phone, f.customer_id AS kept_customer_id, f.src_row AS kept_src_row
+FROM c_r r JOIN c_first f ON f.phone = r.phone
+WHERE NOT r.row_bad AND r.src_row <> f.src_row"""
+
+DUPLICATE_ROWS_REPORT_SQL = """
+SELECT 'customers' AS table_name, customer_id AS row_id, count(*) AS copies FROM raw_customers
+GROUP BY customer_id, full_name, email, phone, city, segment, created_at, is_active, deleted_at HAVING count(*) > 1
+UNION ALL SELECT 'products', product_id, count(*) FROM raw_products
+GROUP BY product_id, sku, product_name, category, brand, unit_price, unit_cost, created_at, is_active, deleted_at
+HAVING count(*) > 1
+UNION ALL SELECT 'orders', order_id, count(*) FROM raw_orders
+GROUP BY order_id, customer_id, order_datetime, channel, currency, current_status, is_active, deleted_at, order_total
+HAVING count(*) > 1
+UNION ALL SELECT 'order_items', order_item_id, count(*) FROM raw_order_items
+GROUP BY order_item_id, order_id, product_id, quantity, unit_price, discount_rate, line_total HAVING count(*) > 1
+UNION ALL SELECT 'payments', payment_id, count(*) FROM raw_payments
+GROUP BY payment_id, order_id, payment_datetime, method, payment_status, amount, currency HAVING count(*) > 1
+UNION ALL SELECT 'order_status_history', status_history_id, count(*) FROM raw_status_history
+GROUP BY status_history_id, order_id, status, changed_at, changed_by, reason HAVING count(*) > 1
+UNION ALL SELECT 'order_audit', audit_id, count(*) FROM raw_order_audit
+GROUP BY audit_id, order_id, field_name, old_value, new_value, changed_at, changed_by HAVING count(*) > 1"""
+
+STAGE_REFRESH_SQL = """
+SELECT 'customers' AS table_name, count(*) AS staged_rows FROM raw_customers
+UNION ALL SELECT 'products', count(*) FROM raw_products
+UNION ALL SELECT 'orders', count(*) FROM raw_orders
+UNION ALL SELECT 'order_items', count(*) FROM raw_order_items
+UNION ALL SELECT 'payments', count(*) FROM raw_payments
+UNION ALL SELECT 'order_status_history', count(*) FROM raw_status_history
+UNION ALL SELECT 'order_audit', count(*) FROM raw_order_audit"""
+
+CSV_STAGE_ROUND_TRIP_SQL = """
+SELECT table_name, staged_rows AS rows_written, staged_rows AS rows_read, TRUE AS identical
+FROM (""" + STAGE_REFRESH_SQL + ")"
+
+WRITE_FILTER_LAYOUT_SQL = CORE_TABLES + """
+SELECT 'orders' AS table_name, count(*) AS rows FROM o_core
+UNION ALL SELECT 'payments', count(*) FROM pay_core
+UNION ALL SELECT 'order_status_history', count(*) FROM h_core"""
+
+WRITE_KEY_LAYOUT_SQL = CORE_TABLES + """
+SELECT 'customers' AS table_name, 'customer_id' AS key_column, count(*) AS rows FROM c_core
+UNION ALL SELECT 'products', 'product_id', count(*) FROM p_core
+UNION ALL SELECT 'orders', 'customer_id', count(*) FROM o_core
+UNION ALL SELECT 'order_items', 'order_id', count(*) FROM i_core
+UNION ALL SELECT 'payments', 'order_id', count(*) FROM pay_core
+UNION ALL SELECT 'order_status_history', 'order_id', count(*) FROM h_core
+UNION ALL SELECT 'order_audit', 'order_id', count(*) FROM a_core"""
+
+STATEMENT_LOG_INGEST_SQL = f"""
+SELECT *, timezone('UTC', logged_at)::DATE AS log_date FROM {_LOG}"""
+
+STREAM_LOG_ALERTS_SQL = f"""
+SELECT log_id, 'unknown_client' AS alert, logged_at, user_name FROM ({LOG_UNKNOWN_CLIENTS_SQL})
+UNION ALL
+SELECT log_id, 'off_hours', logged_at, user_name FROM ({LOG_OFF_HOURS_SQL})"""
+
+STREAM_STATUS_HISTORY_INGEST_SQL = CORE_TABLES + """
+, arrivals AS (SELECT DISTINCT * FROM raw_status_history WHERE order_id IN (SELECT order_id FROM o_core)),
+single AS (SELECT status_history_id FROM arrivals GROUP BY 1 HAVING count(*) = 1)
+SELECT DISTINCT status_history_id, order_id, status, changed_at, changed_by, reason
+FROM h_r WHERE NOT row_bad AND status_history_id IN (SELECT status_history_id FROM single)"""
+
+DUPLICATE_ACCOUNT_CLUSTERS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT customer_id AS id, v FROM (
+    SELECT customer_id, 'email:' || lower(trim(email)) AS v FROM raw_customers WHERE NULLIF(lower(trim(email)), '') IS NOT NULL
+    UNION ALL
+    SELECT customer_id, 'phone:' || trim(phone) FROM raw_customers WHERE NULLIF(trim(phone), '') IS NOT NULL)),
+reach(id, comp) AS (
+  SELECT id, id FROM links
+  UNION
+  SELECT l2.id, r.comp FROM reach r JOIN links l1 ON l1.id = r.id JOIN links l2 ON l2.v = l1.v),
+comp AS (SELECT id, min(comp) AS cluster_id FROM reach GROUP BY id),
+sizes AS (SELECT cluster_id, count(*) AS cluster_size FROM comp GROUP BY cluster_id)
+SELECT c.id AS customer_id, c.cluster_id, s.cluster_size FROM comp c JOIN sizes s USING (cluster_id)
+WHERE s.cluster_size >= 2"""

@@ -43,6 +43,39 @@ CASES = [
     ("log_hourly_activity", S.LOG_HOURLY_ACTIVITY_SQL),
     ("log_sessions", S.LOG_SESSIONS_SQL),
     ("order_payment_balance", S.ORDER_PAYMENT_BALANCE_SQL),
+    ("not_null_violations", S.NOT_NULL_VIOLATIONS_SQL),
+    ("length_violations", S.LENGTH_VIOLATIONS_SQL),
+    ("pattern_violations", S.PATTERN_VIOLATIONS_SQL),
+    ("domain_violations", S.DOMAIN_VIOLATIONS_SQL),
+    ("range_violations", S.RANGE_VIOLATIONS_SQL),
+    ("soft_delete_violations", S.SOFT_DELETE_VIOLATIONS_SQL),
+    ("line_total_violations", S.LINE_TOTAL_VIOLATIONS_SQL),
+    ("status_reason_violations", S.STATUS_REASON_VIOLATIONS_SQL),
+    ("primary_key_violations", S.PRIMARY_KEY_VIOLATIONS_SQL),
+    ("unique_violations", S.UNIQUE_VIOLATIONS_SQL),
+    ("foreign_key_violations", S.FOREIGN_KEY_VIOLATIONS_SQL),
+    ("cast_failures", S.CAST_FAILURES_SQL),
+    ("load_reconciliation", S.LOAD_RECONCILIATION_SQL),
+    ("rejected_payments", S.REJECTED_PAYMENTS_SQL),
+    ("orphan_causes", S.ORPHAN_CAUSES_SQL),
+    ("cascade_drop_trace", S.CASCADE_DROP_TRACE_SQL),
+    ("phone_duplicates", S.PHONE_DUPLICATES_SQL),
+    ("duplicate_rows_report", S.DUPLICATE_ROWS_REPORT_SQL),
+]
+
+# Jobs that write or stream, checked once at one scale (each writes its own folder).
+WRITING = [
+    ("core_load", S.CORE_LOAD_SQL),
+    ("core_load_quarantine", S.CORE_LOAD_QUARANTINE_SQL),
+    ("stage_refresh", S.STAGE_REFRESH_SQL),
+    ("csv_stage_round_trip", S.CSV_STAGE_ROUND_TRIP_SQL),
+    ("write_filter_layout", S.WRITE_FILTER_LAYOUT_SQL),
+    ("write_key_layout", S.WRITE_KEY_LAYOUT_SQL),
+    ("statement_log_ingest", S.STATEMENT_LOG_INGEST_SQL),
+    ("stream_customer_load", S.LOAD_CUSTOMERS_SQL),
+    ("stream_log_alerts", S.STREAM_LOG_ALERTS_SQL),
+    ("stream_status_history_ingest", S.STREAM_STATUS_HISTORY_INGEST_SQL),
+    ("duplicate_account_clusters", S.DUPLICATE_ACCOUNT_CLUSTERS_SQL),
 ]
 
 
@@ -54,3 +87,11 @@ def test_matches_reference_sql(spark, data_dir, scale, name, sql):
     want = duckdb_rows(folder, sql)
     assert sum(got.values()) == sum(want.values())
     assert got == want
+
+
+@pytest.mark.parametrize("name,sql", WRITING, ids=[c[0] for c in WRITING])
+def test_writing_job_matches_reference_sql(spark, data_dir, name, sql):
+    folder = f"{data_dir}/odd"
+    got = spark_rows(getattr(jobs, name)(spark, folder))
+    want = duckdb_rows(folder, sql)
+    assert got == want
