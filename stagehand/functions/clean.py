@@ -117,8 +117,3 @@ def apply_defaults(df, defaults: dict[str, Column]):
 def decimal_lit(value) -> Column:
     """An exact decimal literal; never goes through a double."""
     return F.lit(Decimal(str(value)))
-
-
-def decimal_text(c: Column | str) -> Column:
-    """Plain decimal text at the value's own scale (no exponent)."""
-    return _col(c).cast("string")

@@ -20,10 +20,6 @@ from ..operators import rules as R
 from .load import OrderLoad
 
 
-def _dec(value) -> Column:
-    return F.lit(Decimal(str(value)))
-
-
 def _quote_regex(text: str) -> str:
     """A Java regex matching ``text`` literally."""
     return r"\Q" + text.replace(r"\E", r"\E\\E\Q") + r"\E"
@@ -34,7 +30,7 @@ def _quote_regex(text: str) -> str:
 def large_lines(ld: OrderLoad, threshold=Decimal("1000")) -> DataFrame:
     """Order lines whose line total is strictly above ``threshold``; one row per line."""
     items = ld.loaded("order_items")
-    return items.where(F.col("line_total") > _dec(threshold)).select("order_id", "line_total")
+    return items.where(F.col("line_total") > C.decimal_lit(threshold)).select("order_id", "line_total")
 
 
 def orders_by_status_channel(ld: OrderLoad, status: str = "paid",
@@ -88,7 +84,7 @@ def discount_mismatch(ld: OrderLoad, tolerance=Decimal("0.01")) -> DataFrame:
     products = ld.loaded("products").select("product_id", F.col("unit_price").alias("list_price"))
     items = ld.loaded("order_items")
     diff = F.abs(F.col("unit_price") - F.col("list_price") * (F.lit(Decimal(1)) - F.col("discount_rate")))
-    return (Rel.join_residual(items, products, "product_id", diff > _dec(tolerance))
+    return (Rel.join_residual(items, products, "product_id", diff > C.decimal_lit(tolerance))
               .select("order_item_id", "product_id", "list_price", "discount_rate", "unit_price"))
 
 
@@ -96,7 +92,7 @@ def small_payments_by_city(ld: OrderLoad, limit=Decimal("50"), status: str = "ap
                            city: str = "Luque") -> DataFrame:
     """Payments of a status below ``limit`` on orders of customers from one city."""
     payments = (ld.loaded("payments")
-                  .where((F.col("amount") < _dec(limit)) & (F.col("payment_status") == F.lit(status)))
+                  .where((F.col("amount") < C.decimal_lit(limit)) & (F.col("payment_status") == F.lit(status)))
                   .select("payment_id", "order_id", "amount"))
     customers = ld.loaded("customers").where(F.col("city") == F.lit(city)).select("customer_id")
     orders = ld.loaded("orders").select("order_id", "customer_id").join(customers, "customer_id")

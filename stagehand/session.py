@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,6 +42,10 @@ def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone", "UTC") or "UTC"
 
 
+# Folders chosen for local-mode sessions that name no shared folder, per application.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
@@ -55,30 +58,20 @@ def shared_dir(spark: SparkSession) -> str:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    app = spark.sparkContext.applicationId
+    if app in _LOCAL_FOLDERS:
+        return _LOCAL_FOLDERS[app]
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs that write intermediate tables "
             "need a folder on shared storage")
     folder = tempfile.mkdtemp(prefix="stagehand-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
+    _LOCAL_FOLDERS[app] = folder
     return folder
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)

@@ -70,3 +70,11 @@ def test_deletion_blank_is_missing_not_failed(spark):
     rows = df.select(C.cast_deletion(F.col("v")).alias("t"),
                      C.failed(C.blank_to_null(F.col("v")), C.cast_deletion(F.col("v"))).alias("bad")).collect()
     assert [r["bad"] for r in rows] == [False, False, False, False, True]
+
+
+def test_defaults_fill_only_absent_columns(spark):
+    df = spark.createDataFrame([(1, None)], "id bigint, discount_rate decimal(4,3)")
+    out = C.apply_defaults(df, {"discount_rate": C.decimal_lit("0.000"), "is_active": F.lit(True)})
+    row = out.first()
+    assert row["discount_rate"] is None and row["is_active"] is True
+    assert spark.range(1).select(C.decimal_lit("0.01")).first()[0] == Decimal("0.01")
