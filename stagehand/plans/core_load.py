@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..model import TABLES
 from ..operators import rules as R
 from ..sources.publish import Publication
-from .audits import LoadRefused
+from .audits import constraint_report, enforce
 from .load import OrderLoad
 
 SILENT = (R.NULL_PARENT, R.ORPHAN, R.NONPOSITIVE_AMOUNT, R.DUPLICATE_PHONE)
@@ -79,6 +79,12 @@ def core_load(spark: SparkSession, staged: dict[str, DataFrame], root: str,
     core tables are published together only when no row breaks a rule; otherwise
     the previously published core stays readable.
     """
+    report, published, _ = _core_load(spark, staged, root, strict)
+    return report, published
+
+
+def _core_load(spark: SparkSession, staged: dict[str, DataFrame], root: str,
+               strict: bool) -> tuple[DataFrame, bool, OrderLoad]:
     pub = Publication(spark, f"{root.rstrip('/')}/core")
     run = pub.new_run_id()
     ld = _settle_all(spark, staged, pub, run)
@@ -94,16 +100,14 @@ def core_load(spark: SparkSession, staged: dict[str, DataFrame], root: str,
           r["staged_rows"] - r["dropped_rows"] - r["violations"], published) for r in rows],
         "table_name string, staged_rows bigint, dropped_rows bigint, violations bigint, "
         "loaded_rows bigint, published boolean")
-    return report, published
+    return report, published, ld
 
 
 def run_core_load(spark: SparkSession, staged: dict[str, DataFrame], root: str) -> DataFrame:
     """Strict load that ends with :class:`LoadRefused` when it does not publish."""
-    report, published = core_load(spark, staged, root, strict=True)
+    report, published, ld = _core_load(spark, staged, root, strict=True)
     if not published:
-        broken = [r for r in report.collect() if r["violations"] > 0]
-        raise LoadRefused("core load refused: " + ", ".join(
-            f"{r['table_name']} has {r['violations']} rule-breaking rows" for r in broken), broken)
+        enforce(constraint_report(ld))
     return report
 
 
