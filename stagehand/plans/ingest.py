@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from .logs import LOG_COLUMNS, statement_log_lines
+from .logs import LOG_COLUMNS, statement_log_lines, utc_date
 
 
 def _existing(spark: SparkSession, table_path: str) -> DataFrame | None:
@@ -29,9 +29,15 @@ def ingest_statement_log(spark: SparkSession, log: DataFrame, table_path: str,
     lines = statement_log_lines(log, session_zone)
     existing = _existing(spark, table_path)
     if existing is not None:
-        # Copies share log_id and logged_at, hence log_date: the anti-join on both lets
-        # the scan of the existing table keep only the days present in the new lines.
-        lines = lines.join(existing.select("log_id", "log_date"), ["log_id", "log_date"], "left_anti")
-    (lines.repartition("log_date", F.pmod(F.xxhash64("log_id"), F.lit(8)))
+        # Copies share log_id and logged_at, hence log_date: only the days present in
+        # the new lines (a short list) are read back from the table.
+        days = [r[0] for r in log.select(utc_date(F.col("logged_at"), session_zone).alias("d"))
+                                  .distinct().collect()]
+        seen = existing.where(F.col("log_date").isin(days)).select("log_id", "log_date")
+        lines = lines.join(seen, ["log_id", "log_date"], "left_anti")
+    # Range partitioning by day and id splits a busy day over many tasks while each
+    # task writes to few day folders.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (lines.repartitionByRange(partitions, "log_date", "log_id")
           .write.mode("append").partitionBy("log_date").parquet(table_path))
     return spark.read.parquet(table_path).select(*LOG_COLUMNS, "log_date")
