@@ -64,7 +64,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
-        print("\n".join(report_names()))
+        for name in report_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().split("\n")[0]
+            print(f"{name:34s} {doc}")
         return 0
     spark = build_session(args.master)
     if args.command == "load":

@@ -66,38 +66,47 @@ def load_order_audit(spark, source_dir):
 # ------------------------------------------------------------- lookups over core
 
 def large_lines(spark, source_dir, threshold=Decimal("1000")):
+    """Order lines whose line total is strictly above ``threshold``; one row per line."""
     return reports.large_lines(_ld(spark, source_dir), threshold)
 
 
 def orders_by_status_channel(spark, source_dir, status="paid", channel="mobile"):
+    """Orders with the given current status placed through the given channel."""
     return reports.orders_by_status_channel(_ld(spark, source_dir), status, channel)
 
 
 def delivered_with_approved_payment(spark, source_dir):
+    """Every pair of a delivered status entry and an approved payment of the same order."""
     return reports.delivered_with_approved_payment(_ld(spark, source_dir))
 
 
 def products_by_brand(spark, source_dir, brand="Nova"):
+    """Products of one brand, compared exactly and case-sensitively."""
     return reports.products_by_brand(_ld(spark, source_dir), brand)
 
 
 def customers_by_carrier(spark, source_dir, prefix="+59596"):
+    """Customers whose phone is the carrier prefix followed by exactly seven digits."""
     return reports.customers_by_carrier(_ld(spark, source_dir), prefix)
 
 
 def orders_by_city(spark, source_dir, city="Ciudad del Este"):
+    """Orders of customers whose stored city equals ``city`` exactly."""
     return reports.orders_by_city(_ld(spark, source_dir), city)
 
 
 def customers_created_before(spark, source_dir, cutoff="2026-01-01 00:00:00"):
+    """Customers created strictly before a wall-clock cutoff (no zone on either side)."""
     return reports.customers_created_before(_ld(spark, source_dir), cutoff)
 
 
 def discount_mismatch(spark, source_dir, tolerance=Decimal("0.01")):
+    """Lines whose discounted price is off list price x (1 - discount) by more than ``tolerance``."""
     return reports.discount_mismatch(_ld(spark, source_dir), tolerance)
 
 
 def small_payments_by_city(spark, source_dir, limit=Decimal("50"), status="approved", city="Luque"):
+    """Payments of a status below ``limit`` on orders of customers from one city."""
     return reports.small_payments_by_city(_ld(spark, source_dir), limit, status, city)
 
 
@@ -109,114 +118,141 @@ def customer_by_email(spark, source_dir, email=" Cirilo.41@MAIL.test "):
 # ------------------------------------------------------------- reconciliation
 
 def rejected_customers(spark, source_dir):
+    """Staged customers whose id is not in core, with the phone as staged."""
     return reports.rejected_customers(_ld(spark, source_dir))
 
 
 def orphan_orders(spark, source_dir):
+    """Staged orders whose customer id is NULL or not a core customer."""
     return reports.orphan_orders(_ld(spark, source_dir))
 
 
 def rejected_audits(spark, source_dir):
+    """Staged audit rows whose id did not reach core, with raw old and new values."""
     return reports.rejected_audits(_ld(spark, source_dir))
 
 
 def zero_payments(spark, source_dir, include_negative=False):
+    """Staged payments whose amount rounds to 0.00 (or below, optionally), orphans included."""
     return reports.zero_payments(_ld(spark, source_dir), include_negative)
 
 
 def load_reconciliation(spark, source_dir):
+    """Every staged row's outcome, counted per table; per table the counts sum to staged rows."""
     return audits.load_reconciliation(_ld(spark, source_dir))
 
 
 def rejected_payments(spark, source_dir):
+    """Every staged payment that did not load, with its raw amount and the reason."""
     return audits.rejected_payments(_ld(spark, source_dir))
 
 
 def orphan_causes(spark, source_dir):
+    """Staged child rows whose parent did not load: NULL, staged but rejected, or never staged."""
     return audits.orphan_causes(_ld(spark, source_dir))
 
 
 def cascade_drop_trace(spark, source_dir):
+    """For each customer that failed to load, the staged orders and child rows lost with it."""
     return audits.cascade_drop_trace(_ld(spark, source_dir))
 
 
 def phone_duplicates(spark, source_dir):
+    """Rule-passing customer rows that lost their phone to an earlier row, with the keeper."""
     return audits.phone_duplicates(_ld(spark, source_dir))
 
 
 # ------------------------------------------------------------- integrity audits
 
 def stale_order_status(spark, source_dir, statuses=("created",)):
+    """Orders with an approved payment whose current status is still in ``statuses``."""
     return reports.stale_order_status(_ld(spark, source_dir), statuses)
 
 
 def unassigned_phones(spark, source_dir):
+    """Core customers whose digit after +5959 is not one a carrier uses (6 to 9)."""
     return reports.unassigned_phones(_ld(spark, source_dir))
 
 
 def order_soft_delete_audit(spark, source_dir):
+    """Staged orders (all rows) whose active flag disagrees with their deletion time."""
     return reports.order_soft_delete_audit(_ld(spark, source_dir))
 
 
 def customer_soft_delete_audit(spark, source_dir):
+    """Staged customers (all rows) whose active flag disagrees with their deletion time."""
     return reports.customer_soft_delete_audit(_ld(spark, source_dir))
 
 
 def missing_status_reason(spark, source_dir):
+    """Cancelled or refunded status entries with no reason."""
     return reports.missing_status_reason(_ld(spark, source_dir))
 
 
 def latest_status_mismatch(spark, source_dir):
+    """Orders whose current status differs from the latest status in their history."""
     return reports.latest_status_mismatch(_ld(spark, source_dir))
 
 
 # ------------------------------------------------------------- rule violations
 
 def not_null_violations(spark, source_dir):
+    """Required columns left NULL in rows the load would check, across all seven tables."""
     return audits.not_null_violations(_ld(spark, source_dir))
 
 
 def length_violations(spark, source_dir):
+    """Cleaned values longer than their column's character limit."""
     return audits.length_violations(_ld(spark, source_dir))
 
 
 def pattern_violations(spark, source_dir):
+    """Cleaned values that miss their column's required format."""
     return audits.pattern_violations(_ld(spark, source_dir))
 
 
 def domain_violations(spark, source_dir):
+    """Cleaned code values outside their column's list of allowed values."""
     return audits.domain_violations(_ld(spark, source_dir))
 
 
 def range_violations(spark, source_dir):
+    """Numeric values outside their bounds, as plain decimal text at the column's scale."""
     return audits.range_violations(_ld(spark, source_dir))
 
 
 def soft_delete_violations(spark, source_dir):
+    """Checked customers, products and orders whose active flag and deletion time disagree."""
     return audits.soft_delete_violations(_ld(spark, source_dir))
 
 
 def line_total_violations(spark, source_dir):
+    """Checked order lines whose total is not positive or not unit price times quantity."""
     return audits.line_total_violations(_ld(spark, source_dir))
 
 
 def status_reason_violations(spark, source_dir):
+    """Checked status entries whose reason is not allowed for their status."""
     return audits.status_reason_violations(_ld(spark, source_dir))
 
 
 def primary_key_violations(spark, source_dir):
+    """Key values held by two or more rows the load would keep, per table."""
     return audits.primary_key_violations(_ld(spark, source_dir))
 
 
 def unique_violations(spark, source_dir):
+    """Customer e-mails (after the phone step) and product SKUs shared by several rows."""
     return audits.unique_violations(_ld(spark, source_dir))
 
 
 def foreign_key_violations(spark, source_dir):
+    """Staged rows (repeats included) whose non-NULL link points to no loaded parent."""
     return audits.foreign_key_violations(_ld(spark, source_dir))
 
 
 def cast_failures(spark, source_dir):
+    """Raw texts (all staged rows, dropped ones too) that cannot be read as their column's type."""
     return audits.cast_failures(_ld(spark, source_dir))
 
 
@@ -228,48 +264,59 @@ def constraint_report(spark, source_dir):
 # ------------------------------------------------------------- profiles
 
 def duplicate_rows_report(spark, source_dir):
+    """Groups of raw rows exported more than once with identical values, per table."""
     return audits.duplicate_rows_report(_ld(spark, source_dir))
 
 
 def staging_profile(spark, source_dir):
+    """Per raw column: rows, NULLs, blanks, approximate distinct values and longest text."""
     return audits.staging_profile(_ld(spark, source_dir))
 
 
 def manifest_check(spark, source_dir):
+    """Each export against its expected row count and column list."""
     return audits.manifest_check(_ld(spark, source_dir))
 
 
 # ------------------------------------------------------------- statement log
 
 def log_row_spikes(spark, source_dir, factor=100):
+    """Statements returning at least ``factor`` times their statement's exact median rows."""
     return logs.log_row_spikes(_log(spark, source_dir), factor)
 
 
 def approx_row_spikes(spark, source_dir, factor=100):
+    """As :func:`log_row_spikes` with an approximate median (rank error 1/``accuracy``)."""
     return logs.approx_row_spikes(_log(spark, source_dir), factor)
 
 
 def log_unknown_clients(spark, source_dir, allowed=("192.168.1.0/24",)):
+    """Connections from client addresses outside every allowed range."""
     return logs.log_unknown_clients(_log(spark, source_dir), allowed)
 
 
 def log_off_hours(spark, source_dir, start=6, end=22, zone="UTC"):
+    """Log lines whose hour in ``zone`` is below ``start`` or at least ``end``."""
     return logs.log_off_hours(_log(spark, source_dir), start, end, zone, session_time_zone(spark))
 
 
 def log_hourly_activity(spark, source_dir):
+    """Activity per server, user and UTC hour: statements, errors, sessions, rows, time."""
     return logs.log_hourly_activity(_log(spark, source_dir), session_time_zone(spark))
 
 
 def log_sessions(spark, source_dir):
+    """One row per (server, session_id): who, from where, when, and how much it ran."""
     return logs.log_sessions(_log(spark, source_dir))
 
 
 def approx_clients_per_user(spark, source_dir):
+    """Per user and UTC day: connections, and approximately how many client addresses."""
     return logs.approx_clients_per_user(_log(spark, source_dir), session_time_zone(spark))
 
 
 def statement_fingerprints(spark, source_dir):
+    """Executions per statement fingerprint, for logs that carry no statement id."""
     return logs.statement_fingerprints(_log(spark, source_dir))
 
 

@@ -9,7 +9,7 @@ from stagehand.__main__ import main, report_names
 
 def test_list_names_reports(capsys):
     assert main(["list"]) == 0
-    listed = capsys.readouterr().out.split()
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert "orders_by_city" in listed and "core_load" not in listed
     assert listed == report_names()
 
