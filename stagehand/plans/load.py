@@ -165,8 +165,7 @@ class OrderLoad:
         do not depend on each other, so their jobs are submitted together and share
         the cluster instead of running one after another.
         """
-        levels = [["customers", "products"], ["orders"],
-                  ["order_items", "payments", "order_status_history", "order_audit"]]
+        levels = key_levels()
         if not parallel:
             for level in levels:
                 for name in level:
@@ -180,6 +179,21 @@ class OrderLoad:
         return self
 
 
+def key_levels() -> list[list[str]]:
+    """Tables grouped by depth in the foreign-key graph (parents in earlier groups)."""
+    depth: dict[str, int] = {}
+
+    def level(spec: TableSpec) -> int:
+        if spec.name not in depth:
+            ups = [BY_NAME[link[1]] for link in (spec.parent, spec.reference) if link]
+            depth[spec.name] = 1 + max((level(u) for u in ups), default=-1)
+        return depth[spec.name]
+
+    for spec in TABLES:
+        level(spec)
+    return [[s.name for s in TABLES if depth[s.name] == d] for d in range(max(depth.values()) + 1)]
+
+
 _SNAPSHOTS: dict[tuple, OrderLoad] = {}
 
 
@@ -204,4 +218,4 @@ def order_load(spark: SparkSession, source_dir: str, store: str | None = None,
     return ld
 
 
-__all__ = ["OrderLoad", "order_load", "settle", "loaded_rows", "TABLES"]
+__all__ = ["OrderLoad", "order_load", "settle", "loaded_rows", "key_levels"]
