@@ -173,9 +173,8 @@ class OrderLoad:
             return self
         from concurrent.futures import ThreadPoolExecutor
         for level in levels:
-            frames = {name: self._prepare(name) for name in level}
             with ThreadPoolExecutor(max_workers=len(level)) as pool:
-                list(pool.map(lambda name: self._store(name, frames[name]), level))
+                list(pool.map(lambda name: self._store(name, self._prepare(name)), level))
         return self
 
 
