@@ -2,7 +2,7 @@
 
     python -m stagehand list
     python -m stagehand load --exports DIR --target DIR [--lenient]
-    python -m stagehand report NAME --exports DIR [--output DIR] [--rows N]
+    python -m stagehand report NAME --exports DIR [--param NAME=VALUE ...] [--output DIR] [--rows N]
     python -m stagehand ingest-log --exports DIR --target DIR
     python -m stagehand layout {key,filter} --exports DIR --target DIR
 
@@ -49,6 +49,8 @@ def _parser() -> argparse.ArgumentParser:
     rep = sub.add_parser("report", help="run one report")
     rep.add_argument("name", choices=report_names())
     rep.add_argument("--exports", required=True)
+    rep.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                     help="a report parameter, e.g. --param email=a@example.com")
     rep.add_argument("--output", default=None)
     rep.add_argument("--rows", type=int, default=20)
     ing = sub.add_parser("ingest-log", help="append new statement-log lines to a day-split table")
@@ -80,7 +82,8 @@ def main(argv: list[str] | None = None) -> int:
             return 2
         return 0
     if args.command == "report":
-        df = getattr(jobs, args.name)(spark, args.exports)
+        params = dict(p.split("=", 1) for p in args.param)
+        df = getattr(jobs, args.name)(spark, args.exports, **params)
         if args.output:
             df.write.mode("errorifexists").parquet(args.output)
         else:

@@ -110,7 +110,7 @@ def small_payments_by_city(spark, source_dir, limit=Decimal("50"), status="appro
     return reports.small_payments_by_city(_ld(spark, source_dir), limit, status, city)
 
 
-def customer_by_email(spark, source_dir, email=" Cirilo.41@MAIL.test "):
+def customer_by_email(spark, source_dir, email):
     """Look up one address; case and outer spaces of the parameter do not matter."""
     return reports.customer_by_email(_ld(spark, source_dir), email)
 

@@ -23,3 +23,10 @@ def test_report_to_parquet(spark, data_dir):
     out = tempfile.mkdtemp(prefix="stagehand-cli-") + "/report"
     assert main(["report", "orders_by_city", "--exports", f"{data_dir}/sf0.001", "--output", out]) == 0
     assert spark.read.parquet(out).count() == spark.read.parquet(out).distinct().count()
+
+
+def test_report_with_parameter(spark, data_dir, capsys):
+    # made-up address: the lookup must run and find nothing
+    assert main(["report", "customer_by_email", "--exports", f"{data_dir}/sf0.001",
+                 "--param", "email=nobody@example.com"]) == 0
+    assert "customer_id" in capsys.readouterr().out

@@ -26,7 +26,6 @@ CASES = [
     ("customers_created_before", S.CUSTOMERS_CREATED_BEFORE_SQL),
     ("discount_mismatch", S.DISCOUNT_MISMATCH_SQL),
     ("small_payments_by_city", S.SMALL_PAYMENTS_BY_CITY_SQL),
-    ("customer_by_email", S.CUSTOMER_BY_EMAIL_SQL),
     ("rejected_customers", S.REJECTED_CUSTOMERS_SQL),
     ("orphan_orders", S.ORPHAN_ORDERS_SQL),
     ("rejected_audits", S.REJECTED_AUDITS_SQL),
@@ -95,3 +94,12 @@ def test_writing_job_matches_reference_sql(spark, data_dir, name, sql):
     got = spark_rows(getattr(jobs, name)(spark, folder))
     want = duckdb_rows(folder, sql)
     assert got == want
+
+
+def test_email_lookup_matches_reference_sql(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    email = jobs.load_customers(spark, folder).orderBy("customer_id").first()["email"]
+    probe = "  " + email.upper() + " "
+    got = spark_rows(jobs.customer_by_email(spark, folder, probe))
+    assert got == duckdb_rows(folder, S.customer_by_email_sql(probe))
+    assert sum(got.values()) == 1
