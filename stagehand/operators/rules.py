@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import clean as C
+from ..model import BY_NAME
 from ..spec import (BLANK_NULL, BOOL_WORD, DECIMAL, DELETION, INSTANT, INT, INT_FLAG, KEY,
                     LOWER, TEXT, TIMESTAMP, TRIM, UPPER, ColumnSpec, TableSpec)
 
@@ -130,7 +131,7 @@ def status_reason_broken(status: Column, reason: Column, closing: tuple[str, ...
     return ~F.coalesce(ok, F.lit(True))
 
 
-def row_break_items(spec: TableSpec, session_zone: str) -> list[Column]:
+def row_break_items(spec: TableSpec) -> list[Column]:
     """One conditional break per rule of the spec, over ``_raw_*`` and typed columns."""
     items: list[Column] = []
     for column in spec.columns:
@@ -203,14 +204,12 @@ def assess_rows(spec: TableSpec, staged: DataFrame, parent: DataFrame | None = N
         if parent is None:
             raise ValueError(f"{spec.name} needs its loaded parent table")
         col, parent_table = spec.parent
-        from ..model import BY_NAME
         pkey = BY_NAME[parent_table].key
         df = df.join(keys_of(parent, pkey, col, "_parent_ok"), col, "left")
     if spec.reference is not None:
         if reference is None:
             raise ValueError(f"{spec.name} needs its referenced table")
         col, ref_table = spec.reference
-        from ..model import BY_NAME
         rkey = BY_NAME[ref_table].key
         df = df.join(keys_of(reference, rkey, col, "_ref_ok"), col, "left")
 
@@ -233,7 +232,7 @@ def assess_rows(spec: TableSpec, staged: DataFrame, parent: DataFrame | None = N
         for cond, label in conds:
             expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
         stage = expr
-    breaks = F.filter(F.array(*row_break_items(spec, session_zone)), lambda x: x.isNotNull())
+    breaks = F.filter(F.array(*row_break_items(spec)), lambda x: x.isNotNull())
     kept = [c for c in df.columns if c not in ("_parent_ok", "_ref_ok")]
     return df.select(*kept, stage.alias("_stage"), breaks.alias("_breaks"),
                      F.col(spec.key).alias("_row_id"))
