@@ -447,3 +447,8 @@ def stream_status_history_ingest(spark, source_dir, target=None):
 def order_payment_balance(spark, source_dir):
     """Orders whose total differs from the sum of their approved payments."""
     return reports.order_payment_balance(_ld(spark, source_dir))
+
+
+def product_margin_report(spark, source_dir):
+    """Per core product: list price, cost, margin, and what its order lines show."""
+    return reports.product_margin_report(_ld(spark, source_dir))

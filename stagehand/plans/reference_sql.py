@@ -762,3 +762,12 @@ comp AS (SELECT id, min(comp) AS cluster_id FROM reach GROUP BY id),
 sizes AS (SELECT cluster_id, count(*) AS cluster_size FROM comp GROUP BY cluster_id)
 SELECT c.id AS customer_id, c.cluster_id, s.cluster_size FROM comp c JOIN sizes s USING (cluster_id)
 WHERE s.cluster_size >= 2"""
+
+PRODUCT_MARGIN_REPORT_SQL = CORE_TABLES + """
+, per AS (SELECT product_id, count(*) AS lines, sum(quantity) AS units, sum(line_total) AS revenue,
+                 count(*) FILTER (WHERE discount_rate > 0) AS discounted_lines
+          FROM i_core GROUP BY product_id)
+SELECT p.product_id, p.brand, p.category, p.unit_price, p.unit_cost, p.unit_price - p.unit_cost AS margin,
+       COALESCE(per.lines, 0) AS lines, COALESCE(per.units, 0)::BIGINT AS units,
+       COALESCE(per.revenue, 0)::DECIMAL(20,2) AS revenue, COALESCE(per.discounted_lines, 0) AS discounted_lines
+FROM p_core p LEFT JOIN per USING (product_id)"""

@@ -211,3 +211,26 @@ def order_payment_balance(ld: OrderLoad) -> DataFrame:
     balance = (F.col("order_total") - F.col("approved_total")).cast("decimal(21,2)")
     return (joined.withColumn("balance", balance).where(F.col("balance") != 0)
                   .select("order_id", "customer_id", "order_total", "approved_total", "balance"))
+
+
+def product_margin_report(ld: OrderLoad) -> DataFrame:
+    """Per core product: list price, cost, margin, and what its order lines show.
+
+    Lines are aggregated per product first (a partial aggregate, so a product on a
+    tenth of all lines is folded map-side), then joined to the products; products
+    without lines report zero lines and units.
+    """
+    lines = (ld.loaded("order_items").groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("line_total").alias("revenue"),
+        F.count_if(F.col("discount_rate") > 0).alias("discounted_lines")))
+    products = ld.loaded("products").select("product_id", "brand", "category", "unit_price", "unit_cost")
+    joined = products.join(lines, "product_id", "left")
+    return joined.select(
+        "product_id", "brand", "category", "unit_price", "unit_cost",
+        (F.col("unit_price") - F.col("unit_cost")).alias("margin"),
+        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(F.col("revenue"), C.decimal_lit("0.00")).cast("decimal(20,2)").alias("revenue"),
+        F.coalesce(F.col("discounted_lines"), F.lit(0)).cast("bigint").alias("discounted_lines"))
