@@ -162,13 +162,16 @@ def constraint_report(ld: OrderLoad) -> DataFrame:
     """Rule breaks per table, rule and column over every row the load would check.
 
     A row breaking several rules counts once under each; duplicate keys count every
-    occurrence. The result is small (tables x rules x columns).
+    occurrence. Unknown products count on every staged order line, as
+    :func:`foreign_key_violations` lists them. The result is small (tables x rules x
+    columns).
     """
     frames = []
     for spec in TABLES:
-        rows = ld.settled(spec.name).where(F.col("_survivor"))
-        frames.append(rows.select(F.lit(spec.name).alias("table_name"),
-                                  F.explode("_breaks").alias("b")))
+        settled = ld.settled(spec.name)
+        exploded = settled.select(F.lit(spec.name).alias("table_name"), F.col("_survivor"),
+                                  F.explode("_breaks").alias("b"))
+        frames.append(exploded.where(F.col("_survivor") | (F.col("b.rule") == "foreign_key")))
     exploded = _union(frames).where(F.col("b.rule").isin(*REPORTED_RULES))
     return (exploded.groupBy("table_name", F.col("b.rule").alias("rule"),
                              F.col("b.column").alias("column_name"))

@@ -771,3 +771,43 @@ SELECT p.product_id, p.brand, p.category, p.unit_price, p.unit_cost, p.unit_pric
        COALESCE(per.lines, 0) AS lines, COALESCE(per.units, 0)::BIGINT AS units,
        COALESCE(per.revenue, 0)::DECIMAL(20,2) AS revenue, COALESCE(per.discounted_lines, 0) AS discounted_lines
 FROM p_core p LEFT JOIN per USING (product_id)"""
+
+
+# Cast failures among checked rows only (the typed CTEs hold exactly those rows).
+_CHECKED_CASTS = [("customers", "c_t", "customer_id", ["created_at", "is_active", "deleted_at"]),
+                  ("products", "p_t", "product_id", ["unit_price", "unit_cost", "created_at", "is_active",
+                                                     "deleted_at"]),
+                  ("orders", "o_t", "order_id", ["order_datetime", "is_active", "deleted_at", "order_total"]),
+                  ("order_items", "i_t", "order_item_id", ["quantity", "unit_price", "discount_rate", "line_total"]),
+                  ("payments", "pay_r", "payment_id", ["payment_datetime", "amount"]),
+                  ("order_status_history", "h_t", "status_history_id", ["changed_at"]),
+                  ("order_audit", "a_t", "audit_id", ["changed_at"])]
+
+
+def _checked_cast(table, src, key, column):
+    raw = f"NULLIF(trim(r_{column}), '')" if column == "deleted_at" else f"r_{column}"
+    return (f"SELECT '{table}' AS table_name, 'cast' AS rule, '{column}' AS column_name FROM {src} "
+            f"WHERE {_fail(raw, column)}")
+
+
+CONSTRAINT_REPORT_SQL = CORE_TABLES + """
+, breaks AS (
+  SELECT table_name, 'not_null' AS rule, column_name FROM (""" + NOT_NULL_VIOLATIONS_SQL + """)
+  UNION ALL SELECT table_name, 'length', column_name FROM (""" + LENGTH_VIOLATIONS_SQL + """)
+  UNION ALL SELECT table_name, 'pattern', column_name FROM (""" + PATTERN_VIOLATIONS_SQL + """)
+  UNION ALL SELECT table_name, 'domain', column_name FROM (""" + DOMAIN_VIOLATIONS_SQL + """)
+  UNION ALL SELECT table_name, 'range', column_name FROM (""" + RANGE_VIOLATIONS_SQL + """)
+  UNION ALL SELECT table_name, 'soft_delete', NULL FROM (""" + SOFT_DELETE_VIOLATIONS_SQL + """)
+  UNION ALL SELECT 'order_items', 'line_total', NULL FROM (""" + LINE_TOTAL_VIOLATIONS_SQL + """)
+  UNION ALL SELECT 'order_status_history', 'status_reason', NULL FROM (""" + STATUS_REASON_VIOLATIONS_SQL + """)
+  UNION ALL SELECT table_name, 'foreign_key', column_name FROM (""" + FOREIGN_KEY_VIOLATIONS_SQL + """)
+            WHERE table_name = 'order_items' AND column_name = 'product_id'
+  UNION ALL """ + "\n  UNION ALL ".join(_checked_cast(t, src, key, c) for t, src, key, cols in _CHECKED_CASTS
+                                         for c in cols) + """)
+SELECT table_name, rule, column_name, count(*) AS violations FROM breaks GROUP BY ALL
+UNION ALL
+SELECT table_name, 'primary_key', NULL, sum(occurrences)::BIGINT FROM (""" + PRIMARY_KEY_VIOLATIONS_SQL + """)
+GROUP BY table_name
+UNION ALL
+SELECT table_name, 'unique', column_name, sum(occurrences)::BIGINT FROM (""" + UNIQUE_VIOLATIONS_SQL + """)
+GROUP BY table_name, column_name"""

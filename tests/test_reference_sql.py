@@ -43,6 +43,7 @@ CASES = [
     ("log_sessions", S.LOG_SESSIONS_SQL),
     ("order_payment_balance", S.ORDER_PAYMENT_BALANCE_SQL),
     ("product_margin_report", S.PRODUCT_MARGIN_REPORT_SQL),
+    ("constraint_report", S.CONSTRAINT_REPORT_SQL),
     ("not_null_violations", S.NOT_NULL_VIOLATIONS_SQL),
     ("length_violations", S.LENGTH_VIOLATIONS_SQL),
     ("pattern_violations", S.PATTERN_VIOLATIONS_SQL),
