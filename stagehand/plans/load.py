@@ -200,19 +200,19 @@ def order_load(spark: SparkSession, source_dir: str, store: str | None = None,
                reuse: bool = True) -> OrderLoad:
     """The load of the exports in ``source_dir``, written under ``store``.
 
-    Within one application an export folder is a snapshot: the same folder (with the
-    same files) is loaded once and its written tables are shared by later jobs. The
-    default store is a fresh folder under the session's shared checkpoint folder.
+    Within one application an export folder is a snapshot: it is read and loaded
+    once, and its written tables are shared by later jobs of the application. Pass
+    ``reuse=False`` to read the folder again (for instance after new exports were
+    delivered into it). The default store is a fresh folder under the session's
+    shared checkpoint folder.
     """
     from ..session import fresh_dir
     from ..sources.raw import read_exports
-    staged = read_exports(spark, source_dir)
-    files = tuple(sorted(f for df in staged.values() for f in df.inputFiles()))
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), files)
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
     if reuse and store is None and key in _SNAPSHOTS:
         return _SNAPSHOTS[key]
-    ld = OrderLoad(spark, staged, store=store or fresh_dir(spark, "load"))
-    if reuse and store is None:
+    ld = OrderLoad(spark, read_exports(spark, source_dir), store=store or fresh_dir(spark, "load"))
+    if store is None:
         _SNAPSHOTS[key] = ld
     return ld
 
