@@ -22,8 +22,23 @@ def _ld(spark: SparkSession, source_dir: str) -> OrderLoad:
     return order_load(spark, source_dir)
 
 
+_LOG_SNAPSHOTS: dict[tuple, DataFrame] = {}
+
+
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_statement_log(spark, source_dir)
+    """The statement log with one row per line, ingested once per application.
+
+    Analyses read this day-partitioned table instead of removing resent copies
+    from the shipped log each time (a shuffle of the whole log per query).
+    """
+    from .plans.ingest import ingest_statement_log
+    from .session import fresh_dir
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    if key not in _LOG_SNAPSHOTS:
+        path = fresh_dir(spark, "statement_log") + "/statement_log"
+        _LOG_SNAPSHOTS[key] = ingest_statement_log(spark, read_statement_log(spark, source_dir), path,
+                                                   session_time_zone(spark))
+    return _LOG_SNAPSHOTS[key]
 
 
 # ------------------------------------------------------------- loads (core tables)
@@ -282,42 +297,44 @@ def manifest_check(spark, source_dir):
 
 def log_row_spikes(spark, source_dir, factor=100):
     """Statements returning at least ``factor`` times their statement's exact median rows."""
-    return logs.log_row_spikes(_log(spark, source_dir), factor)
+    return logs.log_row_spikes(_log(spark, source_dir), factor, deduplicated=True)
 
 
 def approx_row_spikes(spark, source_dir, factor=100):
     """As :func:`log_row_spikes` with an approximate median (rank error 1/``accuracy``)."""
-    return logs.approx_row_spikes(_log(spark, source_dir), factor)
+    return logs.approx_row_spikes(_log(spark, source_dir), factor, deduplicated=True)
 
 
 def log_unknown_clients(spark, source_dir, allowed=("192.168.1.0/24",)):
     """Connections from client addresses outside every allowed range."""
-    return logs.log_unknown_clients(_log(spark, source_dir), allowed)
+    return logs.log_unknown_clients(_log(spark, source_dir), allowed, deduplicated=True)
 
 
 def log_off_hours(spark, source_dir, start=6, end=22, zone="UTC"):
     """Log lines whose hour in ``zone`` is below ``start`` or at least ``end``."""
-    return logs.log_off_hours(_log(spark, source_dir), start, end, zone, session_time_zone(spark))
+    return logs.log_off_hours(_log(spark, source_dir), start, end, zone, session_time_zone(spark),
+                              deduplicated=True)
 
 
 def log_hourly_activity(spark, source_dir):
     """Activity per server, user and UTC hour: statements, errors, sessions, rows, time."""
-    return logs.log_hourly_activity(_log(spark, source_dir), session_time_zone(spark))
+    return logs.log_hourly_activity(_log(spark, source_dir), session_time_zone(spark), deduplicated=True)
 
 
 def log_sessions(spark, source_dir):
     """One row per (server, session_id): who, from where, when, and how much it ran."""
-    return logs.log_sessions(_log(spark, source_dir))
+    return logs.log_sessions(_log(spark, source_dir), deduplicated=True)
 
 
 def approx_clients_per_user(spark, source_dir):
     """Per user and UTC day: connections, and approximately how many client addresses."""
-    return logs.approx_clients_per_user(_log(spark, source_dir), session_time_zone(spark))
+    return logs.approx_clients_per_user(_log(spark, source_dir), session_time_zone(spark),
+                                        deduplicated=True)
 
 
 def statement_fingerprints(spark, source_dir):
     """Executions per statement fingerprint, for logs that carry no statement id."""
-    return logs.statement_fingerprints(_log(spark, source_dir))
+    return logs.statement_fingerprints(_log(spark, source_dir), deduplicated=True)
 
 
 # ------------------------------------------------------------- jobs that write
@@ -388,7 +405,8 @@ def statement_log_ingest(spark, source_dir, target=None):
     """Append the shipped log's new lines to a table split by day; return the table."""
     from .plans.ingest import ingest_statement_log
     path = _target(spark, target, "statement_log") + "/statement_log"
-    return ingest_statement_log(spark, _log(spark, source_dir), path, session_time_zone(spark))
+    return ingest_statement_log(spark, read_statement_log(spark, source_dir), path,
+                                session_time_zone(spark))
 
 
 def customer_merge_new_export(spark, source_dir, cut=None, target=None):

@@ -22,9 +22,13 @@ ERROR = "error"
 DISCONNECT = "disconnection"
 
 
-def distinct_log_lines(log: DataFrame) -> DataFrame:
-    """One row per ``log_id``; copies of a line are identical, so any one will do."""
-    return log.dropDuplicates(["log_id"])
+def distinct_log_lines(log: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """One row per ``log_id``; copies of a line are identical, so any one will do.
+
+    ``deduplicated`` marks a log already reduced to one row per line (such as the
+    ingested table), which is then used as it is.
+    """
+    return log if deduplicated else log.dropDuplicates(["log_id"])
 
 
 def wall_time(ts: Column, zone: str, session_zone: str) -> Column:
@@ -41,25 +45,25 @@ def utc_date(ts: Column, session_zone: str) -> Column:
     return wall_time(ts, "UTC", session_zone).cast("date")
 
 
-def statement_log_lines(log: DataFrame, session_zone: str) -> DataFrame:
+def statement_log_lines(log: DataFrame, session_zone: str, deduplicated: bool = False) -> DataFrame:
     """Distinct log lines with all columns unchanged, plus ``log_date`` (UTC date)."""
-    return distinct_log_lines(log).select(*LOG_COLUMNS,
+    return distinct_log_lines(log, deduplicated).select(*LOG_COLUMNS,
                                           utc_date(F.col("logged_at"), session_zone).alias("log_date"))
 
 
-def _statement_rows(log: DataFrame) -> DataFrame:
-    return distinct_log_lines(log).where(
+def _statement_rows(log: DataFrame, deduplicated: bool = False) -> DataFrame:
+    return distinct_log_lines(log, deduplicated).where(
         (F.col("event") == STATEMENT) & F.col("query_id").isNotNull()
         & F.col("rows_returned").isNotNull())
 
 
-def log_row_spikes(log: DataFrame, factor: float = 100) -> DataFrame:
+def log_row_spikes(log: DataFrame, factor: float = 100, deduplicated: bool = False) -> DataFrame:
     """Statements returning at least ``factor`` times their statement's exact median rows.
 
     The median per ``query_id`` is an aggregate with partial merging, joined back to
     the statement rows; the per-statement side is small and is broadcast at run time.
     """
-    rows = _statement_rows(log)
+    rows = _statement_rows(log, deduplicated)
     medians = rows.groupBy("query_id").agg(F.median("rows_returned").cast("double").alias("median_rows"))
     return (rows.join(medians, "query_id")
                 .where((F.col("rows_returned") > 0)
@@ -67,9 +71,9 @@ def log_row_spikes(log: DataFrame, factor: float = 100) -> DataFrame:
                 .select("log_id", "logged_at", "user_name", "query_id", "rows_returned", "median_rows"))
 
 
-def approx_row_spikes(log: DataFrame, factor: float = 100, accuracy: int = 10000) -> DataFrame:
+def approx_row_spikes(log: DataFrame, factor: float = 100, accuracy: int = 10000, deduplicated: bool = False) -> DataFrame:
     """As :func:`log_row_spikes` with an approximate median (rank error 1/``accuracy``)."""
-    rows = _statement_rows(log)
+    rows = _statement_rows(log, deduplicated)
     medians = rows.groupBy("query_id").agg(
         F.percentile_approx("rows_returned", 0.5, accuracy).cast("double").alias("approx_median"))
     return (rows.join(medians, "query_id")
@@ -105,7 +109,7 @@ def inside_any(value: Column, bounds: list[tuple[int, int]]) -> Column:
     return cond
 
 
-def log_unknown_clients(log: DataFrame, allowed=("192.168.1.0/24",)) -> DataFrame:
+def log_unknown_clients(log: DataFrame, allowed=("192.168.1.0/24",), deduplicated: bool = False) -> DataFrame:
     """Connections from client addresses outside every allowed range.
 
     The allowed ranges are a parameter, so the test is a predicate on each row (no
@@ -114,24 +118,24 @@ def log_unknown_clients(log: DataFrame, allowed=("192.168.1.0/24",)) -> DataFram
     bounds = cidr_bounds(allowed)
     value = ipv4_value(F.col("client_addr"))
     inside = F.coalesce(inside_any(value, bounds), F.lit(False)) & value.isNotNull()
-    return (distinct_log_lines(log)
+    return (distinct_log_lines(log, deduplicated)
             .where((F.col("event") == CONNECT) & F.col("client_addr").isNotNull() & ~inside)
             .select("log_id", "logged_at", "server", "user_name", "client_addr"))
 
 
 def log_off_hours(log: DataFrame, start: int = 6, end: int = 22, zone: str = "UTC",
-                  session_zone: str = "UTC") -> DataFrame:
+                  session_zone: str = "UTC", deduplicated: bool = False) -> DataFrame:
     """Log lines whose hour in ``zone`` is below ``start`` or at least ``end``."""
     hour = F.hour(wall_time(F.col("logged_at"), zone, session_zone))
-    return (distinct_log_lines(log).withColumn("hour", hour)
+    return (distinct_log_lines(log, deduplicated).withColumn("hour", hour)
             .where((F.col("hour") < start) | (F.col("hour") >= end))
             .select("log_id", "logged_at", "user_name", "event", "hour"))
 
 
-def log_hourly_activity(log: DataFrame, session_zone: str = "UTC") -> DataFrame:
+def log_hourly_activity(log: DataFrame, session_zone: str = "UTC", deduplicated: bool = False) -> DataFrame:
     """Activity per server, user and UTC hour: statements, errors, sessions, rows, time."""
     wall_hour = F.date_trunc("hour", wall_time(F.col("logged_at"), "UTC", session_zone))
-    lines = distinct_log_lines(log).withColumn("hour_start", instant_of(wall_hour, "UTC", session_zone))
+    lines = distinct_log_lines(log, deduplicated).withColumn("hour_start", instant_of(wall_hour, "UTC", session_zone))
     is_stmt = F.col("event") == STATEMENT
     return (lines.groupBy("server", "user_name", "hour_start").agg(
         F.count_if(is_stmt).alias("statements"),
@@ -143,11 +147,11 @@ def log_hourly_activity(log: DataFrame, session_zone: str = "UTC") -> DataFrame:
         F.coalesce(F.sum("duration_ms"), F.lit(0.0)).cast("double").alias("total_ms")))
 
 
-def log_sessions(log: DataFrame) -> DataFrame:
+def log_sessions(log: DataFrame, deduplicated: bool = False) -> DataFrame:
     """One row per (server, session_id): who, from where, when, and how much it ran."""
     is_stmt = F.col("event") == STATEMENT
     first = F.min(F.struct("logged_at", "log_id", "user_name", "client_addr")).alias("_first")
-    out = distinct_log_lines(log).groupBy("server", "session_id").agg(
+    out = distinct_log_lines(log, deduplicated).groupBy("server", "session_id").agg(
         first,
         F.min(F.when(F.col("event") == CONNECT, F.col("logged_at"))).alias("connected_at"),
         F.max(F.when(F.col("event") == DISCONNECT, F.col("logged_at"))).alias("disconnected_at"),
@@ -161,9 +165,9 @@ def log_sessions(log: DataFrame) -> DataFrame:
 
 
 def approx_clients_per_user(log: DataFrame, session_zone: str = "UTC",
-                            relative_sd: float = 0.01) -> DataFrame:
+                            relative_sd: float = 0.01, deduplicated: bool = False) -> DataFrame:
     """Per user and UTC day: connections, and approximately how many client addresses."""
-    conns = distinct_log_lines(log).where(
+    conns = distinct_log_lines(log, deduplicated).where(
         (F.col("event") == CONNECT) & F.col("client_addr").isNotNull())
     return (conns.groupBy("user_name", utc_date(F.col("logged_at"), session_zone).alias("log_date"))
                  .agg(F.count(F.lit(1)).alias("connections"),
@@ -187,13 +191,13 @@ def fingerprint(statement: Column) -> Column:
     return F.lower(text)
 
 
-def statement_fingerprints(log: DataFrame) -> DataFrame:
+def statement_fingerprints(log: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Executions per statement fingerprint, for logs that carry no statement id.
 
     Fingerprints come from the text alone; rows are counted per fingerprint with a
     partial aggregate, with first and last time seen and rows returned.
     """
-    stmts = distinct_log_lines(log).where(
+    stmts = distinct_log_lines(log, deduplicated).where(
         (F.col("event") == STATEMENT) & F.col("statement").isNotNull())
     fp = stmts.withColumn("fingerprint", fingerprint(F.col("statement")))
     return (fp.groupBy("fingerprint").agg(
