@@ -25,7 +25,7 @@ from .session import build_session
 _WRITING = {"stage_refresh", "core_load", "run_core_load", "core_load_quarantine",
             "csv_stage_round_trip", "write_key_layout", "write_filter_layout",
             "statement_log_ingest", "customer_merge_new_export", "stream_customer_load",
-            "stream_log_alerts", "stream_status_history_ingest"}
+            "stream_log_alerts", "stream_status_history_ingest", "statement_log_lines"}
 
 
 def report_names() -> list[str]:

@@ -26,6 +26,10 @@ _LOG_SNAPSHOTS: dict[tuple, DataFrame] = {}
 
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
+    return statement_log_lines(spark, source_dir)
+
+
+def statement_log_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The statement log with one row per line, ingested once per application.
 
     Analyses read this day-partitioned table instead of removing resent copies
