@@ -109,7 +109,20 @@ class OrderLoad:
         spec = BY_NAME[name]
         parent = self.loaded(spec.parent[1]) if spec.parent else None
         reference = self.loaded(spec.reference[1]) if spec.reference else None
-        return R.assess_rows(spec, self.staged[name], parent, reference, self.zone)
+        return R.assess_rows(spec, self._spread(self.staged[name]), parent, reference, self.zone)
+
+    def _spread(self, staged: DataFrame) -> DataFrame:
+        """Staged rows spread over the cluster when the scan yields fewer splits than cores.
+
+        A small or unsplittable export (one file, one row group) scans as one task;
+        the row rules that follow are the heaviest step of the load, so such input is
+        redistributed first. Inputs that already scan in many splits are left as they
+        are, so large loads get no extra shuffle.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if staged.rdd.getNumPartitions() < cores:
+            return staged.repartition(cores)
+        return staged
 
     def _prepare(self, name: str) -> tuple[DataFrame, DataFrame]:
         """The assessed rows (kept while the key rules read them) and their settled frame.
