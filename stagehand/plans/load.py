@@ -125,23 +125,27 @@ class OrderLoad:
         return staged
 
     def _prepare(self, name: str) -> tuple[DataFrame, DataFrame]:
-        """The assessed rows (kept while the key rules read them) and their settled frame.
+        """The assessed rows and their settled frame, not yet run.
 
-        The first-row and key-rule branches read the assessed rows again; keeping
-        them (memory, spilling to disk) avoids re-running the row rules per branch.
-        If an executor is lost, the kept blocks are rebuilt from lineage.
+        Key-rule branches read only the key columns and the drop stage, and Catalyst
+        prunes them to that, so the row rules run once. A first-row-wins step (the
+        phone of customers) needs the full rule results in three branches, so those
+        assessed rows are kept (memory, spilling to disk) while the table settles;
+        if an executor is lost, the kept blocks are rebuilt from lineage.
         """
+        spec = BY_NAME[name]
         assessed = self.assessed(name)
-        if self.store:
+        if self.store and spec.first_wins:
             assessed = assessed.persist(StorageLevel.MEMORY_AND_DISK)
-        return assessed, settle(BY_NAME[name], assessed)
+        return assessed, settle(spec, assessed)
 
     def _store(self, name: str, prepared: tuple[DataFrame, DataFrame]) -> DataFrame:
         assessed, frame = prepared
         if self.store:
             path = f"{self.store}/settled/{name}"
             frame.write.mode("overwrite").parquet(path)
-            assessed.unpersist()
+            if assessed.storageLevel != StorageLevel.NONE:
+                assessed.unpersist()
             frame = self.spark.read.parquet(path)
         self._settled[name] = frame
         return frame
