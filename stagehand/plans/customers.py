@@ -26,9 +26,21 @@ def merge_new_export(spark: SparkSession, existing_rows: DataFrame, new_rows: Da
     in the core, or shared with another candidate, is rejected. Existing rows never
     change. Returns ``(merged, rejected)``; with ``root`` both are published together.
     """
-    existing = loaded_rows(CUSTOMERS, settle(CUSTOMERS, R.assess_rows(CUSTOMERS, existing_rows,
-                                                                        session_zone=zone)))
-    assessed = R.assess_rows(CUSTOMERS, new_rows, session_zone=zone)
+    pub = Publication(spark, root) if root else None
+    run = pub.new_run_id() if pub else None
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        # Both inputs are read by several branches below; with a target they are
+        # written once into the run folder and read back.
+        if pub is None:
+            return df
+        path = pub.table_path(run, f"_work_{name}")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    existing = written(loaded_rows(CUSTOMERS, settle(CUSTOMERS, R.assess_rows(
+        CUSTOMERS, existing_rows, session_zone=zone))), "existing")
+    assessed = written(R.assess_rows(CUSTOMERS, new_rows, session_zone=zone), "assessed")
     broken = assessed.where(F.size("_breaks") > 0).select(
         "customer_id", "src_row", F.lit("rule_break").alias("reason"))
     passing = assessed.where(F.size("_breaks") == 0)
@@ -58,9 +70,7 @@ def merge_new_export(spark: SparkSession, existing_rows: DataFrame, new_rows: Da
                 .unionByName(judged.where(F.col("reason").isNotNull())
                              .select("customer_id", "src_row", "reason")))
     merged = existing.unionByName(accepted)
-    if root:
-        pub = Publication(spark, root)
-        run = pub.new_run_id()
+    if pub is not None:
         merged.write.parquet(pub.table_path(run, "customers"))
         rejected.write.parquet(pub.table_path(run, "rejected"))
         pub.publish(run, ["customers", "rejected"])
