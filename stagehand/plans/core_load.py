@@ -20,6 +20,14 @@ from ..sources.publish import Publication
 from .audits import constraint_report, enforce
 from .load import OrderLoad
 
+def write_all(frames: dict[str, DataFrame], path_of) -> None:
+    """Write independent tables concurrently (one Spark job each, submitted together)."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        list(pool.map(lambda item: item[1].write.mode("errorifexists").parquet(path_of(item[0])),
+                      frames.items()))
+
+
 SILENT = (R.NULL_PARENT, R.ORPHAN, R.NONPOSITIVE_AMOUNT, R.DUPLICATE_PHONE)
 BROKEN = (R.BAD_AMOUNT, R.RULE_BREAK)
 
@@ -33,8 +41,7 @@ def stage_refresh(spark: SparkSession, exports: dict[str, DataFrame], root: str)
     """
     pub = Publication(spark, f"{root.rstrip('/')}/staging")
     run = pub.new_run_id()
-    for spec in TABLES:
-        exports[spec.name].write.mode("errorifexists").parquet(pub.table_path(run, spec.name))
+    write_all({spec.name: exports[spec.name] for spec in TABLES}, lambda name: pub.table_path(run, name))
     pub.publish(run, [s.name for s in TABLES])
     return staged_counts({s.name: pub.read(s.name, run) for s in TABLES})
 
@@ -92,8 +99,8 @@ def _core_load(spark: SparkSession, staged: dict[str, DataFrame], root: str,
     rows = counts.collect()
     published = all(r["violations"] == 0 for r in rows) or not strict
     if published:
-        for spec in TABLES:
-            ld.loaded(spec.name).write.parquet(pub.table_path(run, spec.name))
+        write_all({spec.name: ld.loaded(spec.name) for spec in TABLES},
+                  lambda name: pub.table_path(run, name))
         pub.publish(run, [s.name for s in TABLES])
     report = spark.createDataFrame(
         [(r["table_name"], r["staged_rows"], r["dropped_rows"], r["violations"],
@@ -129,9 +136,9 @@ def core_load_quarantine(spark: SparkSession, staged: dict[str, DataFrame], root
     pub = Publication(spark, f"{root.rstrip('/')}/core")
     run = pub.new_run_id()
     ld = _settle_all(spark, staged, pub, run)
-    for spec in TABLES:
-        ld.loaded(spec.name).write.parquet(pub.table_path(run, spec.name))
-    quarantine_rows(ld).write.parquet(pub.table_path(run, "quarantine"))
+    tables = {spec.name: ld.loaded(spec.name) for spec in TABLES}
+    tables["quarantine"] = quarantine_rows(ld)
+    write_all(tables, lambda name: pub.table_path(run, name))
     pub.publish(run, [s.name for s in TABLES] + ["quarantine"])
     counts = outcome_counts(ld)
     return counts.select("table_name", "staged_rows", "dropped_rows",
