@@ -47,39 +47,79 @@ def statement_log_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- loads (core tables)
 
-def load_customers(spark, source_dir):
-    """Core customers: cleaned, typed, validated, first row per phone."""
-    return _ld(spark, source_dir).loaded("customers")
+def _loaded(spark, source_dir, table, strict):
+    ld = _ld(spark, source_dir)
+    if strict:
+        audits.enforce_table(ld, table)
+    return ld.loaded(table)
 
 
-def load_products(spark, source_dir):
-    """Core product catalog."""
-    return _ld(spark, source_dir).loaded("products")
+def load_outcomes(spark, source_dir, table="customers"):
+    """Every staged row of one table with its outcome (loaded, dropped and why, rule break) and rules."""
+    return audits.row_outcomes(_ld(spark, source_dir), table)
 
 
-def load_orders(spark, source_dir):
-    """Core orders of loaded customers."""
-    return _ld(spark, source_dir).loaded("orders")
+def load_customers(spark, source_dir, strict=False):
+    """Core customers: cleaned, typed, validated, first row per phone.
 
+    ``strict`` refuses the table (raises ``LoadRefused`` naming the rules) when any
+    row breaks a rule; :func:`load_outcomes` lists every row with its rules.
+    """
+    return _loaded(spark, source_dir, "customers", strict)
+
+
+def load_products(spark, source_dir, strict=False):
+    """Core product catalog.
+
+    ``strict`` refuses the table (raises ``LoadRefused`` naming the rules) when any
+    row breaks a rule; :func:`load_outcomes` lists every row with its rules.
+    """
+    return _loaded(spark, source_dir, "products", strict)
+
+
+def load_orders(spark, source_dir, strict=False):
+    """Core orders of loaded customers.
+
+    ``strict`` refuses the table (raises ``LoadRefused`` naming the rules) when any
+    row breaks a rule; :func:`load_outcomes` lists every row with its rules.
+    """
+    return _loaded(spark, source_dir, "orders", strict)
 
-def load_order_items(spark, source_dir):
-    """Core order lines of loaded orders; unknown products break a rule."""
-    return _ld(spark, source_dir).loaded("order_items")
 
+def load_order_items(spark, source_dir, strict=False):
+    """Core order lines of loaded orders; unknown products break a rule.
+
+    ``strict`` refuses the table (raises ``LoadRefused`` naming the rules) when any
+    row breaks a rule; :func:`load_outcomes` lists every row with its rules.
+    """
+    return _loaded(spark, source_dir, "order_items", strict)
 
-def load_payments(spark, source_dir):
-    """Core payments of loaded orders with a positive amount."""
-    return _ld(spark, source_dir).loaded("payments")
 
+def load_payments(spark, source_dir, strict=False):
+    """Core payments of loaded orders with a positive amount.
 
-def load_status_history(spark, source_dir):
-    """Core status history of loaded orders, change times as instants."""
-    return _ld(spark, source_dir).loaded("order_status_history")
+    ``strict`` refuses the table (raises ``LoadRefused`` naming the rules) when any
+    row breaks a rule; :func:`load_outcomes` lists every row with its rules.
+    """
+    return _loaded(spark, source_dir, "payments", strict)
 
 
-def load_order_audit(spark, source_dir):
-    """Core audit rows of loaded orders."""
-    return _ld(spark, source_dir).loaded("order_audit")
+def load_status_history(spark, source_dir, strict=False):
+    """Core status history of loaded orders, change times as instants.
+
+    ``strict`` refuses the table (raises ``LoadRefused`` naming the rules) when any
+    row breaks a rule; :func:`load_outcomes` lists every row with its rules.
+    """
+    return _loaded(spark, source_dir, "order_status_history", strict)
+
+
+def load_order_audit(spark, source_dir, strict=False):
+    """Core audit rows of loaded orders.
+
+    ``strict`` refuses the table (raises ``LoadRefused`` naming the rules) when any
+    row breaks a rule; :func:`load_outcomes` lists every row with its rules.
+    """
+    return _loaded(spark, source_dir, "order_audit", strict)
 
 
 # ------------------------------------------------------------- lookups over core

@@ -196,6 +196,27 @@ def enforce(report: DataFrame) -> None:
         raise LoadRefused("load refused, rules broken: " + ", ".join(names), rows)
 
 
+def row_outcomes(ld: OrderLoad, table: str) -> DataFrame:
+    """Every staged row of one table: its key, outcome, broken rules and the raw row.
+
+    Rules read ``rule`` or ``rule(column)``; rows dropped silently carry their drop
+    reason as the outcome and no rules.
+    """
+    spec = BY_NAME[table]
+    names = F.transform("_breaks", lambda b: F.when(b["column"].isNull(), b["rule"])
+                        .otherwise(F.concat(b["rule"], F.lit("("), b["column"], F.lit(")"))))
+    rules = F.when(F.col("_outcome").isin(*R.SILENT_DROPS), F.array().cast("array<string>")).otherwise(names)
+    return ld.settled(table).select(F.col("_row_id").alias("row_id"), F.col("_outcome").alias("outcome"),
+                                    rules.alias("rules"), F.to_json(R.raw_struct(spec)).alias("raw_row"))
+
+
+def enforce_table(ld: OrderLoad, table: str) -> None:
+    """Strict mode for one table: raise :class:`LoadRefused` if any row breaks a rule."""
+    enforce(constraint_report(ld).where(F.col("table_name") == table)
+            .join(ld.settled(table).where(F.col("_outcome").isin(R.RULE_BREAK, R.BAD_AMOUNT))
+                  .limit(1).select(F.lit(table).alias("table_name")), "table_name", "left_semi"))
+
+
 # ---------------------------------------------------------------- reconciliation
 
 def load_reconciliation(ld: OrderLoad) -> DataFrame:

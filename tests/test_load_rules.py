@@ -171,3 +171,20 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
                      store=tempfile.mkdtemp(prefix="stagehand-load-"))
     for spec in TABLES:
         assert sorted(one.loaded(spec.name).collect()) == sorted(many.loaded(spec.name).collect())
+
+
+def test_row_outcomes_and_strict_table_load(spark, data_dir):
+    import pytest
+
+    from stagehand import jobs
+    from stagehand.plans.audits import LoadRefused
+    folder = f"{data_dir}/sf0.001"
+    rows = jobs.load_outcomes(spark, folder, "orders")
+    counts = {r["outcome"]: r["n"] for r in rows.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert counts["loaded"] == jobs.load_orders(spark, folder).count()
+    broken = rows.where(F.col("outcome") == "rule_break").collect()
+    assert broken and all(r["rules"] for r in broken)
+    assert all(not r["rules"] for r in rows.where(F.col("outcome") == "orphan").collect())
+    with pytest.raises(LoadRefused) as refused:
+        jobs.load_orders(spark, folder, strict=True)
+    assert "orders." in str(refused.value)
