@@ -211,10 +211,13 @@ def row_outcomes(ld: OrderLoad, table: str) -> DataFrame:
 
 
 def enforce_table(ld: OrderLoad, table: str) -> None:
-    """Strict mode for one table: raise :class:`LoadRefused` if any row breaks a rule."""
-    enforce(constraint_report(ld).where(F.col("table_name") == table)
-            .join(ld.settled(table).where(F.col("_outcome").isin(R.RULE_BREAK, R.BAD_AMOUNT))
-                  .limit(1).select(F.lit(table).alias("table_name")), "table_name", "left_semi"))
+    """Strict mode for one table: raise :class:`LoadRefused` if any row breaks a rule.
+
+    The decision reads one row at most; the error then names the table's rules.
+    """
+    broken = ld.settled(table).where(F.col("_outcome").isin(R.RULE_BREAK, R.BAD_AMOUNT))
+    if broken.limit(1).count():
+        enforce(constraint_report(ld).where(F.col("table_name") == table))
 
 
 # ---------------------------------------------------------------- reconciliation
