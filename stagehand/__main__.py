@@ -1,7 +1,7 @@
 """Command line: run a load, a report or a log ingest against a folder of exports.
 
     python -m stagehand list
-    python -m stagehand load --exports DIR --target DIR [--lenient]
+    python -m stagehand load --exports DIR --target DIR [--lenient] [--format csv]
     python -m stagehand report NAME --exports DIR [--param NAME=VALUE ...] [--output DIR] [--rows N]
     python -m stagehand ingest-log --exports DIR --target DIR
     python -m stagehand layout {key,filter} --exports DIR --target DIR
@@ -46,6 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--exports", required=True)
     load.add_argument("--target", required=True)
     load.add_argument("--lenient", action="store_true", help="publish passing rows, quarantine the rest")
+    load.add_argument("--format", choices=["parquet", "csv"], default="parquet",
+                      help="export format (csv: one folder per table, source dialect)")
     rep = sub.add_parser("report", help="run one report")
     rep.add_argument("name", choices=report_names())
     rep.add_argument("--exports", required=True)
@@ -73,10 +75,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     if args.command == "load":
         if args.lenient:
-            jobs.core_load_quarantine(spark, args.exports, args.target).show(truncate=False)
+            jobs.core_load_quarantine(spark, args.exports, args.target, args.format).show(truncate=False)
             return 0
         try:
-            jobs.run_core_load(spark, args.exports, args.target).show(truncate=False)
+            jobs.run_core_load(spark, args.exports, args.target, args.format).show(truncate=False)
         except LoadRefused as refused:
             print(refused, file=sys.stderr)
             return 2

@@ -388,14 +388,25 @@ def _target(spark, target, purpose):
     return target or fresh_dir(spark, purpose)
 
 
-def stage_refresh(spark, source_dir, target=None):
-    """Replace the staging layer with the seven exports; ``table_name, staged_rows``."""
-    from .plans.core_load import stage_refresh as refresh
+def _exports(spark, source_dir, source_format):
+    if source_format == "csv":
+        from .sources.csv import read_csv_exports
+        return read_csv_exports(spark, source_dir)
     from .sources.raw import read_exports
-    return refresh(spark, read_exports(spark, source_dir), _target(spark, target, "warehouse"))
+    return read_exports(spark, source_dir)
+
+
+def stage_refresh(spark, source_dir, target=None, source_format="parquet"):
+    """Replace the staging layer with the seven exports; ``table_name, staged_rows``.
+
+    ``source_format="csv"`` reads CSV exports in the source dialect, one folder per
+    core table name, binding columns by position and refusing ragged rows.
+    """
+    from .plans.core_load import stage_refresh as refresh
+    return refresh(spark, _exports(spark, source_dir, source_format), _target(spark, target, "warehouse"))
 
 
-def core_load(spark, source_dir, target=None):
+def core_load(spark, source_dir, target=None, source_format="parquet"):
     """Strict load: stage, settle in key order, publish the core only if no rule breaks.
 
     Returns the per-table report; ``published`` tells whether the core changed. Use
@@ -404,25 +415,25 @@ def core_load(spark, source_dir, target=None):
     from .plans.core_load import core_load as load
     from .plans.core_load import read_staging
     root = _target(spark, target, "warehouse")
-    stage_refresh(spark, source_dir, root)
+    stage_refresh(spark, source_dir, root, source_format)
     report, _ = load(spark, read_staging(spark, root), root, strict=True)
     return report
 
 
-def run_core_load(spark, source_dir, target):
+def run_core_load(spark, source_dir, target, source_format="parquet"):
     """Strict load that raises :class:`~stagehand.plans.audits.LoadRefused` if refused."""
     from .plans.core_load import read_staging
     from .plans.core_load import run_core_load as run
-    stage_refresh(spark, source_dir, target)
+    stage_refresh(spark, source_dir, target, source_format)
     return run(spark, read_staging(spark, target), target)
 
 
-def core_load_quarantine(spark, source_dir, target=None):
+def core_load_quarantine(spark, source_dir, target=None, source_format="parquet"):
     """Lenient load: publish rule-passing rows and a quarantine of the rest together."""
     from .plans.core_load import core_load_quarantine as load
     from .plans.core_load import read_staging
     root = _target(spark, target, "warehouse")
-    stage_refresh(spark, source_dir, root)
+    stage_refresh(spark, source_dir, root, source_format)
     return load(spark, read_staging(spark, root), root)
 
 

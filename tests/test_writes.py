@@ -181,3 +181,17 @@ def test_merge_inserts_only_new_phones(spark):
     reasons = {r["src_row"]: r["reason"] for r in rejected.collect()}
     assert reasons == {2: "phone_in_core", 4: "duplicate_phone", 5: "id_in_core",
                        6: "email_in_core", 7: "email_shared", 8: "email_shared", 9: "rule_break"}
+
+
+def test_load_from_csv_exports_matches_parquet(spark, scratch_dir, data_dir):
+    from stagehand import jobs
+    from stagehand.sources.csv import write_csv_export
+    folder = f"{data_dir}/sf0.001"
+    exports = read_exports(spark, folder)
+    for spec in TABLES:
+        write_csv_export(exports[spec.name], f"{scratch_dir}/csv/{spec.name}")
+    from_csv = {r["table_name"]: tuple(r)[1:] for r in
+                jobs.core_load_quarantine(spark, f"{scratch_dir}/csv", f"{scratch_dir}/a", "csv").collect()}
+    from_parquet = {r["table_name"]: tuple(r)[1:] for r in
+                    jobs.core_load_quarantine(spark, folder, f"{scratch_dir}/b").collect()}
+    assert from_csv == from_parquet
