@@ -1,11 +1,9 @@
-"""Connected components of ids linked through shared values.
-
-The graph is bipartite: ids on one side, shared values (an e-mail, a phone) on
-the other. Labels start as the ids themselves and are propagated by two grouped
-minimums per round, value side then id side, until no label changes. Both steps
-are partial aggregates, so a value shared by a third of all rows is folded map-side
-before it shuffles, and no pairs are ever enumerated. The label table is written to
-the shared folder each round to keep the lineage short.
+"""Connected components in a number of rounds that grows with the logarithm of their size.
+
+Each round hangs the neighbours of an id on the smallest of them: first those larger than
+the id, then those smaller. Chains shorten by a constant factor per round until every id
+hangs directly on the smallest of its component. Both steps are grouped minimums joined
+back to the links, so a busy id is folded map-side and no pairs are enumerated.
 """
 
 from __future__ import annotations
@@ -16,28 +14,42 @@ from pyspark.sql import functions as F
 from ..session import fresh_dir
 
 
+def hang_on_smallest(links: DataFrame) -> DataFrame:
+    """Per id ``a`` link each neighbour ``b``, and ``a`` itself, to the smallest of them all."""
+    smallest = links.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+    return links.join(smallest, "a")
+
+
+def components_of_links(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """``id, component`` for every id in ``links`` (``a, b``); the component is its smallest id."""
+    work = fresh_dir(spark, "components")
+    ordered = lambda df: df.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
+
+    ids = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    links = written(ordered(links), "links")
+    step = 0
+    while True:
+        both = links.union(links.select("b", "a"))
+        large = hang_on_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        small = hang_on_smallest(written(ordered(large), f"large_{step}"))
+        hung = ordered(small.select("b", "low").toDF("a", "b").union(small.select("a", "low").toDF("a", "b")))
+        hung = written(hung, f"links_{step}")
+        if hung.join(links, ["a", "b"], "left_anti").isEmpty() and links.join(hung, ["a", "b"], "left_anti").isEmpty():
+            return (ids.join(hung.toDF("id", "component"), "id", "left")
+                    .select("id", F.coalesce("component", "id").alias("component")))
+        links, step = hung, step + 1
+
+
 def connected_components(spark: SparkSession, links: DataFrame, id_col: str = "id",
-                         value_col: str = "value", max_rounds: int = 100) -> DataFrame:
+                         value_col: str = "value") -> DataFrame:
     """``id, component`` for every id in ``links`` (pairs of id and a shared value).
 
     ``component`` is the smallest id reachable through shared values.
     """
-    work = fresh_dir(spark, "components")
-    edges = links.select(F.col(id_col).alias("id"), F.col(value_col).alias("value")).distinct()
-    edges.write.parquet(f"{work}/edges")
-    edges = spark.read.parquet(f"{work}/edges")
-    labels = edges.select("id").distinct().withColumn("component", F.col("id"))
-    for round_no in range(max_rounds):
-        by_value = (edges.join(labels, "id").groupBy("value")
-                         .agg(F.min("component").alias("component")))
-        updated = (edges.join(by_value, "value").groupBy("id")
-                        .agg(F.min("component").alias("component")))
-        path = f"{work}/labels_{round_no}"
-        updated.write.parquet(path)
-        updated = spark.read.parquet(path)
-        changed = (updated.join(labels.withColumnRenamed("component", "previous"), "id")
-                          .where(F.col("component") != F.col("previous")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    pairs = links.select(F.col(id_col).alias("a"), F.col(value_col).alias("value"))
+    smallest = pairs.groupBy("value").agg(F.min("a").alias("b"))
+    return components_of_links(spark, pairs.join(smallest, "value").select("a", "b"))
