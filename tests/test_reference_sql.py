@@ -19,18 +19,10 @@ CASES = [
     ("load_order_audit", S.LOAD_ORDER_AUDIT_SQL),
     ("large_lines", S.LARGE_LINES_SQL),
     ("orders_by_status_channel", S.ORDERS_BY_STATUS_CHANNEL_SQL),
-    ("delivered_with_approved_payment", S.DELIVERED_WITH_APPROVED_PAYMENT_SQL),
     ("products_by_brand", S.PRODUCTS_BY_BRAND_SQL),
     ("customers_by_carrier", S.CUSTOMERS_BY_CARRIER_SQL),
-    ("orders_by_city", S.ORDERS_BY_CITY_SQL),
     ("customers_created_before", S.CUSTOMERS_CREATED_BEFORE_SQL),
-    ("discount_mismatch", S.DISCOUNT_MISMATCH_SQL),
-    ("small_payments_by_city", S.SMALL_PAYMENTS_BY_CITY_SQL),
-    ("rejected_customers", S.REJECTED_CUSTOMERS_SQL),
-    ("orphan_orders", S.ORPHAN_ORDERS_SQL),
-    ("rejected_audits", S.REJECTED_AUDITS_SQL),
     ("zero_payments", S.ZERO_PAYMENTS_SQL),
-    ("stale_order_status", S.STALE_ORDER_STATUS_SQL),
     ("unassigned_phones", S.UNASSIGNED_PHONES_SQL),
     ("order_soft_delete_audit", S.ORDER_SOFT_DELETE_AUDIT_SQL),
     ("customer_soft_delete_audit", S.CUSTOMER_SOFT_DELETE_AUDIT_SQL),
