@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import documents, numbered, stored
+from .tables import documents, numbered, stored, with_text
 
 LOCAL = r"A-Za-z0-9._%+-"
 #: A search goes on where the last match ended, or starts where a run of characters does;
@@ -120,10 +120,9 @@ def find_private(docs: DataFrame, threshold: float = 0.8, least_contexts: int =
     Spans count code points from 0, ends excluded. Missing and empty texts have none;
     repeated rows stay; an empty table gives no rows.
     """
-    texts = with_spans(numbered(docs, "privacy", text_col))
-    spans = stored(texts, "privacy-spans")
+    spans = numbered(docs, "privacy", text_col, with_spans)
     terms = revealing_terms(spans, threshold, least_contexts, reach)
-    return (spans.join(terms, "row", "left").drop("row")
+    return (with_text(spans.drop("text").join(terms, "row", "left").drop("row"), text_col)
             .withColumn("terms", F.coalesce("terms", F.array().cast(SPAN))))
 
 

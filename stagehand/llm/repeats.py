@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import documents, numbered, stored
+from .tables import documents, numbered, stored, with_text
 
 WORD = r"[^\x20\x09-\x0D]"
 
@@ -82,7 +82,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, text_col: str = "text")
     are unchanged.
     """
     texts = numbered(docs, "repeats", text_col)
-    joined = texts.join(later_copies(texts, min_words), "row", "left")
+    joined = with_text(texts.drop("text").join(later_copies(texts, min_words), "row", "left"), text_col)
     left = F.filter(F.split("text", "\n", -1), lambda line, at: ~F.array_contains("removed", at))
     text = F.when(F.col("removed").isNull(), F.col(f"rec.`{text_col}`")).otherwise(F.array_join(left, "\n"))
     return (joined.withColumn("text", text).where(F.col("removed").isNull() | F.col("text").rlike(WORD))

@@ -6,6 +6,8 @@ costs a re-read and not a replay of everything before it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,16 +22,22 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def numbered(docs: DataFrame, purpose: str, text_col: str = "text") -> DataFrame:
-    """``row, text, rec``: every input row with a number of its own.
+def numbered(docs: DataFrame, purpose: str, text_col: str = "text",
+             more: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """``row, rec, text``: every input row with a number of its own.
 
     ``rec`` holds all input columns, so names of extra columns cannot clash with those
     an operator adds, and repeated or missing document ids stay separate rows. Numbers
-    rise within a stored file. A missing text counts as empty.
+    rise within a stored file. A missing text counts as empty. ``more`` can add columns
+    before the table is stored; the text is stored once, in ``rec``.
     """
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"),
-                              F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"),
-                              F.struct("*").alias("rec")), purpose)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("rec"))
+    return with_text(stored(more(with_text(rows, text_col)).drop("text"), purpose), text_col)
+
+
+def with_text(rows: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add ``text`` from ``rec``; after a join, so that a text moves once."""
+    return rows.withColumn("text", F.coalesce(F.col(f"rec.`{text_col}`").cast("string"), F.lit("")))
 
 
 def text_of(docs: DataFrame, text_col: str = "text") -> Column:
