@@ -30,14 +30,14 @@ def _log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def statement_log_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The statement log with one row per line, ingested once per application.
+    """The statement log with one row per line, ingested once while its files stay the same.
 
     Analyses read this day-partitioned table instead of removing resent copies
     from the shipped log each time (a shuffle of the whole log per query).
     """
     from .plans.ingest import ingest_statement_log
-    from .session import fresh_dir
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    from .session import files_state, fresh_dir
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), files_state(spark, f"{source_dir}/statement_log*"))
     if key not in _LOG_SNAPSHOTS:
         path = fresh_dir(spark, "statement_log") + "/statement_log"
         _LOG_SNAPSHOTS[key] = ingest_statement_log(spark, read_statement_log(spark, source_dir), path,

@@ -217,15 +217,14 @@ def order_load(spark: SparkSession, source_dir: str, store: str | None = None,
                reuse: bool = True) -> OrderLoad:
     """The load of the exports in ``source_dir``, written under ``store``.
 
-    Within one application an export folder is a snapshot: it is read and loaded
-    once, and its written tables are shared by later jobs of the application. Pass
-    ``reuse=False`` to read the folder again (for instance after new exports were
-    delivered into it). The default store is a fresh folder under the session's
+    A load is shared by later jobs of the application while the paths, sizes and
+    modification times of the exports stay the same; changed exports are loaded anew.
+    Pass ``reuse=False`` to load them again in any case. The default store is a fresh folder under the session's
     shared checkpoint folder.
     """
-    from ..session import fresh_dir
+    from ..session import files_state, fresh_dir
     from ..sources.raw import read_exports
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), files_state(spark, f"{source_dir}/raw_*"))
     if reuse and store is None and key in _SNAPSHOTS:
         return _SNAPSHOTS[key]
     ld = OrderLoad(spark, read_exports(spark, source_dir), store=store or fresh_dir(spark, "load"))

@@ -75,3 +75,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def files_state(spark: SparkSession, pattern: str) -> tuple:
+    """Path, size and modification time of every file below the paths that match ``pattern``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    state = []
+    for match in system.globStatus(path) or []:
+        files = system.listFiles(match.getPath(), True)
+        while files.hasNext():
+            file = files.next()
+            state.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(state))
