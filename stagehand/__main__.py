@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import math
 import sys
+from decimal import Decimal
 
 from . import jobs
 from .plans.audits import LoadRefused
@@ -37,6 +39,41 @@ def report_names() -> list[str]:
     return sorted(names)
 
 
+def _value(text: str, default):
+    """``text`` as the type of a parameter's default; lists are separated by commas."""
+    if isinstance(default, bool):
+        if text.lower() not in ("true", "false"):
+            raise ValueError("expected true or false")
+        return text.lower() == "true"
+    if isinstance(default, (int, float, Decimal)):
+        number = type(default)(text)
+        if not math.isfinite(number):
+            raise ValueError("expected a finite number")
+        return number
+    if isinstance(default, tuple):
+        return tuple(part.strip() for part in text.split(","))
+    if isinstance(default, str) or default is inspect.Parameter.empty:
+        return text
+    raise ValueError("cannot be given on the command line")
+
+
+def job_parameters(job, texts: list[str]) -> dict:
+    """The parameters of ``job`` from NAME=VALUE texts; raises ValueError on any it cannot take."""
+    known = dict(list(inspect.signature(job).parameters.items())[2:])
+    values = {}
+    for name, _, text in (t.partition("=") for t in texts):
+        if name not in known:
+            raise ValueError(f"unknown parameter {name!r}; there are: {', '.join(known) or 'none'}")
+        try:
+            values[name] = _value(text, known[name].default)
+        except (ValueError, ArithmeticError) as error:
+            raise ValueError(f"parameter {name}={text}: {error}") from error
+    missing = [n for n, p in known.items() if p.default is inspect.Parameter.empty and n not in values]
+    if missing:
+        raise ValueError(f"missing parameter: {', '.join(missing)}")
+    return values
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="stagehand", description=__doc__.split("\n\n")[0])
     p.add_argument("--master", default=None, help="Spark master; default: from the environment")
@@ -66,12 +103,18 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         for name in report_names():
             doc = (getattr(jobs, name).__doc__ or "").strip().split("\n")[0]
             print(f"{name:34s} {doc}")
         return 0
+    if args.command == "report":
+        try:
+            params = job_parameters(getattr(jobs, args.name), args.param)
+        except ValueError as error:
+            parser.error(str(error))
     spark = build_session(args.master)
     if args.command == "load":
         if args.lenient:
@@ -84,7 +127,6 @@ def main(argv: list[str] | None = None) -> int:
             return 2
         return 0
     if args.command == "report":
-        params = dict(p.split("=", 1) for p in args.param)
         df = getattr(jobs, args.name)(spark, args.exports, **params)
         if args.output:
             df.write.mode("errorifexists").parquet(args.output)

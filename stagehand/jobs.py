@@ -12,10 +12,10 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import audits, logs, reports
+from .plans import audits, logs, order_patterns, reports
 from .plans.load import OrderLoad, order_load
 from .session import session_time_zone
-from .sources.raw import read_statement_log
+from .sources.raw import read_files, read_statement_log
 
 
 def _ld(spark: SparkSession, source_dir: str) -> OrderLoad:
@@ -315,9 +315,15 @@ def cast_failures(spark, source_dir):
     return audits.cast_failures(_ld(spark, source_dir))
 
 
-def constraint_report(spark, source_dir):
-    """The per-rule counts a strict load decides on (see :func:`audits.enforce`)."""
-    return audits.constraint_report(_ld(spark, source_dir))
+def constraint_report(spark, source_dir, strict=False):
+    """The per-rule counts a strict load decides on.
+
+    ``strict`` raises ``LoadRefused`` naming the broken rules when there are any.
+    """
+    report = audits.constraint_report(_ld(spark, source_dir))
+    if strict:
+        audits.enforce(report)
+    return report
 
 
 # ------------------------------------------------------------- profiles
@@ -332,19 +338,19 @@ def staging_profile(spark, source_dir):
     return audits.staging_profile(_ld(spark, source_dir))
 
 
-def manifest_check(spark, source_dir):
+def manifest_check(spark, source_dir, manifest=None):
     """Each export against its expected row count and column list."""
-    return audits.manifest_check(_ld(spark, source_dir))
+    return audits.manifest_check(read_files(spark, source_dir), manifest)
 
 
 # ------------------------------------------------------------- statement log
 
-def log_row_spikes(spark, source_dir, factor=100):
+def log_row_spikes(spark, source_dir, factor=100.0):
     """Statements returning at least ``factor`` times their statement's exact median rows."""
     return logs.log_row_spikes(_log(spark, source_dir), factor, deduplicated=True)
 
 
-def approx_row_spikes(spark, source_dir, factor=100):
+def approx_row_spikes(spark, source_dir, factor=100.0):
     """As :func:`log_row_spikes` with an approximate median (rank error 1/``accuracy``)."""
     return logs.approx_row_spikes(_log(spark, source_dir), factor, deduplicated=True)
 
@@ -360,6 +366,16 @@ def log_off_hours(spark, source_dir, start=6, end=22, zone="UTC"):
                               deduplicated=True)
 
 
+def log_role_violations(spark, source_dir, allowed=logs.USER_COMMANDS):
+    """Statements whose command the database user's role does not permit."""
+    return logs.log_role_violations(_log(spark, source_dir), allowed, deduplicated=True)
+
+
+def log_compromise_report(spark, source_dir):
+    """Sessions with signs of compromise, counted by kind."""
+    return logs.log_compromise_report(_log(spark, source_dir), session_time_zone(spark), deduplicated=True)
+
+
 def log_hourly_activity(spark, source_dir):
     """Activity per server, user and UTC hour: statements, errors, sessions, rows, time."""
     return logs.log_hourly_activity(_log(spark, source_dir), session_time_zone(spark), deduplicated=True)
@@ -464,19 +480,13 @@ def statement_log_ingest(spark, source_dir, target=None):
                                 session_time_zone(spark))
 
 
-def customer_merge_new_export(spark, source_dir, cut=None, target=None):
-    """Merge the customer rows after position ``cut`` into the core built from those up to it.
-
-    Without ``cut`` the export is replayed as two deliveries split at the median
-    row position.
-    """
+def customer_merge_new_export(spark, source_dir, cut, target=None):
+    """Merge the customer rows after position ``cut`` into the core built from those up to it."""
     from pyspark.sql import functions as F
 
     from .plans.customers import merge_new_export
     from .sources.raw import read_export
     rows = read_export(spark, source_dir, "customers")
-    if cut is None:
-        cut = rows.agg(F.percentile_approx("src_row", 0.5, 10000)).first()[0]
     merged, _ = merge_new_export(spark, rows.where(F.col("src_row") <= cut),
                                  rows.where(F.col("src_row") > cut),
                                  _target(spark, target, "customer_merge"), session_time_zone(spark))
@@ -525,3 +535,19 @@ def order_payment_balance(spark, source_dir):
 def product_margin_report(spark, source_dir):
     """Per core product: list price, cost, margin, and what its order lines show."""
     return reports.product_margin_report(_ld(spark, source_dir))
+
+
+def status_transition_times(spark, source_dir):
+    """How long orders take from each status to the next."""
+    return order_patterns.status_transition_times(_ld(spark, source_dir))
+
+
+def status_sequence_violations(spark, source_dir):
+    """Status entries, later corrections included, that go backwards or follow a closing status."""
+    corrections = spark.read.parquet(f"{source_dir.rstrip('/')}/raw_status_corrections.parquet")
+    return order_patterns.status_sequence_violations(_ld(spark, source_dir), corrections)
+
+
+def products_bought_together(spark, source_dir, min_orders=2):
+    """Pairs of products held by the same orders, with how much more often than chance."""
+    return order_patterns.products_bought_together(_ld(spark, source_dir), min_orders)

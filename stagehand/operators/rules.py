@@ -125,10 +125,12 @@ def line_total_broken(quantity: Column, unit_price: Column, line_total: Column)
 
 def status_reason_broken(status: Column, reason: Column, closing: tuple[str, ...],
                          reasons: tuple[str, ...]) -> Column:
-    """A reason only on a closing status, and then one of the listed reasons."""
-    ok = ((~status.isin(*closing) & reason.isNull())
-          | (status.isin(*closing) & reason.isin(*reasons)))
-    return ~F.coalesce(ok, F.lit(True))
+    """A reason only on a closing status, and then one of the listed reasons.
+
+    A missing status is not a closing one, so it carries no reason either.
+    """
+    closed = F.coalesce(status.isin(*closing), F.lit(False))
+    return reason.isNotNull() & ~(closed & reason.isin(*reasons))
 
 
 def row_break_items(spec: TableSpec) -> list[Column]:

@@ -162,16 +162,16 @@ def constraint_report(ld: OrderLoad) -> DataFrame:
     """Rule breaks per table, rule and column over every row the load would check.
 
     A row breaking several rules counts once under each; duplicate keys count every
-    occurrence. Unknown products count on every staged order line, as
-    :func:`foreign_key_violations` lists them. The result is small (tables x rules x
-    columns).
+    occurrence. Rows that drop silently are not counted, except payments whose amount
+    cannot be read. The result is small (tables x rules x columns).
     """
     frames = []
     for spec in TABLES:
         settled = ld.settled(spec.name)
         exploded = settled.select(F.lit(spec.name).alias("table_name"), F.col("_survivor"),
                                   F.explode("_breaks").alias("b"))
-        frames.append(exploded.where(F.col("_survivor") | (F.col("b.rule") == "foreign_key")))
+        unreadable = (F.col("b.rule") == "cast") & (F.col("b.column") == F.lit(spec.positive_amount))
+        frames.append(exploded.where(F.col("_survivor") | unreadable))
     exploded = _union(frames).where(F.col("b.rule").isin(*REPORTED_RULES))
     return (exploded.groupBy("table_name", F.col("b.rule").alias("rule"),
                              F.col("b.column").alias("column_name"))
@@ -338,16 +338,16 @@ def staging_profile(ld: OrderLoad, relative_sd: float = 0.01) -> DataFrame:
     return _union(frames)
 
 
-def manifest_check(ld: OrderLoad, manifest: dict | None = None) -> DataFrame:
-    """Each export against its expected row count and column list."""
+def manifest_check(exports: dict[str, DataFrame], manifest: dict | None = None) -> DataFrame:
+    """Each export, as its files are, against its expected row count and column list."""
     manifest = manifest or DICTIONARY_MANIFEST
     frames = []
     for spec in TABLES:
         expected_rows, expected_cols = manifest[spec.name]
-        actual_cols = ld.staged[spec.name].columns
+        actual_cols = exports[spec.name].columns
         missing = [c for c in expected_cols if c not in actual_cols]
         extra = [c for c in actual_cols if c not in expected_cols]
-        counted = ld.staged[spec.name].agg(F.count(F.lit(1)).alias("actual_rows"))
+        counted = exports[spec.name].agg(F.count(F.lit(1)).alias("actual_rows"))
         frames.append(counted.select(
             F.lit(spec.name).alias("table_name"),
             F.lit(expected_rows).cast("bigint").alias("expected_rows"),

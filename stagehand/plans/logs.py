@@ -9,10 +9,13 @@ taken on the UTC (or a given zone's) wall clock regardless of the session zone.
 from __future__ import annotations
 
 import ipaddress
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.medians import exact_median
+
 LOG_COLUMNS = ["log_id", "logged_at", "received_at", "server", "pid", "session_id", "user_name",
                "client_addr", "event", "query_id", "statement", "rows_returned", "duration_ms"]
 
@@ -60,11 +63,11 @@ def _statement_rows(log: DataFrame, deduplicated: bool = False) -> DataFrame:
 def log_row_spikes(log: DataFrame, factor: float = 100, deduplicated: bool = False) -> DataFrame:
     """Statements returning at least ``factor`` times their statement's exact median rows.
 
-    The median per ``query_id`` is an aggregate with partial merging, joined back to
-    the statement rows; the per-statement side is small and is broadcast at run time.
+    A statement that makes up most of the log is spread over tasks: see
+    :func:`~stagehand.operators.medians.exact_median`.
     """
     rows = _statement_rows(log, deduplicated)
-    medians = rows.groupBy("query_id").agg(F.median("rows_returned").cast("double").alias("median_rows"))
+    medians = exact_median(rows, ["query_id"], "rows_returned").withColumnRenamed("median", "median_rows")
     return (rows.join(medians, "query_id")
                 .where((F.col("rows_returned") > 0)
                        & (F.col("rows_returned") >= F.lit(factor) * F.col("median_rows")))
@@ -132,6 +135,49 @@ def log_off_hours(log: DataFrame, start: int = 6, end: int = 22, zone: str = "UT
             .select("log_id", "logged_at", "user_name", "event", "hour"))
 
 
+# The commands each database user may run; any other user may run none.
+USER_COMMANDS = {
+    "app_backend": ("SELECT", "INSERT", "UPDATE", "DELETE"),
+    "app_worker": ("SELECT", "INSERT", "UPDATE", "DELETE"),
+    "analyst_ro": ("SELECT",),
+    "report_job": ("SELECT",),
+    "migrator": ("CREATE", "ALTER", "DROP"),
+}
+
+
+def log_role_violations(log: DataFrame, allowed: dict[str, tuple[str, ...]] = USER_COMMANDS,
+                        deduplicated: bool = False) -> DataFrame:
+    """Statements, failed ones too, whose first word their user may not run.
+
+    The word is empty, and never allowed, where the text starts with anything else.
+    """
+    permitted = F.lit(False)
+    for user, commands in allowed.items():
+        permitted = permitted | ((F.col("user_name") == user) & F.col("command").isin(*commands))
+    command = F.upper(F.regexp_extract("statement", r"^[ \t\r\n]*([A-Za-z]+)", 1))
+    return (distinct_log_lines(log, deduplicated)
+            .where(F.col("event").isin(STATEMENT, ERROR) & F.col("statement").isNotNull())
+            .withColumn("command", command).where(~F.coalesce(permitted, F.lit(False)))
+            .select("log_id", "logged_at", "user_name", "command"))
+
+
+def log_compromise_report(log: DataFrame, session_zone: str = "UTC", deduplicated: bool = False) -> DataFrame:
+    """Sessions with a sign of compromise: how many of their lines show each, and how many signs."""
+    lines = distinct_log_lines(log, deduplicated)
+    signs = {"row_spikes": log_row_spikes(lines, deduplicated=True),
+             "unknown_clients": log_unknown_clients(lines, deduplicated=True),
+             "off_hours": log_off_hours(lines, session_zone=session_zone, deduplicated=True),
+             "role_violations": log_role_violations(lines, deduplicated=True)}
+    marks = reduce(DataFrame.unionByName, (found.select("log_id", F.lit(name).alias("sign"))
+                                           for name, found in signs.items()))
+    counts = (lines.select("log_id", "server", "session_id").join(marks, "log_id").groupBy("server", "session_id")
+              .agg(*(F.count_if(F.col("sign") == name).alias(name) for name in signs)))
+    start = F.min(F.struct("logged_at", "log_id", "user_name", "client_addr")).alias("start")
+    shown = sum((F.col(name) > 0).cast("int") for name in signs)
+    return (counts.join(lines.groupBy("server", "session_id").agg(start), ["server", "session_id"])
+            .select("server", "session_id", "start.user_name", "start.client_addr", *signs, shown.alias("signs")))
+
+
 def log_hourly_activity(log: DataFrame, session_zone: str = "UTC", deduplicated: bool = False) -> DataFrame:
     """Activity per server, user and UTC hour: statements, errors, sessions, rows, time."""
     wall_hour = F.date_trunc("hour", wall_time(F.col("logged_at"), "UTC", session_zone))

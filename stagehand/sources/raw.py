@@ -33,6 +33,11 @@ def read_export(spark: SparkSession, source_dir: str, spec: TableSpec | str) ->
     return df
 
 
+def read_files(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """All seven exports with whatever columns their files have."""
+    return {spec.name: spark.read.parquet(export_path(source_dir, spec)) for spec in TABLES}
+
+
 def read_exports(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """All seven exports, keyed by core table name."""
     return {spec.name: read_export(spark, source_dir, spec) for spec in TABLES}

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
-from stagehand.__main__ import main, report_names
+from decimal import Decimal
+
+import pytest
+
+from stagehand import jobs
+from stagehand.__main__ import job_parameters, main, report_names
 
 
 def test_list_names_reports(capsys):
@@ -30,3 +35,19 @@ def test_report_with_parameter(spark, data_dir, capsys):
     assert main(["report", "customer_by_email", "--exports", f"{data_dir}/sf0.001",
                  "--param", "email=nobody@example.com"]) == 0
     assert "customer_id" in capsys.readouterr().out
+
+
+def test_parameters_take_the_type_of_their_default():
+    assert job_parameters(jobs.zero_payments, ["include_negative=false"]) == {"include_negative": False}
+    assert job_parameters(jobs.stale_order_status, ["statuses=created, paid"]) == {"statuses": ("created", "paid")}
+    assert job_parameters(jobs.log_off_hours, ["start=7", "zone=Asia/Tokyo"]) == {"start": 7, "zone": "Asia/Tokyo"}
+    assert job_parameters(jobs.large_lines, ["threshold=12.50"]) == {"threshold": Decimal("12.50")}
+
+
+@pytest.mark.parametrize("name, param", [
+    ("zero_payments", "include_negative=maybe"), ("log_off_hours", "start=early"), ("large_lines", "threshold=NaN"),
+    ("large_lines", "limit=3"), ("manifest_check", "manifest=x")])
+def test_unreadable_parameters_end_the_command(name, param):
+    with pytest.raises(SystemExit) as ended:
+        main(["report", name, "--exports", "unused", "--param", param])
+    assert ended.value.code == 2

@@ -151,6 +151,18 @@ def test_status_reasons(spark):
     assert sorted(r["status_history_id"] for r in audits.status_reason_violations(ld).collect()) == [2, 4]
 
 
+def test_reason_without_status_is_not_allowed(spark):
+    hist = [(1, 10, None, "2025-01-01 00:00:00", "ops", "return"), (2, 10, None, "2025-01-01 00:00:00", "ops", "x"),
+            (3, 10, None, "2025-01-01 00:00:00", "ops", None)]
+    ld = _load(spark, customers=[_cust(1, "+595981000001")], orders=[_order(10, 1)], history=hist)
+    assert sorted(r["status_history_id"] for r in audits.status_reason_violations(ld).collect()) == [1, 2]
+
+
+def test_unknown_product_on_a_dropped_line_is_not_counted(spark):
+    ld = _load(spark, items=[(1, 77, 7, "1", "5.00", "0.000", "5.00")])
+    assert audits.constraint_report(ld).count() == 0
+
+
 def test_reconciliation_sums_to_staged_rows(spark, data_dir):
     from stagehand.plans.load import order_load
     ld = order_load(spark, f"{data_dir}/odd")

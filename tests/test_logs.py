@@ -158,3 +158,27 @@ def test_components_follow_chains(spark):
     assert got == {5: 1, 4: 1, 3: 1, 1: 1, 9: 9}
 
 
+
+
+def test_role_violations_by_first_word(spark):
+    noon = dt.datetime(2026, 1, 5, 12, tzinfo=UTC)
+    rows = [_line(1, noon, user="analyst_ro", statement="\n insert into t values (1)"),
+            _line(2, noon, user="app_backend", statement=" select 1"),
+            _line(3, noon, user="postgres", statement="SELECT 1"),
+            _line(4, noon, user="analyst_ro", statement="(SELECT 1)"),
+            _line(5, noon, user="analyst_ro", event="error", statement="WITH x AS (SELECT 1) SELECT 1"),
+            _line(6, noon, user="analyst_ro", event="disconnection", statement="DROP TABLE t"),
+            _line(7, noon, user="analyst_ro", statement=None)]
+    got = {r["log_id"]: r["command"] for r in L.log_role_violations(_log(spark, rows)).collect()}
+    assert got == {1: "INSERT", 3: "SELECT", 4: "", 5: "WITH"}
+
+
+def test_compromise_report_counts_signs_per_session(spark):
+    noon = dt.datetime(2026, 1, 5, 12, tzinfo=UTC)
+    rows = [_line(1, noon, event="connection_authorized", addr="203.0.113.9", user="analyst_ro", statement=None),
+            _line(2, noon, user="analyst_ro", statement="DROP TABLE t"),
+            _line(2, noon, user="analyst_ro", statement="DROP TABLE t"),
+            _line(3, noon, user="app_backend", session="s2"),
+            _line(4, noon.replace(hour=23), user="app_backend", session="s3")]
+    got = {r["session_id"]: tuple(r)[2:] for r in L.log_compromise_report(_log(spark, rows)).collect()}
+    assert got == {"s1": ("analyst_ro", "203.0.113.9", 0, 1, 0, 1, 2), "s3": ("app_backend", "192.168.1.5", 0, 0, 1, 0, 1)}

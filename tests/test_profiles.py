@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pandas as pd
 
+import pyarrow.parquet as pq
+
 from stagehand import jobs
-from stagehand.model import DICTIONARY_MANIFEST, TABLES
+from stagehand.model import DICTIONARY_MANIFEST, TABLES, TABLES
 from stagehand.plans import logs as L
 from stagehand.sources.raw import read_statement_log
 
@@ -53,6 +55,17 @@ def test_manifest_against_dictionary(spark, data_dir):
     assert rows["order_items"]["columns_match"] is True
 
 
+def test_manifest_reports_a_missing_column(spark, data_dir, scratch_dir):
+    for spec in TABLES:
+        rows = pq.read_table(f"{data_dir}/odd/{spec.export}.parquet")
+        if spec.name == "payments":
+            rows = rows.drop_columns(["currency"])
+        pq.write_table(rows, f"{scratch_dir}/{spec.export}.parquet")
+    rows = {r["table_name"]: r for r in jobs.manifest_check(spark, scratch_dir).collect()}
+    assert rows["payments"]["missing_columns"] == ["currency"] and not rows["payments"]["columns_match"]
+    assert rows["payments"]["extra_columns"] == []
+
+
 def test_email_lookup_binds_the_parameter_as_a_value(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     core = jobs.load_customers(spark, folder)
