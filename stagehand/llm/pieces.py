@@ -150,7 +150,8 @@ def encode_pieces(text: Column, model: bytes) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         run = transducer(model).encode
         return id_lists([run(t.as_py() or "") for t in texts])
-    return F.arrow_udf(encode, "array<int>")(text)
+    # Deterministic functions are repeated inside each expression that uses their result.
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
 
 def decode_pieces(ids: Column, model: bytes) -> Column:
