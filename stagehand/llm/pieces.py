@@ -5,27 +5,29 @@ A BPE piece model is compiled into three transducers: the normaliser (spaces bec
 an acceptor over neighbouring pieces whose weight is 0 where the model's merges keep the
 two pieces apart and infinite where they would join them otherwise. Composed with a
 text, exactly one path has a finite weight, which is the shortest path in the tropical
-semiring and the encoding of the library. Pieces never reach over the start of a space
-run, so a text is cut there and each distinct part is composed once per process.
+semiring and the encoding of the library. Texts are cut between neighbours that no piece
+holds side by side, such as before a space, and each distinct part of a slice of texts
+is composed once.
 """
 
 from __future__ import annotations
 
-import re
-from array import array
-
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 from .subwords import default_path
 from .tables import documents, text_of
+from .words import slices
 
 SPACE = "▁"
-NORMAL, CONTROL, UNKNOWN, BYTE = 1, 3, 2, 6
+NORMAL, BYTE = 1, 6
+#: Texts are encoded in slices of about this many bytes: fewer parts recur than in small ones.
+SLICE_BYTES = 4_000_000
 
 
 class PieceTransducer(dict):
@@ -38,18 +40,21 @@ class PieceTransducer(dict):
         if (proto.trainer_spec.model_type != 2 or not proto.trainer_spec.byte_fallback
                 or normaliser.precompiled_charsmap or normaliser.remove_extra_whitespaces):
             raise ValueError("only BPE models with byte fallback and plain normalisation are supported")
-        self.prefix = SPACE if normaliser.add_dummy_prefix else ""
-        self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == NORMAL}
+        self.spaced = normaliser.add_dummy_prefix
+        self.ids = {p.piece: np.int32(i).tobytes() for i, p in enumerate(proto.pieces) if p.type == NORMAL}
         self.score = {p.piece: p.score for p in proto.pieces if p.type == NORMAL}
-        self.bytes = [i for i, p in enumerate(proto.pieces) if p.type == BYTE]
-        self.texts = [p.piece.encode() if p.type == NORMAL else b"" for p in proto.pieces]
-        for value, i in enumerate(self.bytes):
-            self.texts[i] = bytes([value])
-        if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
-            raise ValueError("a piece reaches over the start of a space")
+        self.bytes = [np.int32(i).tobytes() for i, p in enumerate(proto.pieces) if p.type == BYTE]
+        texts = [p.piece.encode() if p.type == NORMAL else b"" for p in proto.pieces]
+        for value, i in enumerate(i for i, p in enumerate(proto.pieces) if p.type == BYTE):
+            texts[i] = bytes([value])
+        self.texts = pa.array(texts, pa.large_binary())
+        spelled = np.frombuffer(b"\0".join(p.replace(SPACE, " ").encode() for p in self.ids), np.uint8)
+        self.joined = np.zeros((256, 256), bool)
+        self.joined[spelled[:-1], spelled[1:]] = True
+        self.joined[:, 0b10000000:0b11000000] = True  # bytes within a character
         self.arcs = ahocorasick.Automaton()
         for piece in self.ids:
-            self.arcs.add_word(piece, piece)
+            self.arcs.add_word(piece, (piece, len(piece)))
         self.arcs.make_automaton()
         self.apart: dict[tuple[str, str], bool] = {}
         self.most_parts = most_parts
@@ -80,52 +85,74 @@ class PieceTransducer(dict):
         no piece reaches follows a character for the byte fallback.
         """
         apart = self.apart
-        last = [""] + [None] * len(part)
-        for at, piece in self.arcs.iter(part):
-            at += 1
+        last = [None] * len(part) + [""]  # the start is found at -1
+        for at, (piece, length) in self.arcs.iter(part):
             if last[at] is None:
-                start = at - len(piece)
-                before = last[start]
+                before = last[at - length]
                 if before is None:
-                    before = last[start] = part[start - 1]
+                    before = last[at - length] = part[at - length]
                 pair = before, piece
                 if apart[pair] if pair in apart else self.weight_is_finite(*pair):
                     last[at] = piece
-        path, at = [], len(part)
-        while at:
-            path.append(last[at] or part[at - 1])
+        path, at = [], len(part) - 1
+        while at >= 0:
+            path.append(last[at] or part[at])
             at -= len(path[-1])
         return path[::-1]
 
     def __missing__(self, part: str) -> bytes:
-        ids = array("i")
-        for piece in self.shortest_path(part):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids.extend(self.bytes[b] for b in piece.encode())
+        pieces = self.shortest_path(part.replace(" ", SPACE))
+        ids = b"".join([self.ids.get(piece) or self.fallback(piece) for piece in pieces])
         if len(part) < 40:
             if len(self) >= self.most_parts:
                 self.clear()
-            self[part] = ids.tobytes()
-        return ids.tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """Ids of ``text`` as consecutive 32-bit integers."""
-        if not text:
-            return b""
-        text = self.prefix + text.replace(" ", SPACE)
-        if SPACE * 2 in text:
-            parts = re.findall(f"{SPACE}+[^{SPACE}]*|^[^{SPACE}]+", text)
-        else:
-            head, *rest = text.split(SPACE)
-            parts = [head] * bool(head) + [SPACE + part for part in rest]
-        return b"".join(map(self.__getitem__, parts))
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``; spaces come back from their marks, without the one in front."""
-        text = b"".join(map(self.texts.__getitem__, ids)).decode("utf8", "replace").replace(SPACE, " ")
-        return text[len(self.prefix):] if text.startswith(" ") else text
+            self[part] = ids
+        return ids
+
+    def fallback(self, character: str) -> bytes:
+        """The ids of the bytes of a character that no piece holds."""
+        return b"".join(self.bytes[b] for b in character.encode())
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """One list of ids per text of a column without nulls; each distinct part is composed once."""
+        texts = pc.replace_substring(texts.cast(pa.large_string()), SPACE, " ")
+        if self.spaced:
+            texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
+        parts, first = separate_parts(texts, self.joined)
+        parts = parts.dictionary_encode()
+        ids = id_lists([self[part] for part in parts.dictionary.to_pylist()]).take(parts.indices)
+        return pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy()[first]), ids.values)
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list; spaces come back from their marks, without the one in front."""
+        spelled = self.texts.take(lists.flatten())
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_numpy()])
+        ends = bounds(spelled)[ends]
+        data = memoryview(spelled.buffers()[2] or b"")
+        texts = [str(data[a:b], "utf8", "replace").replace(SPACE, " ") for a, b in zip(ends, ends[1:])]
+        return pa.array([t[1:] if self.spaced and t.startswith(" ") else t for t in texts], pa.string())
+
+
+def bounds(values: pa.Array) -> np.ndarray:
+    """Byte positions of the values of a large string or binary column, with the end of the last."""
+    return np.frombuffer(values.buffers()[1], np.int64)[values.offset:values.offset + len(values) + 1]
+
+
+def separate_parts(texts: pa.Array, joined: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All texts cut between bytes that are not ``joined``, and per text the number of its first part.
+
+    The numbers have one more entry at the end; an empty text has no parts.
+    """
+    if pc.all(pc.equal(texts, "")).as_py():
+        return pa.array([], pa.large_string()), np.zeros(len(texts) + 1, np.int64)
+    ends = bounds(texts)
+    raw = np.frombuffer(texts.buffers()[2], np.uint8)[:ends[-1]]
+    cut = np.ones(len(raw), bool)
+    cut[1:] = ~joined[raw[:-1], raw[1:]]
+    cut[ends[:-1][np.diff(ends) > 0]] = True
+    at = np.append(np.flatnonzero(cut), ends[-1])
+    parts = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at), texts.buffers()[2])
+    return parts, np.searchsorted(at, ends)
 
 
 _transducers: dict[int, PieceTransducer] = {}
@@ -148,8 +175,9 @@ def id_lists(encoded: list[bytes]) -> pa.ListArray:
 def encode_pieces(text: Column, model: bytes) -> Column:
     """Piece ids of each text as array<int>; a missing or empty text has none."""
     def encode(texts: pa.Array) -> pa.Array:
-        run = transducer(model).encode
-        return id_lists([run(t.as_py() or "") for t in texts])
+        batch = pa.record_batch({"text": pc.fill_null(texts, "")})
+        encoded = [transducer(model).encode(part["text"]) for part in slices(batch, size=SLICE_BYTES)]
+        return pa.concat_arrays(encoded) if encoded else pa.array([], pa.list_(pa.int32()))
     # Deterministic functions are repeated inside each expression that uses their result.
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
@@ -157,8 +185,7 @@ def encode_pieces(text: Column, model: bytes) -> Column:
 def decode_pieces(ids: Column, model: bytes) -> Column:
     """The text of each array of piece ids; missing ids give the empty text."""
     def decode(lists: pa.Array) -> pa.Array:
-        run = transducer(model).decode
-        return pa.array([run(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
+        return transducer(model).decode(lists)
     return F.arrow_udf(decode, "string")(ids)
 
 
