@@ -21,19 +21,19 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 from .subwords import default_path
-from .tables import documents, text_of
+from .tables import documents
 from .words import slices
 
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
 #: Texts are encoded in slices of about this many bytes: fewer parts recur than in small ones.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 class PieceTransducer(dict):
     """Maps a part of a normalised text to the ids on its shortest path."""
 
-    def __init__(self, model: bytes, most_parts: int = 300_000):
+    def __init__(self, model: bytes, most_parts: int = 150_000):
         proto = model_pb2.ModelProto()
         proto.ParseFromString(model)
         normaliser = proto.normalizer_spec
@@ -74,6 +74,8 @@ class PieceTransducer(dict):
         """The acceptor's arc between two neighbouring pieces."""
         key = (left, right)
         if key not in self.apart:
+            if len(self.apart) >= self.most_parts:
+                self.apart.clear()
             self.apart[key] = self.merged(left + right) == [p for p in key if p]
         return self.apart[key]
 
@@ -173,13 +175,23 @@ def id_lists(encoded: list[bytes]) -> pa.ListArray:
 
 
 def encode_pieces(text: Column, model: bytes) -> Column:
-    """Piece ids of each text as array<int>; a missing or empty text has none."""
+    """``ids array<int>, round_trip boolean`` of each text; a missing or empty text has no ids.
+
+    ``round_trip`` tells whether the ids decode to the same text, where a literal space
+    mark counts as a space.
+    """
+    result = pa.struct({"ids": pa.list_(pa.int32()), "round_trip": pa.bool_()})
+
     def encode(texts: pa.Array) -> pa.Array:
-        batch = pa.record_batch({"text": pc.fill_null(texts, "")})
-        encoded = [transducer(model).encode(part["text"]) for part in slices(batch, size=SLICE_BYTES)]
-        return pa.concat_arrays(encoded) if encoded else pa.array([], pa.list_(pa.int32()))
+        run = transducer(model)
+        encoded = []
+        for part in slices(pa.record_batch({"text": pc.fill_null(texts, "")}), size=SLICE_BYTES):
+            ids = run.encode(part["text"])
+            same = pc.equal(run.decode(ids), pc.replace_substring(part["text"], SPACE, " "))
+            encoded.append(pa.StructArray.from_arrays([ids, same], fields=list(result)))
+        return pa.concat_arrays(encoded) if encoded else pa.array([], result)
     # Deterministic functions are repeated inside each expression that uses their result.
-    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
+    return F.arrow_udf(encode, "struct<ids: array<int>, round_trip: boolean>").asNondeterministic()(text)
 
 
 def decode_pieces(ids: Column, model: bytes) -> Column:
@@ -192,15 +204,10 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, ids, n_ids, round_trip`` for all documents.
 
-    ``round_trip`` tells whether the ids decode to the same text, where a literal space
-    mark counts as a space. Repeated rows and missing document ids stay as they are.
+    Repeated rows and missing document ids stay as they are.
     """
     with open(default_path("piece_bpe_32k.model"), "rb") as file:
         model = file.read()
     docs = documents(spark, folder)
-
-    ids = encode_pieces(docs["text"], model)
-    text = F.translate(text_of(docs), SPACE, " ")
-    return (docs.select("doc_id", text.alias("text"), ids.alias("ids"))
-            .select("doc_id", "ids", F.size("ids").alias("n_ids"),
-                    (decode_pieces(F.col("ids"), model) == F.col("text")).alias("round_trip")))
+    return (docs.select("doc_id", encode_pieces(docs["text"], model).alias("encoded"))
+            .select("doc_id", "encoded.ids", F.size("encoded.ids").alias("n_ids"), "encoded.round_trip"))

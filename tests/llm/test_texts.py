@@ -21,9 +21,9 @@ def test_pieces_equal_the_library_and_decode(make_docs):
     texts = ["", " ", "a  b ", "aaaaaaaa", "é 𝄞 日本語\t\n", "<s> </s>", "some      wide gap", "x" * 3000]
     docs = make_docs([*enumerate(texts), (99, None)])
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    ids = docs.select("doc_id", "text", encode_pieces(docs["text"], model).alias("ids"))
+    ids = docs.select("doc_id", "text", encode_pieces(docs["text"], model).alias("encoded")).select("*", "encoded.*")
     for r in ids.withColumn("back", decode_pieces(F.col("ids"), model)).collect():
-        assert r.ids == library.encode(r.text or "") and r.back == (r.text or "")
+        assert r.ids == library.encode(r.text or "") and r.back == (r.text or "") and r.round_trip
 
 
 def test_licenses_exact_and_altered(make_docs):
