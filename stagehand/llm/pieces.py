@@ -74,7 +74,7 @@ class PieceTransducer(dict):
         """The acceptor's arc between two neighbouring pieces."""
         key = (left, right)
         if key not in self.apart:
-            if len(self.apart) >= self.most_parts:
+            if len(self.apart) >= 4 * self.most_parts:
                 self.apart.clear()
             self.apart[key] = self.merged(left + right) == [p for p in key if p]
         return self.apart[key]
