@@ -13,10 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Timestamp text accepted by the load: a date, a space or T, a time with optional
-# seconds and fraction, then an optional trailing zone that is ignored.
+# seconds and fraction, then an optional trailing zone that is ignored: an offset, an
+# abbreviation of three letters or more (so not AM or PM), or a region such as Europe/Madrid.
 TIMESTAMP_TEXT = (
     r"^\s*(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)"
-    r"\s*(?:Z|[+-]\d{2}(?::?\d{2})?)?\s*$"
+    r"\s*(?:Z|[+-]\d{2}(?::?\d{2})?|[A-Z]{3,5}|[A-Z][A-Za-z]+(?:/[A-Za-z_]+)+)?\s*$"
 )
 
 # Boolean words, matched after trimming and lower-casing: the full words, their

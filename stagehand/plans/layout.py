@@ -55,7 +55,8 @@ def write_key_layout(spark: SparkSession, ld: OrderLoad, root: str, buckets: int
     frames = []
     for spec in TABLES:
         bucket_key, sort_cols, bloom = KEY_LAYOUT[spec.name]
-        writer = (ld.loaded(spec.name).write.mode("errorifexists")
+        # One task per bucket, so that each bucket is one file.
+        writer = (ld.loaded(spec.name).repartition(buckets, bucket_key).write.mode("errorifexists")
                   .bucketBy(buckets, bucket_key).sortBy(*sort_cols)
                   .option("path", pub.table_path(run, spec.name)))
         for column in bloom:
@@ -65,6 +66,7 @@ def write_key_layout(spark: SparkSession, ld: OrderLoad, root: str, buckets: int
         frames.append(spark.table(table).agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(spec.name).alias("table_name"),
                               F.lit(KEY_COLUMN[spec.name]).alias("key_column"), "rows"))
+    spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(pub.table_path(run, "_buckets"))
     pub.publish(run, [f"{s.name}_{suffix}" for s in TABLES])
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -73,12 +75,19 @@ def key_layout_tables(spark: SparkSession, root: str, database: str = "default")
     """The current key-layout tables, re-registered in this session's catalog if needed."""
     pub = Publication(spark, root)
     run = pub.current_run()
+    if run is None:
+        raise FileNotFoundError(f"nothing published under {root}")
     suffix = run.replace("-", "_")
+    buckets = pub.read("_buckets", run).first()["buckets"]
     out = {}
     for spec in TABLES:
         table = f"{database}.{spec.name}_{suffix}"
         if not spark.catalog.tableExists(table):
-            raise LookupError(f"{table} is not in this session's catalog")
+            bucket_key, sort_cols, _ = KEY_LAYOUT[spec.name]
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pub.read(spec.name, run).schema)
+            spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet "
+                      f"CLUSTERED BY ({bucket_key}) SORTED BY ({', '.join(sort_cols)}) INTO {buckets} BUCKETS "
+                      f"LOCATION '{pub.table_path(run, spec.name)}'")
         out[spec.name] = spark.table(table)
     return out
 

@@ -48,6 +48,12 @@ def test_timestamp_forms(spark):
                    None, None, None, None]
 
 
+def test_named_zones_are_ignored_and_half_days_refused(spark):
+    got = _one(spark, C.cast_timestamp, [
+        "2024-01-04 14:59:08 UTC", "2024-01-04 14:59:08 Europe/Madrid", "2024-01-04 02:59:08 PM"])
+    assert got == [dt.datetime(2024, 1, 4, 14, 59, 8)] * 2 + [None]
+
+
 def test_instant_reads_wall_time_as_utc(spark):
     df = spark.createDataFrame([("2024-01-04 14:59:08-04",)], "v string")
     got = df.select(F.date_format(C.cast_instant(F.col("v"), "UTC", "UTC"),

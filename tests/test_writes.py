@@ -16,7 +16,7 @@ from stagehand.plans import core_load as CL
 from stagehand.plans.audits import LoadRefused
 from stagehand.plans.customers import merge_new_export
 from stagehand.plans.ingest import ingest_statement_log
-from stagehand.plans.layout import write_filter_layout, write_key_layout
+from stagehand.plans.layout import key_layout_tables, write_filter_layout, write_key_layout
 from stagehand.plans.load import OrderLoad
 from stagehand.plans.roundtrip import csv_stage_round_trip
 from stagehand.sources.csv import read_csv_export
@@ -110,8 +110,12 @@ def test_key_layout_joins_without_exchange(spark, scratch_dir, data_dir):
     counts = {r["table_name"]: r["rows"] for r in write_key_layout(spark, ld, scratch_dir, 4).collect()}
     assert counts == {s.name: ld.loaded(s.name).count() for s in TABLES}
     suffix = Publication(spark, scratch_dir).current_run().replace("-", "_")
-    orders = spark.table(f"default.orders_{suffix}")
-    items = spark.table(f"default.order_items_{suffix}")
+    # A new session's catalog does not know the tables.
+    for spec in TABLES:
+        spark.sql(f"DROP TABLE default.{spec.name}_{suffix}")
+    tables = key_layout_tables(spark, scratch_dir)
+    orders, items = tables["orders"], tables["order_items"]
+    assert all(len(table.inputFiles()) <= 4 for table in tables.values())
     saved = {k: spark.conf.get(k, None) for k in ("spark.sql.autoBroadcastJoinThreshold",
                                                   "spark.sql.adaptive.autoBroadcastJoinThreshold")}
     try:
