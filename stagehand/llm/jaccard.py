@@ -10,9 +10,11 @@ Shingles are counted in packed form: a task sends, per range of hashes, one row
 hashes and the documents they belong to. Only shingles that several documents hold come
 back, which is all that prefixes and intersections need.
 
-Many near copies of one text would make as many pairs as their square. So each group is
-first linked with the group it shares most with, and after that only pairs from
-different components are looked at: links inside a component cannot change the result.
+Components are found first. Many near copies of one text would make as many pairs as their
+square, so each group is first linked with the group it shares most with, and after that
+only pairs from different components are looked at: links inside a component cannot change
+it. As no link leaves a component, all links are then found by comparing every two
+different texts of each component, in blocks, as products of matrices.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ SLICE = 2_000_000
 #: Bytes of text whose shingles one task counts.
 RANGE = 8_000_000
 NO_ID = -2**63
+#: Texts of a component that are compared with as many others at once, and shingles per step.
+BLOCK, STEP = 256, 4096
+#: Shingles that one task compares.
+SHARE = 2_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,16 +138,21 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * common >= percent * (F.col("set_a.n") + F.col("set_b.n") - common)).select("a", "b"))
 
 
-def similar_components(sets: DataFrame, percent: int) -> DataFrame:
-    """``id, component`` (rows) for all rows with a link, from :func:`shared_shingles`."""
-    spark = sets.sparkSession
+def equal_sets(sets: DataFrame) -> DataFrame:
+    """``a, b``: each row that can have links, and the first row with an equal set."""
     able = sets.where("tokens is not null")
-    # Equal sets are one text from here on.
     key = F.when(F.col("alone") == 0, F.xxhash64("n", "tokens")).otherwise(F.xxhash64("row", F.lit("own")))
-    copies = able.groupBy(key.alias("key")).agg(F.min("row").alias("first")).select("key", "first")
-    equal = able.select("row", key.alias("key")).join(copies, "key").select(F.col("row").alias("a"), F.col("first").alias("b"))
+    copies = able.groupBy(key.alias("key")).agg(F.min("row").alias("first"))
+    return stored(able.select("row", key.alias("key")).join(copies, "key")
+                  .select(F.col("row").alias("a"), F.col("first").alias("b")), "jaccard-equal")
+
+
+def similar_components(sets: DataFrame, equal: DataFrame, percent: int) -> DataFrame:
+    """``id, component`` (rows) for all rows that can have links; ``equal`` is from :func:`equal_sets`."""
+    spark = sets.sparkSession
     prefix = F.slice("tokens", F.lit(1), (F.col("n") - F.floor((percent * F.col("n") + 99) / 100) + 1 - F.col("alone")).cast("int"))
-    texts = able.join(copies.select(F.col("first").alias("row")), "row", "left_semi").withColumn("prefix", prefix)
+    # Equal sets are one text from here on.
+    texts = sets.join(equal.where("a = b").select(F.col("a").alias("row")), "row", "left_semi").withColumn("prefix", prefix)
     texts = texts.withColumn("key", F.xxhash64("n", "alone", "prefix"))
     groups = texts.groupBy("key").agg(F.min("row").alias("group"))
     texts = stored(texts.join(groups, "key").select("row", "group", "n", "alone", "tokens", "prefix"), "jaccard-groups")
@@ -181,24 +192,86 @@ def similar_components(sets: DataFrame, percent: int) -> DataFrame:
     return components_of_links(spark, found.toDF("a", "b").union(more))
 
 
+def linked_copies(tokens: list[np.ndarray], n: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray,
+                  percent: int) -> np.ndarray:
+    """Per text the copies of its similar texts, from comparing each of ``left`` with each of ``right``."""
+    text = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
+    _, token = np.unique(np.concatenate(tokens), return_inverse=True)
+    order = np.argsort(token, kind="stable")
+    text, token = text[order], token[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, int(token[-1]) + 1, STEP):
+        here = slice(*np.searchsorted(token, (at, at + STEP)))
+        held = np.zeros((len(tokens), int(token[here][-1]) - at + 1), np.float32)
+        held[text[here], token[here] - at] = 1
+        common += held[left] @ held[right].T
+    common = common.astype(np.int64)
+    similar = (100 * common >= percent * (n[left][:, None] + n[right] - common)) & (left[:, None] != right)
+    total = np.zeros(len(tokens), np.int64)
+    total[left] += similar @ copies[right]
+    if left[0] != right[0]:
+        total[right] += copies[left] @ similar
+    return total
+
+
+def link_counts(sets: DataFrame, equal: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """``row, n_links``: with how many other rows each row that can have links is linked."""
+    copies = equal.groupBy(F.col("b").alias("row")).agg(F.count("*").alias("copies"))
+    texts = stored(copies.join(found.select(F.col("id").alias("row"), "component"), "row"), "jaccard-copies")
+    blocks = (texts.groupBy("component").agg(F.count("*").alias("texts")).where("texts > 1")
+              .select("component", F.ceil(F.col("texts") / BLOCK).cast("int").alias("blocks")))
+    dealt = texts.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
+    # The number of tasks needs no shingles, only how many there are.
+    sizes = dealt.join(sets.select("row", "n"), "row").agg(F.sum(F.col("blocks") * F.col("n")))
+    tasks = int((sizes.first()[0] or 0) // SHARE + 1)
+    # Every two blocks of a component meet once, and each block meets itself.
+    met = (dealt.join(sets.select("row", "n", "tokens"), "row").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+           .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+           .withColumn("task", F.pmod(F.xxhash64("component", "low", "high"), F.lit(tasks)))
+           .select("task", "component", "low", "high", "block", "row", "copies", "n", "tokens"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in ("component", "low", "high")])
+        component, low, high, block, row, copies, n = (table.column(c).to_numpy() for c in (
+            "component", "low", "high", "block", "row", "copies", "n"))
+        lists = table.column("tokens").combine_chunks()
+        tokens = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
+        new = np.flatnonzero((np.diff(component) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
+        total = np.zeros(len(row), np.int64)
+        for start, end in zip(np.r_[0, new], np.r_[new, len(row)]):
+            left, right = (np.flatnonzero(block[start:end] == side[start]) for side in (low, high))
+            if len(left) and len(right):
+                total[start:end] = linked_copies(tokens[start:end], n[start:end], copies[start:end], left, right, percent)
+        return pa.table({"row": row, "links": total})
+
+    others = met.groupBy("task").applyInArrow(compare, "row long, links long").groupBy("row").agg(F.sum("links").alias("links"))
+    counts = texts.join(others, "row", "left").select(
+        F.col("row").alias("b"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    return stored(equal.join(counts, "b").select(F.col("a").alias("row"), "n_links"), "jaccard-counts")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for each row of ``docs``.
+    """``doc_id, n_shingles, component_id, n_links`` for each row of ``docs``.
 
     Texts are compared in lower case by their distinct runs of ``width`` words and linked
-    when ``percent`` of the union is common; ``component_id`` is the smallest id reachable
-    by links. A text with fewer words is one shingle. Missing, empty and blank texts link
-    with nothing. Ids are whole numbers; rows with a repeated id are compared like others,
-    and a missing id counts as none when the smallest is taken. An empty table gives no rows.
+    when ``percent`` of the union is common. ``n_links`` is the number of other rows that a
+    row is linked with, and ``component_id`` is the smallest id reachable by links. A text
+    with fewer words is one shingle. Missing, empty and blank texts link with nothing. Ids
+    are whole numbers; rows with a repeated id are compared like others, and a missing id
+    counts as none when the smallest is taken. An empty table gives no rows.
     """
     sets = shared_shingles(docs, id_col, text_col, width, percent)
-    found = similar_components(sets, percent)
+    equal = equal_sets(sets)
+    found = stored(similar_components(sets, equal, percent), "jaccard-found")
+    links = link_counts(sets, equal, found, percent)
     known = F.when(F.col("id") != NO_ID, F.col("id"))
-    rows = sets.select("row", known.alias("doc_id"), F.col("n").alias("n_shingles")).join(
-        found.select(F.col("id").alias("row"), "component"), "row", "left")
+    rows = (sets.select("row", known.alias("doc_id"), F.col("n").alias("n_shingles"))
+            .join(found.select(F.col("id").alias("row"), "component"), "row", "left").join(links, "row", "left"))
     least = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return rows.join(least, "component", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
@@ -214,4 +287,4 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> Data
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents, by five-word shingles and a similarity of 0.8."""
-    return near_duplicates(documents(spark, folder))
+    return near_duplicates(documents(spark, folder)).select("doc_id", "n_shingles", "component_id")

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
+from stagehand.llm import jaccard
 from stagehand.llm.jaccard import keep_one_of_each, near_duplicates
 
 
@@ -17,16 +20,18 @@ def shingles(text, width):
 
 def brute_force(rows, width, percent):
     sets = [shingles(t, width) for _, t in rows]
-    part = list(range(len(rows)))
+    part, links = list(range(len(rows))), [0] * len(rows)
     for i in range(len(rows)):
         for j in range(i):
             if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+                links[i] += 1
+                links[j] += 1
                 old, new = part[i], part[j]
                 part = [new if p == old else p for p in part]
     least = {}
     for (doc_id, _), p in zip(rows, part):
         least[p] = min(least.get(p, doc_id), doc_id)
-    return sorted((doc_id, len(s), least[p]) for (doc_id, _), s, p in zip(rows, sets, part))
+    return sorted((doc_id, len(s), least[p], k) for (doc_id, _), s, p, k in zip(rows, sets, part, links))
 
 
 def edited(draw, words):
@@ -36,7 +41,9 @@ def edited(draw, words):
     return words
 
 
-def test_groups_equal_those_of_all_pairs(make_docs):
+@pytest.mark.parametrize("block", [256, 5])
+def test_groups_and_links_equal_those_of_all_pairs(make_docs, monkeypatch, block):
+    monkeypatch.setattr(jaccard, "BLOCK", block)
     draw = random.Random(7)
     passage = [f"p{i}" for i in range(25)]
     rows = []
