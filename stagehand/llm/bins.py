@@ -32,7 +32,18 @@ def take(left: np.ndarray, sizes: tuple[int, ...], n: int) -> np.ndarray:
 
 
 def dominates(one: tuple[int, ...], other: tuple[int, ...]) -> bool:
-    """Whether the items of ``other`` fit, in groups, into the places of the items of ``one``."""
+    """Whether the items of ``other`` fit, in groups, into the places of the items of ``one``.
+
+    With many items only the first place with room is tried for each, so a yes is always right.
+    """
+    if len(one) ** len(other) > 27:
+        room = list(one)
+        for size in other:
+            place = next((i for i, r in enumerate(room) if r >= size), None)
+            if place is None:
+                return False
+            room[place] -= size
+        return True
     for places in product(range(len(one)), repeat=len(other)):
         room = list(one)
         for size, place in zip(other, places):
@@ -42,30 +53,58 @@ def dominates(one: tuple[int, ...], other: tuple[int, ...]) -> bool:
     return False
 
 
+def reachable(rest: np.ndarray, room: int) -> tuple[int, list[tuple[int, int]]]:
+    """The sums up to ``room`` that items of ``rest`` make, as bits, and per size those of larger items alone."""
+    sums, steps = 1, []
+    for size in (np.flatnonzero(rest[1:room + 1])[::-1] + 1).tolist():
+        steps.append((size, sums))
+        left, n = min(int(rest[size]), room // size), 1
+        while left:
+            n = min(n, left)
+            sums |= sums << n * size
+            left, n = left - n, 2 * n
+        sums &= (1 << room + 1) - 1
+    return sums, steps
+
+
+def items_of_sum(steps: list[tuple[int, int]], total: int) -> tuple[int, ...]:
+    """Items that make ``total``, with as few small ones as possible."""
+    items = []
+    for size, larger in reversed(steps):
+        while not larger >> total & 1:
+            items.append(size)
+            total -= size
+    return tuple(reversed(items))
+
+
 def fillings(left: np.ndarray, largest: int, capacity: int, width: int) -> Iterator[tuple[int, ...]]:
     """Up to ``width`` undominated fillings of a bin that holds ``largest``, least waste first."""
     rest = take(left, (largest,), 1)
     room = capacity - largest
     sizes = np.flatnonzero(rest[:room + 1])
+    sums, steps = reachable(rest, room)
     found: list[tuple[int, ...]] = []
+    combined = 0
     for total in range(room, 0, -1):
         if rest[total]:
             found.append((total,))
             break  # it dominates every filling that is not fuller
-        if not len(sizes) or total > 3 * sizes[-1]:
+        if not sums >> total & 1:
             continue
         small = sizes[sizes <= total // 2]
         pairs = [(total - int(b), int(b)) for b in small[rest[total - small] > 0]
                  if total != 2 * b or rest[b] > 1]
         triples = []
-        if not pairs:
+        if not pairs and total <= 3 * sizes[-1]:
             for c in sizes[sizes <= total // 3][:32]:
                 b = sizes[(sizes >= c) & (sizes <= (total - c) // 2)]
                 b = b[rest[total - c - b] > 0][:1]
                 triples += [(total - int(c) - int(x), int(x), int(c)) for x in b]
-        new = [f for f in pairs + triples if times(rest, f) and not any(dominates(g, f) for g in found)]
+        more = [] if pairs or triples else [items_of_sum(steps, total)]
+        new = [f for f in pairs + triples + more if times(rest, f) and not any(dominates(g, f) for g in found)]
         found += new[:width - len(found)]
-        if len(found) >= width:
+        combined += len(more)  # less full ones of many items are nearly always dominated
+        if len(found) >= width or combined >= 2 * width:
             break
     yield from ((largest, *f) for f in found or [()])
 

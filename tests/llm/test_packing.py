@@ -49,6 +49,15 @@ def test_few_items_need_no_more_bins_than_the_best_assignment():
         assert least_bins(counts, 20) <= fewest_bins(sizes, 20)
 
 
+def test_many_short_items_fill_bins_better_than_best_fit():
+    draw = random.Random(8)
+    counts = np.bincount([draw.randint(100, 250) for _ in range(20_000)], minlength=1025)
+    plan = pack_sizes(counts, 1024)
+    assert (np.bincount([s for f, n in plan for s in f for _ in range(n)], minlength=1025) == counts).all()
+    assert all(sum(f) <= 1024 for f, _ in plan)
+    assert sum(n for _, n in plan) <= 1.002 * least_bins(counts, 1024)
+
+
 def test_pieces_hold_the_library_ids_and_fill_sequences_without_gaps(make_docs):
     draw = random.Random(5)
     texts = [" ".join(draw.choice(["alpha", "béta", "x1,", "\n", "", "the"]) for _ in range(draw.randint(0, 90)))
