@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.clusters import components_of_links
-from .tables import documents, stored, text_of
+from .tables import documents, numbered, stored, text_of
 from .words import slices, split_words, windows
 
 SLICE = 2_000_000
@@ -274,15 +274,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
-def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one document per group of near duplicates, the one with the smallest id.
+def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
+    """``docs`` with one row per group of near duplicates, the one with the smallest id.
 
-    Columns stay as they are. Rows without an id are all kept, and so are rows that
-    repeat the id of a kept document.
+    Columns stay as they are. Rows are told apart by their place, so repeated and missing
+    ids do no harm: of rows with the same id the first stays, and a row without an id stays
+    only if no other of its group has one.
     """
-    later = (near_duplicates(docs, id_col=id_col, **options).where("doc_id != component_id")
-             .select(F.col("doc_id").alias("_later")).distinct())
-    return docs.join(later, docs[id_col].cast("long") == later["_later"], "left_anti")
+    rows = numbered(docs, "jaccard-rows", text_col)
+    sets = shared_shingles(rows, "row", "text", width, percent)
+    found = similar_components(sets, equal_sets(sets), percent)
+    ids = rows.select(F.col("row").alias("number"), F.col(f"rec.`{id_col}`").cast("long").alias("doc_id"))
+    member = stored(sets.select(F.col("row").alias("id"), F.col("id").alias("number")).join(found, "id")
+                    .join(ids, "number").select("number", "component", "doc_id"), "jaccard-members")
+    first = member.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number"))["number"].alias("first"))
+    later = member.join(first, "component").where("number != first").select(F.col("number").alias("row"))
+    return rows.join(later, "row", "left_anti").select(*(F.col(f"rec.`{c}`").alias(c) for c in docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,6 +62,8 @@ def test_groups_and_links_equal_those_of_all_pairs(make_docs, monkeypatch, block
 
 def test_one_of_each_group_stays(make_docs):
     text = " ".join(map(str, range(40)))
-    docs = make_docs([(3, text), (2, text), (1, "other"), (None, text)])
-    assert sorted(r.doc_id or 0 for r in keep_one_of_each(docs).collect()) == [0, 1, 2]
+    docs = make_docs([(3, text), (2, text), (1, "other"), (None, text), (3, "unique"), (2, text), (None, "no id"), (None, "no id")])
+    kept = keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "no id"), (1, "other"), (2, text), (3, "unique")]
     assert near_duplicates(make_docs([])).count() == 0
