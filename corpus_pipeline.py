@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stagehand.llm.jaccard import keep_one_of_each
-from stagehand.llm.packing import pack_documents
+from stagehand.llm.packing import assembled, pack_documents
 from stagehand.llm.privacy import sanitise
 from stagehand.llm.repeats import remove_repeats
 from stagehand.llm.subwords import default_path
@@ -38,8 +38,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of a document in sequences of 1024 subword ids."""
-    return pack_documents(docs, default_path("byte_bpe_50k.json"))
+    """Training sequences of up to 1024 subword ids, with the places of the documents in them."""
+    return assembled(pack_documents(docs, default_path("byte_bpe_50k.json")))
 
 
 STAGES = [("toxicity", toxicity), ("line_dedup", line_dedup), ("near_duplicates", near_duplicates),

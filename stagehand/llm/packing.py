@@ -1,7 +1,7 @@
 """Pack tokenised documents into training sequences of a fixed length.
 
-Every text is encoded where it is read; only one row per piece leaves the task. The
-sizes of all pieces make a histogram with one entry per possible length, which is packed
+Every text is encoded once, where it is read; one row per piece, with its ids, leaves the
+task. The sizes of all pieces make a histogram with one entry per possible length, which is packed
 by :mod:`.bins`. Pieces of one length are interchangeable, so each piece then looks up
 its place by its number among the pieces of its length. That number is a running count
 within its task plus the counts of earlier tasks.
@@ -22,7 +22,7 @@ from .bins import Filling, pack_sizes
 from .subwords import default_path, encoder
 from .tables import documents, stored, text_of
 
-PIECES = ("doc_id {id}, piece int, start long, length long, ids_crc32 long, "
+PIECES = ("doc_id {id}, piece int, start long, length long, ids_crc32 long, ids array<int>, "
           "task int, nth long")
 
 
@@ -60,7 +60,7 @@ def places(plan: list[Filling], capacity: int) -> dict[int, np.ndarray]:
 
 def pack_documents(docs: DataFrame, vocabulary_file: str, capacity: int = 1024, end_id: int = 2,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32, sequence_id, offset``: the place of each piece.
+    """``doc_id, piece, start, length, ids_crc32, sequence_id, offset, ids``: each piece and its place.
 
     A document is its subword ids followed by ``end_id``. Only documents longer than
     ``capacity`` are cut. ``ids_crc32`` is the checksum of the piece's ids as
@@ -76,9 +76,10 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, capacity: int = 1024,
         encode = encoder(vocabulary).encode
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            doc, piece, start, length, check = [], [], [], [], []
+            doc, piece, start, length, check, all_ids = [], [], [], [], [], []
             for i, text in enumerate(batch.column(1)):
                 ids = encode(text.as_py()) + end
+                all_ids.append(ids)
                 for k, (at, n) in enumerate(cut(len(ids) // 4, capacity)):
                     doc.append(i)
                     piece.append(k)
@@ -86,11 +87,14 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, capacity: int = 1024,
                     length.append(n)
                     check.append(zlib.crc32(ids[4 * at:4 * (at + n)]))
             lengths = np.array(length, np.int64)
+            # Pieces follow each other as their ids do.
+            own = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)].astype(np.int32)),
+                                           pa.array(np.frombuffer(b"".join(all_ids), "<i4")))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(doc, pa.int64())), pa.array(piece, pa.int32()),
-                 pa.array(start, pa.int64()), pa.array(lengths), pa.array(check, pa.int64()),
+                 pa.array(start, pa.int64()), pa.array(lengths), pa.array(check, pa.int64()), own,
                  pa.array(np.full(len(doc), task, np.int32)), pa.array(running_number(lengths, seen))],
-                names=["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"])
+                names=["doc_id", "piece", "start", "length", "ids_crc32", "ids", "task", "nth"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     cuts = stored(docs.select(docs[id_col].alias("doc_id"), text_of(docs, text_col).alias("text"))
@@ -114,15 +118,27 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, capacity: int = 1024,
                 sequence[own] = table[at, 1] + number[own] - table[at, 0]
                 offset[own] = table[at, 2]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(sequence), pa.array(offset)],
-                names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+                [*batch.columns[:5], pa.array(sequence), pa.array(offset), batch.column("ids")],
+                names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"])
 
     return (cuts.join(before, ["task", "length"])
-            .select("doc_id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("nth")).alias("number"))
+            .select("doc_id", "piece", "start", "length", "ids_crc32", "ids",
+                    (F.col("before") + F.col("nth")).alias("number"))
             .mapInArrow(place, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, "
-                               "sequence_id long, offset long"))
+                               "sequence_id long, offset long, ids array<int>"))
+
+
+def assembled(pieces: DataFrame) -> DataFrame:
+    """``sequence_id, ids, pieces``: the training sequences made of the rows of :func:`pack_documents`.
+
+    ``pieces`` tells where in ``ids`` each piece of a document stands.
+    """
+    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "start", "ids")))
+    return (pieces.groupBy("sequence_id").agg(parts.alias("parts"))
+            .select("sequence_id", F.flatten("parts.ids").alias("ids"),
+                    F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces")))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents of a folder packed into sequences of at most 1024 subword ids."""
-    return pack_documents(documents(spark, folder), default_path("byte_bpe_50k.json"))
+    """The place of every document of a folder in sequences of at most 1024 subword ids."""
+    return pack_documents(documents(spark, folder), default_path("byte_bpe_50k.json")).drop("ids")

@@ -12,7 +12,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from stagehand.llm.bins import least_bins, pack_sizes
-from stagehand.llm.packing import pack_documents
+from stagehand.llm.packing import assembled, pack_documents
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -89,5 +89,18 @@ def test_pieces_hold_the_library_ids_and_fill_sequences_without_gaps(make_docs):
     assert len(sequences) <= -(-sum(r.length for r in got) // capacity) + 2
 
 
+def test_sequences_hold_the_ids_of_their_pieces(make_docs):
+    texts = {i: "alpha béta " * i for i in range(12)}
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    found = defaultdict(dict)
+    for r in assembled(pack_documents(make_docs(list(texts.items())), VOCABULARY, 32)).collect():
+        assert len(r.ids) == sum(p.length for p in r.pieces) <= 32
+        for p in r.pieces:
+            found[p.doc_id][p.start] = r.ids[p.offset:p.offset + p.length]
+    for i, text in texts.items():
+        ids = [x for _, part in sorted(found[i].items()) for x in part]
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids + [2]
+
+
 def test_no_documents_give_no_pieces(make_docs):
     assert pack_documents(make_docs([]), VOCABULARY).count() == 0
