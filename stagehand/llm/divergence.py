@@ -10,29 +10,61 @@ and not visited.
 
 from __future__ import annotations
 
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .spellings import LOWER, UPPER
 from .tables import documents, stored, text_of
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Letters and everything beyond ASCII, in lower-cased UTF-8.
+TERM = re.compile(rb"[a-z\x80-\xff]+")
+#: Distinct terms that a task counts before it hands them on.
+HELD = 400_000
 #: Terms in a block and sources in a tile, on average; a task holds one block of two tiles.
 BLOCK, TILE = 2048, 128
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``lang, source, term, count, docs`` over whole texts; a null term stands for documents without any."""
+    """``lang, source, term, count, docs`` over whole texts; a null term stands for documents without any.
+
+    A task adds up the terms of many documents before it hands them on.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, holders, held = defaultdict(Counter), defaultdict(Counter), 0
+        for batch in batches:
+            for *group, text in zip(*batch.columns):
+                group = tuple(name.as_py() for name in group)
+                terms = TERM.findall(text.as_py().encode("utf8").lower())
+                counts[group].update(terms)
+                held -= len(holders[group])
+                holders[group].update(set(terms) or [None])
+                held += len(holders[group])
+                if held >= HELD:
+                    yield from handed_on(counts, holders)
+                    held = 0
+        yield from handed_on(counts, holders)
+
     missing = lambda name: F.coalesce(docs[name].cast("string"), F.lit("")).alias(name)
-    terms = docs.select(missing("lang"), missing("source"),
-                        F.regexp_extract_all(F.translate(text_of(docs), UPPER, LOWER), F.lit(TERM), F.lit(0)).alias("terms"))
-    tagged = lambda terms, first: F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(first).alias("first")))
-    every = F.concat(tagged(F.col("terms"), 0), tagged(F.array_distinct("terms"), 1))
-    return (terms.select("lang", "source", F.explode_outer(every).alias("t"))
-            .groupBy("lang", "source", "t.term")
-            .agg(F.count_if(F.col("t.first") == 0).alias("count"), F.coalesce(F.sum("t.first"), F.lit(0)).alias("docs")))
+    return (docs.select(missing("lang"), missing("source"), text_of(docs).alias("text"))
+            .mapInArrow(counted, "lang string, source string, term string, count long, docs long")
+            .groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")))
+
+
+def handed_on(counts: dict[tuple, Counter], holders: dict[tuple, Counter]) -> Iterator[pa.RecordBatch]:
+    """The terms of each group with their counts, which then start again."""
+    for (lang, source), docs in holders.items():
+        own = counts[lang, source]
+        yield pa.RecordBatch.from_arrays(
+            [pa.repeat(lang, len(docs)), pa.repeat(source, len(docs)), pa.array(list(docs), pa.binary()).cast(pa.string()),
+             pa.array([own[t] for t in docs], pa.int64()), pa.array(list(docs.values()), pa.int64())],
+            names=["lang", "source", "term", "count", "docs"])
+    counts.clear()
+    holders.clear()
 
 
 def share(count: Column, total: Column, kept: Column) -> Column:

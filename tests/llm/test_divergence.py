@@ -13,7 +13,7 @@ def direct(rows, fewest, most):
     counts, docs, groups = defaultdict(Counter), defaultdict(Counter), defaultdict(set)
     for text, lang, source in rows:
         text, lang, source = text or "", lang or "", source or ""
-        terms = re.findall(D.TERM, re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
         counts[lang, source].update(terms)
         docs[lang].update(set(terms))
         groups[lang].add(source)
@@ -39,7 +39,8 @@ def test_distances_equal_direct_sums(spark, monkeypatch):
     rows = [(" ".join(draw.choices(words, range(1, len(words) + 1), k=draw.randint(0, 30))), draw.choice(["en", "de", None]), draw.choice(["s1", "s2", "S3", "", None, "ß"])) for _ in range(300)]
     rows += [(None, "en", "silent"), ("1 2 3", "xx", "a"), ("", "xx", "b"), ("once", "fr", "only")] + [("ax ax", "en", "s1")] * 3
     docs = spark.createDataFrame([(i, *row, "extra") for i, row in enumerate(rows)], "doc_id long, text string, lang string, source string, count string")
-    for block, tile in ((D.BLOCK, D.TILE), (7, 2)):
+    for block, tile, held in ((D.BLOCK, D.TILE, D.HELD), (7, 2, 50)):
+        monkeypatch.setattr(D, "HELD", held)
         monkeypatch.setattr(D, "BLOCK", block)
         monkeypatch.setattr(D, "TILE", tile)
         got = D.source_divergence(docs, fewest_docs=8, most_terms=9)
