@@ -2,7 +2,9 @@
 
     python -m stagehand list
     python -m stagehand load --exports DIR --target DIR [--lenient] [--format csv]
-    python -m stagehand report NAME --exports DIR [--param NAME=VALUE ...] [--output DIR] [--rows N]
+    python -m stagehand deliver --exports DIR --target DIR [--name NAME] [--format csv]
+    python -m stagehand audit --target DIR
+    python -m stagehand report NAME {--exports DIR | --core DIR} [--param NAME=VALUE ...] [--output DIR] [--rows N]
     python -m stagehand ingest-log --exports DIR --target DIR
     python -m stagehand layout {key,filter} --exports DIR --target DIR
 
@@ -21,10 +23,12 @@ from decimal import Decimal
 
 from . import jobs
 from .plans.audits import LoadRefused
+from .plans.published import PublishedCore
 from .session import build_session
 
 # Jobs that need a target folder rather than returning a report only.
 _WRITING = {"stage_refresh", "core_load", "run_core_load", "core_load_quarantine",
+            "csv_core_load", "core_audit_run", "audit_published_core", "load_delivery",
             "csv_stage_round_trip", "write_key_layout", "write_filter_layout",
             "statement_log_ingest", "customer_merge_new_export", "stream_customer_load",
             "stream_log_alerts", "stream_status_history_ingest", "statement_log_lines"}
@@ -85,9 +89,18 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--lenient", action="store_true", help="publish passing rows, quarantine the rest")
     load.add_argument("--format", choices=["parquet", "csv"], default="parquet",
                       help="export format (csv: one folder per table, source dialect)")
+    deliver = sub.add_parser("deliver", help="bring the core up to date with one more delivery")
+    deliver.add_argument("--exports", required=True)
+    deliver.add_argument("--target", required=True)
+    deliver.add_argument("--name", default=None, help="refuse the delivery if one of this name was loaded")
+    deliver.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    audit = sub.add_parser("audit", help="run all lookups and checks over the published core")
+    audit.add_argument("--target", required=True)
     rep = sub.add_parser("report", help="run one report")
     rep.add_argument("name", choices=report_names())
-    rep.add_argument("--exports", required=True)
+    source = rep.add_mutually_exclusive_group(required=True)
+    source.add_argument("--exports")
+    source.add_argument("--core", metavar="DIR", help="read the newest core published under a load's target")
     rep.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
                      help="a report parameter, e.g. --param email=a@example.com")
     rep.add_argument("--output", default=None)
@@ -126,8 +139,14 @@ def main(argv: list[str] | None = None) -> int:
             print(refused, file=sys.stderr)
             return 2
         return 0
+    if args.command == "deliver":
+        jobs.load_delivery(spark, args.exports, args.target, args.name, args.format).show(truncate=False)
+        return 0
+    if args.command == "audit":
+        jobs.audit_published_core(spark, args.target).show(truncate=False)
+        return 0
     if args.command == "report":
-        df = getattr(jobs, args.name)(spark, args.exports, **params)
+        df = getattr(jobs, args.name)(spark, PublishedCore(spark, args.core) if args.core else args.exports, **params)
         if args.output:
             df.write.mode("errorifexists").parquet(args.output)
         else:

@@ -1,7 +1,9 @@
 """Runnable jobs: each takes a session and the folder holding the raw exports.
 
 A job reads the exports it needs, builds the load lazily and returns the report as
-a DataFrame; nothing is collected. Jobs that write (loads, layouts, ingests) take
+a DataFrame; nothing is collected. Reports that read staged and loaded tables also take a
+:class:`~stagehand.plans.published.PublishedCore` in place of the folder and then load
+nothing. Jobs that write (loads, layouts, ingests) take
 their target folder as a parameter and default to a fresh folder under the shared
 folder the session names for checkpoints.
 """
@@ -14,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans import audits, logs, order_patterns, reports
 from .plans.load import OrderLoad, order_load
+from .plans.published import PublishedCore, audit_core
 from .session import session_time_zone
 from .sources.raw import read_files, read_statement_log
 
 
-def _ld(spark: SparkSession, source_dir: str) -> OrderLoad:
-    return order_load(spark, source_dir)
+def _ld(spark: SparkSession, source: str | PublishedCore) -> OrderLoad | PublishedCore:
+    return source if isinstance(source, PublishedCore) else order_load(spark, source)
 
 
 _LOG_SNAPSHOTS: dict[tuple, DataFrame] = {}
@@ -447,10 +450,45 @@ def run_core_load(spark, source_dir, target, source_format="parquet"):
 def core_load_quarantine(spark, source_dir, target=None, source_format="parquet"):
     """Lenient load: publish rule-passing rows and a quarantine of the rest together."""
     from .plans.core_load import core_load_quarantine as load
-    from .plans.core_load import read_staging
+    from .plans.core_load import read_staging, stage
     root = _target(spark, target, "warehouse")
-    stage_refresh(spark, source_dir, root, source_format)
-    return load(spark, read_staging(spark, root), root)
+    run = stage(spark, _exports(spark, source_dir, source_format), root)
+    return load(spark, read_staging(spark, root, run), root, run)
+
+
+def csv_core_load(spark, source_dir, target=None):
+    """Lenient load of the seven CSV exports as the source writes them.
+
+    Customers need no row number: the first row of a phone is the first in the export.
+    Returns each loaded customer with its position there and the rows loaded for it.
+    """
+    from .plans.core_load import loaded_customers_report, publish_with_quarantine, read_staging, stage
+    root = _target(spark, target, "warehouse")
+    run = stage(spark, _exports(spark, source_dir, "csv"), root)
+    return loaded_customers_report(publish_with_quarantine(spark, read_staging(spark, root, run), root, run))
+
+
+def core_audit_run(spark, source_dir, target=None):
+    """Publish the core and run the eighteen lookups and checks over that version.
+
+    See :func:`audit_published_core` for a core that is already published.
+    """
+    root = _target(spark, target, "warehouse")
+    core_load_quarantine(spark, source_dir, root)
+    return audit_published_core(spark, root)
+
+
+def audit_published_core(spark, root, run=None):
+    """Run all lookups and checks over one published version of the core and tell which checks hold."""
+    import uuid
+    core = PublishedCore(spark, root, run)
+    return audit_core(core, f"{core.root}/audits/{core.run}-{uuid.uuid4().hex[:8]}")
+
+
+def load_delivery(spark, source_dir, target, name=None, source_format="parquet"):
+    """Bring the core under ``target`` up to date with one more delivery of the exports."""
+    from .plans.incremental import apply_delivery
+    return apply_delivery(spark, _exports(spark, source_dir, source_format), target, name)
 
 
 def csv_stage_round_trip(spark, source_dir, target=None):

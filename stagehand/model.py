@@ -14,7 +14,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from .spec import (BLANK_NULL, BOOL_WORD, DECIMAL, DELETION, INSTANT, INT, INT_FLAG, KEY,
-                   LOWER, TIMESTAMP, TRIM, UPPER, Bound, ColumnSpec, TableSpec)
+                   LOWER, RUN_START, TIMESTAMP, TRIM, UPPER, Bound, ColumnSpec, TableSpec)
 
 # Required formats, each matching the whole value (ASCII letter classes).
 EMAIL_PATTERN = r"^[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]+$"
@@ -158,6 +158,7 @@ ORDER_STATUS_HISTORY = TableSpec(
     parent=("order_id", "orders"),
     status_reason=STATUS_REASONS,
     closing_statuses=CLOSING_STATUSES,
+    defaults={"changed_at": RUN_START},
 )
 
 ORDER_AUDIT = TableSpec(

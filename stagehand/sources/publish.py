@@ -11,6 +11,7 @@ output, so no file-system calls are needed. One writer per root is assumed.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+MARKER = "run_id string, tables string, details string"
+
+
 class Publication:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -31,21 +35,25 @@ class Publication:
     def table_path(self, run_id: str, table: str) -> str:
         return f"{self.root}/runs/{run_id}/{table}"
 
-    def publish(self, run_id: str, tables: list[str]) -> None:
-        marker = self.spark.createDataFrame(
-            [(run_id, ",".join(tables))], "run_id string, tables string")
+    def publish(self, run_id: str, tables: list[str], details: dict | None = None) -> None:
+        """Make a run current; ``details`` stay readable with it."""
+        marker = self.spark.createDataFrame([(run_id, ",".join(tables), json.dumps(details or {}))], MARKER)
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_published/{run_id}")
 
     def current_run(self) -> str | None:
         """The newest published run (one small read of the markers), or None."""
         try:
-            markers = self.spark.read.schema("run_id string, tables string").json(
-                f"{self.root}/_published/*")
+            markers = self.spark.read.schema(MARKER).json(f"{self.root}/_published/*")
         except AnalysisException:
             return None
         row = markers.agg(F.max("run_id").alias("run_id")).first()
         return row["run_id"] if row else None
 
+    def details(self, run_id: str) -> dict:
+        """What was recorded when the run was published."""
+        row = self.spark.read.schema(MARKER).json(f"{self.root}/_published/{run_id}").first()
+        return json.loads(row["details"] or "{}")
+
     def read(self, table: str, run_id: str | None = None) -> DataFrame:
         run_id = run_id or self.current_run()
         if run_id is None:

@@ -27,6 +27,9 @@ LOWER = "lower"
 UPPER = "upper"
 BLANK_NULL = "blank_null"
 
+# As a column's default: the time at which the load started.
+RUN_START = "run_start"
+
 CAST_KINDS = (INT, INT_FLAG, BOOL_WORD, DECIMAL, TIMESTAMP, INSTANT, DELETION)
 
 
@@ -97,12 +100,15 @@ class TableSpec:
                 return c
         raise KeyError(name)
 
-    def staging_schema(self) -> str:
-        """DDL of the all-text staging table: keys stay integers, the rest is text."""
+    def staging_schema(self, extra_columns: list[str] | None = None) -> str:
+        """DDL of the all-text staging table: keys stay integers, the rest is text.
+
+        ``extra_columns`` are the export-only columns to include, by default all of them.
+        """
         parts = []
         for c in self.columns:
             parts.append(f"`{c.name}` {'bigint' if c.kind == KEY else 'string'}")
-        for extra in self.extra_export_columns:
+        for extra in self.extra_export_columns if extra_columns is None else extra_columns:
             parts.append(f"`{extra}` bigint")
         return ", ".join(parts)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import shutil
 
 import pyarrow.parquet as pq
@@ -11,7 +13,9 @@ from stagehand import jobs
 
 def test_changed_exports_are_loaded_again(spark, data_dir, scratch_dir):
     folder = f"{scratch_dir}/exports"
-    shutil.copytree(f"{data_dir}/odd", folder, ignore=lambda _, names: [n for n in names if not n.startswith(("raw_", "statement_log"))])
+    os.mkdir(folder)
+    for path in glob.glob(f"{data_dir}/odd/*.parquet"):
+        shutil.copyfile(path, f"{folder}/{os.path.basename(path)}")
     jobs.load_products(spark, folder).count()
     before = jobs.log_off_hours(spark, folder).count()
     for name in ("raw_products", "statement_log"):
