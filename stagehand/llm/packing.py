@@ -22,6 +22,9 @@ from .bins import Filling, pack_sizes
 from .subwords import default_path, encoder
 from .tables import documents, stored, text_of
 
+#: Earlier counts per task and length that are sent to every task; more of them are joined by a shuffle.
+SENT_COUNTS = 1_000_000
+
 PIECES = ("doc_id {id}, piece int, start long, length long, ids_crc32 long, ids array<int>, "
           "task int, nth long")
 
@@ -100,12 +103,15 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, capacity: int = 1024,
     cuts = stored(docs.select(docs[id_col].alias("doc_id"), text_of(docs, text_col).alias("text"))
                   .mapInArrow(pieces, PIECES.format(id=id_type)), "packing")
     by_task = cuts.groupBy("task", "length").agg(F.count("*").alias("n"))
-    counts = np.zeros(capacity + 1, np.int64)
-    for row in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect():  # one row per length
+    counts, n_counts = np.zeros(capacity + 1, np.int64), 0
+    for row in by_task.groupBy("length").agg(F.sum("n").alias("n"), F.count("*").alias("tasks")).collect():  # one row per length
         counts[row.length] = row.n
+        n_counts += row.tasks
     slots = places(pack_sizes(counts, capacity), capacity)
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = by_task.select("task", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    if n_counts <= SENT_COUNTS:  # then no piece moves for its number
+        before = F.broadcast(before)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

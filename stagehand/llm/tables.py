@@ -6,7 +6,9 @@ costs a re-read and not a replay of everything before it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +16,32 @@ from pyspark.sql import functions as F
 from ..session import fresh_dir
 
 
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
+
+@contextmanager
+def noted(paths: list[str]) -> Iterator[None]:
+    """Note in ``paths`` the tables that :func:`stored` writes meanwhile, for :func:`drop_tables`."""
+    token = _noted.set(paths)
+    try:
+        yield
+    finally:
+        _noted.reset(token)
+
+
+def drop_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Delete tables that :func:`stored` wrote and nothing reads any more; empties ``paths``."""
+    while paths:
+        path = spark._jvm.org.apache.hadoop.fs.Path(paths.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once under the shared folder and return the written table."""
     spark = df.sparkSession
     path = fresh_dir(spark, purpose)
+    if _noted.get() is not None:
+        _noted.get().append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
