@@ -485,6 +485,12 @@ def audit_published_core(spark, root, run=None):
     return audit_core(core, f"{core.root}/audits/{core.run}-{uuid.uuid4().hex[:8]}")
 
 
+def core_change_report(spark, root, earlier, later=None):
+    """Every row that differs between two published versions of the core under ``root``."""
+    from .plans.changes import core_changes
+    return core_changes(PublishedCore(spark, root, earlier), PublishedCore(spark, root, later))
+
+
 def load_delivery(spark, source_dir, target, name=None, source_format="parquet"):
     """Bring the core under ``target`` up to date with one more delivery of the exports."""
     from .plans.incremental import apply_delivery

@@ -32,6 +32,18 @@ def test_a_reader_keeps_its_version(spark, data_dir, scratch_dir):
     assert spark_rows(jobs.orphan_orders(spark, core)) == spark_rows(jobs.orphan_orders(spark, folder))
 
 
+def test_changes_between_versions(spark, scratch_dir):
+    CL.publish_with_quarantine(spark, exports(spark, DELIVERIES[0]), scratch_dir)
+    first = PublishedCore(spark, scratch_dir).run
+    customers = [r if r[0] != 2 else (*r[:4], "Areguá", "vip", *r[6:]) for r in DELIVERIES[0]["customers"] if r[0] != 4]
+    more = DELIVERIES[0]["products"] + [DELIVERIES[1]["products"][0]]
+    CL.publish_with_quarantine(spark, exports(spark, DELIVERIES[0] | {"customers": customers, "products": more}), scratch_dir)
+    assert spark_rows(jobs.core_change_report(spark, scratch_dir, first)) == {row: 1 for row in [
+        ("customers", 2, "changed", ("city", "segment")), ("customers", 4, "removed", ()), ("orders", 13, "removed", ()),
+        ("order_items", 103, "removed", ()), ("products", 7, "added", ()), ("order_items", 101, "added", ())]}
+    assert jobs.core_change_report(spark, scratch_dir, first, first).count() == 0
+
+
 def test_absent_columns_take_their_defaults(spark, scratch_dir):
     rows = DELIVERIES[0] | {"order_status_history": [(300, 10, "paid", None, "ops", None)]}
     whole = exports(spark, rows)
