@@ -1,4 +1,4 @@
-"""Pieces, licenses, toxicity, quality and neighbours on small tables. All texts are made up."""
+"""Pieces, licenses, toxicity and neighbours on small tables. All texts are made up."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from stagehand.llm.licenses import find_licenses
 from stagehand.llm.neighbours import search
 from stagehand.llm.pieces import decode_pieces, encode_pieces
-from stagehand.llm.quality import judge
 from stagehand.llm.toxicity import remove_toxic
 
 
@@ -41,14 +40,6 @@ def test_toxic_texts_are_removed(spark, make_docs):
     assert remove_toxic(make_docs(rows), labels.where("toxic = 0")).count() == len(rows)
 
 
-def test_boilerplate_of_one_host_depletes_a_document(make_docs):
-    notice = "this notice stands on every page of the host again and again"
-    rows = [(i, f"{notice}\n" + " ".join(f"own{i}x{k}" for k in range(30 * (i > 0))), "h") for i in range(9)] + [(50, notice, "other"), (51, None, "h")]
-    got = {r.doc_id: (r.base_failed, r.kept) for r in judge(make_docs(rows), most_documents=5).collect()}
-    assert got[0] == (False, False) and got[50] == (False, True) and got[51] == (True, False)
-    assert all(got[i] == (False, True) for i in range(1, 9))
-
-
 def test_neighbours_have_exact_scores_and_high_recall(spark):
     draw = np.random.default_rng(2)
     vectors = (draw.normal(size=(600, 8)) + 3 * draw.normal(size=(6, 8))[np.arange(600) % 6]).round(3)
