@@ -86,10 +86,11 @@ def judge(docs: DataFrame, most_documents: int = 50, least_left: float = 0.5, le
                     lambda line: ~F.coalesce(F.array_contains("removed", line_key(host, line)), F.lit(False)))
     clean = F.when(F.col("removed").isNull(), F.col(f"rec.`{text_col}`").cast("string")).otherwise(F.array_join(left, "\n"))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    return (judged.withColumns({"clean_text": clean, "words_left": F.col("n_words") - F.coalesce("lost", F.lit(0)),
-                                "base_failed": failed})
-            .withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= least_left * F.col("n_words")))
-            .select("rec", "clean_text", *COUNTS, "words_left", "base_failed", "kept"))
+    words_left = F.col("n_words") - F.coalesce("lost", F.lit(0))
+    kept = ~failed & (words_left >= least_left * F.col("n_words"))
+    # One projection, so that a text nobody reads is left out before the join.
+    return judged.select("rec", clean.alias("clean_text"), *COUNTS, words_left.alias("words_left"),
+                         failed.alias("base_failed"), kept.alias("kept"))
 
 
 def remove_boilerplate(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
