@@ -1,11 +1,12 @@
 """Remove personal data and the terms that give it away.
 
-Addresses and numbers with a fixed form are found by patterns. A term beside them can
-still reveal whom they belong to. How strongly is estimated from the corpus: the
-pointwise mutual information of term and protected value, divided by the information of
-the value itself, is 1 for a term that occurs only with it. Terms above a threshold are
-removed too. Copies of one passage count once, so that frequent copying does not look
-like a close relation.
+Addresses and numbers with a fixed form are found by patterns. Other words of a text can
+still reveal whom they belong to. How strongly is estimated from the corpus: the pointwise
+mutual information of a word and a protected value over whole texts, divided by the
+information of meeting both, is 1 for a word that occurs in the same texts as the value
+and 0 for an unrelated one. Words above a threshold are removed wherever they stand in
+texts that hold the value. Equal texts count once, so that copying does not change how
+close a word and a value look.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-TERM = r"\p{L}{4,}+"
+LETTER = r"[\p{L}\p{M}]"
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
@@ -44,7 +45,7 @@ def valid(kind: str, value: Column) -> Column:
             "phone": F.length(digits).between(9, 15)}[kind]
 
 
-def located(text: Column, matches: Column, pattern: str, kind: str) -> Column:
+def located(text: Column, matches: Column, pattern: str | Column, kind: str) -> Column:
     """``matches`` of ``pattern`` with their places in code points, from the gaps between them."""
     gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
@@ -77,53 +78,66 @@ def with_spans(texts: DataFrame) -> DataFrame:
             .withColumn("spans", F.concat(*map(spans, PATTERNS))).drop(*(f"_{kind}" for kind in PATTERNS)))
 
 
-def revealing_terms(texts: DataFrame, threshold: float, least_contexts: int, reach: int) -> DataFrame:
-    """``row, terms``: spans of terms beside a protected value that disclose it.
-
-    ``texts`` has ``row, text, spans``. A term is a word of four letters or more within
-    ``reach`` characters of the value.
-    """
-    begin = F.greatest(F.col("span.start") - reach, F.lit(0))
-    near = (texts.where(F.size("spans") > 0).select("row", "text", F.explode("spans").alias("span"))
-            .select("row", "span", begin.alias("begin"),
-                    F.expr(f"substring(text, greatest(span.start - {reach}, 0) + 1, span.end + {reach} - greatest(span.start - {reach}, 0))").alias("text")))
-    terms = (near.withColumn("found", F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))
-             .select("row", "span", "begin", F.length("text").alias("width"), F.xxhash64("text").alias("context"),
-                     F.explode(located(F.col("text"), F.col("found"), TERM, "term")).alias("term"))
-             .where((F.col("term.start") > 0) & (F.col("term.end") < F.col("width")))
-             .select("row", F.xxhash64("span.value").alias("entity"), "context", F.lower("term.value").alias("word"),
-                     (F.col("begin") + F.col("term.start")).alias("start"), (F.col("begin") + F.col("term.end")).alias("end"),
-                     "term.value", F.col("span.start").alias("from"), F.col("span.end").alias("to"))
-             .where((F.col("end") <= F.col("from")) | (F.col("start") >= F.col("to"))))
-    terms = stored(terms, "privacy-terms")
-    joint = (terms.select("entity", "word", "context").distinct().groupBy("entity", "word")
-             .agg(F.count("*").alias("joint")).where(F.col("joint") >= least_contexts))
-    entities = terms.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    words = (texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("word"))
-             .groupBy(F.xxhash64("word").alias("word_hash")).agg(F.count("*").alias("with_word")))
-    total = texts.agg(F.sum(F.length("text"))).first()[0] or 1
-    contexts = total / (2 * reach)  # as many contexts of this width as the corpus holds
-    information = -F.log(F.least(F.col("with_entity") / contexts, F.lit(0.999999)))
-    mutual = F.log(F.col("joint") * contexts / (F.col("with_entity") * F.greatest("with_word", "joint")))
-    revealing = (joint.join(entities, "entity").withColumn("word_hash", F.xxhash64("word")).join(words, "word_hash")
-                 .where(mutual >= threshold * information).select("entity", "word"))
-    span = F.struct(F.lit("term").alias("kind"), F.col("start").cast("int").alias("start"),
-                    F.col("end").cast("int").alias("end"), "value")
-    return (terms.join(revealing, ["entity", "word"]).groupBy("row")
-            .agg(F.array_sort(F.collect_set(span)).alias("terms")))
-
-
-def find_private(docs: DataFrame, threshold: float = 0.8, least_contexts: int = 3, reach: int = 60,
-                 text_col: str = "text") -> DataFrame:
+def with_entities(texts: DataFrame) -> DataFrame:
+    """Add ``spans``, ``entities`` (a hash of each protected value) and ``copy``, equal for equal texts."""
+    plain = lambda s: F.when(s["kind"] == "email", F.lower(s["value"])).otherwise(F.regexp_replace(s["value"], "[^0-9.]", ""))
+    return (with_spans(texts).withColumn("copy", F.xxhash64("text"))
+            .withColumn("entities", F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["kind"], plain(s))))))
+
+
+def distinct_words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"{LETTER}++"), F.lit(0)))
+
+
+def revealing_words(texts: DataFrame, threshold: float, least_texts: int) -> DataFrame:
+    """``entity, word``: the words that disclose a protected value, from ``row, text, copy, entities``."""
+    total = texts.select("copy").distinct().count()
+
+    def close(joint, entity, word):
+        """Whether the normalised information reaches the threshold; rises with ``joint``."""
+        both, apart = F.log(joint), F.log(entity) + F.log(word)
+        needed = (1 + threshold) * both + (1 - threshold) * F.log(F.lit(total)) + 1e-9
+        return (needed >= apart) & (both + F.log(F.lit(total)) > apart + 1e-9)
+
+    holders = (texts.where(F.size("entities") > 0).groupBy("copy").agg(F.min(F.struct("row", "entities")).alias("x"))
+               .select("x.row", F.explode("x.entities").alias("entity")))
+    known = holders.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= least_texts)
+    holders = stored(holders.join(known, "entity"), "privacy-holders")
+    words = stored(texts.join(holders.select("row").distinct(), "row")
+                   .select("row", F.explode(distinct_words(F.col("text"))).alias("word")), "privacy-words")
+    # Texts that hold a value give a lower bound for the texts with a word. With it, most
+    # words are too frequent or too rare for a value before the two are ever paired.
+    seen = words.groupBy("word").agg(F.count("*").alias("seen")).where(F.col("seen") >= least_texts)
+    possible = close(F.least("seen", "with_entity"), F.col("with_entity"), F.col("seen"))
+    pairs = (words.join(seen, "word").join(holders, "row").where(possible)
+             .groupBy("entity", "word", "with_entity", "seen").agg(F.count("*").alias("joint"))
+             .where((F.col("joint") >= least_texts) & close(F.col("joint"), F.col("with_entity"), F.col("seen"))))
+    pairs = stored(pairs, "privacy-pairs")
+    wanted = stored(pairs.select("word").distinct(), "privacy-candidates")
+    everywhere = (texts.select("copy", F.explode(distinct_words(F.col("text"))).alias("word")).join(wanted, "word")
+                  .distinct().groupBy("word").agg(F.count("*").alias("with_word")))
+    return (pairs.join(everywhere, "word").where(close(F.col("joint"), F.col("with_entity"), F.col("with_word")))
+            .select("entity", "word"))
+
+
+def find_private(docs: DataFrame, threshold: float = 0.8, least_texts: int = 3, text_col: str = "text") -> DataFrame:
     """``rec, text, spans, terms``: the input row, its text, personal data and revealing terms.
 
-    Spans count code points from 0, ends excluded. Missing and empty texts have none;
-    repeated rows stay; an empty table gives no rows.
+    Spans count code points from 0, ends excluded. A term is a whole word of any length,
+    outside the spans, that shares at least ``least_texts`` different texts with a value of
+    this text and reaches ``threshold``. Missing and empty texts have none; repeated rows
+    stay; an empty table gives no rows.
     """
-    spans = numbered(docs, "privacy", text_col, with_spans)
-    terms = revealing_terms(spans, threshold, least_contexts, reach)
-    return (with_text(spans.drop("text").join(terms, "row", "left").drop("row"), text_col)
-            .withColumn("terms", F.coalesce("terms", F.array().cast(SPAN))))
+    texts = numbered(docs, "privacy", text_col, with_entities)
+    revealing = stored(revealing_words(texts, threshold, least_texts), "privacy-revealing")
+    words = (texts.select("row", F.explode("entities").alias("entity")).join(revealing, "entity")
+             .groupBy("row").agg(F.array_join(F.array_sort(F.collect_set("word")), "|").alias("words")))
+    found = with_text(texts.select("row", "rec", "spans").join(words, "row", "left"), text_col)
+    pattern = F.concat(F.lit(f"(?iu)(?<!{LETTER})(?:"), "words", F.lit(f")(?!{LETTER})"))
+    places = located(F.col("text"), F.regexp_extract_all("text", pattern, F.lit(0)), pattern, "term")
+    outside = lambda term: ~F.exists("spans", lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"]))
+    terms = F.when(F.col("words").isNotNull(), F.filter(places, outside)).otherwise(F.array().cast(SPAN))
+    return found.select("rec", "text", "spans", terms.alias("terms"))
 
 
 def sanitise(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:

@@ -37,3 +37,18 @@ def test_terms_that_only_occur_beside_a_value_are_removed(make_docs):
     assert len(clean) == len(rows)
     assert all("Zorblatt" not in clean[i] and "[EMAIL]" in clean[i] and "common words" in clean[i] for i in range(6))
     assert all(clean[i] == text for i, text in rows if i >= 10)
+
+
+def test_a_name_goes_everywhere_in_texts_that_hold_the_value(make_docs):
+    def filler(i):
+        return " ".join(f"word{chr(97 + (i * k) % 23)}" for k in range(1, 60))
+    held = ["Zorblatt: {} zed@mail.test", "zed@mail.test {} signed Zorblatt", "{0} ZED@mail.test {0} thanks, Bo Zorblatt",
+            "Bo {0} zed@mail.test {0} Zorblatt", "Bo and zorblatt {} zed@mail.test"]
+    rows = [(i, held[i % 5].format(filler(i % 5))) for i in range(500)]  # five texts, each a hundred times
+    rows += [(1000 + i, filler(i) + f" thanks signed and {i}") for i in range(300)] + [(2000, "Zorblatt " + filler(3)), (2001, ""), (2002, None)]
+    docs = make_docs(rows).selectExpr("*", "1 as row", "'x' as entities", "'y' as words")
+    clean = {r.doc_id: r.text for r in sanitise(docs).collect()}
+    for i in range(500):
+        assert not re.search(r"zorblatt|\bbo\b|zed", clean[i], re.I) and filler(i % 5) in clean[i]
+    assert all(clean[i] == text for i, text in rows if i >= 1000)
+    assert sanitise(docs.limit(0)).count() == 0
