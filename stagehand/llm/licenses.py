@@ -3,8 +3,8 @@
 Hashes of all runs of two words are joined with their positions in the notice templates.
 A hit votes for the diagonal "position in the text minus position in the template", so a
 copy of a notice collects its votes on one diagonal, and one with words put in or left
-out on neighbouring ones. Those are merged into a span, which is accepted when it holds
-enough of the template.
+out on neighbouring ones. Those are merged into a span. It is accepted when enough runs of
+the template stand there in the template's own order.
 """
 
 from __future__ import annotations
@@ -14,23 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .license_texts import NOTICES, PHRASES
 from .tables import documents, text_of
 from .words import ALPHANUMERIC, slices, split_words, windows
 
-#: Phrases that are reported at every place where their words stand in a row.
-PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Notices that are also found when some of their words differ.
-NOTICES = {
-    "licensed under the apache license version 2 0": "apache-2.0",
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this work is licensed under the gnu general public license version 3": "gpl-3.0",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
-    "licensed under cc by nc 4 0": "cc-by-nc-4.0",
-    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by-4.0",
-}
 RUN = 2
+SPANS = "array<struct<label:string,exact:boolean,first:int,last:int,share:double>>"
 
 
 def runs(text: Column) -> Column:
@@ -62,15 +51,48 @@ def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[st
     return spark.createDataFrame(rows, "run long, template int, at int, label string, exact boolean, size int")
 
 
+def longest_copy(hits: list[tuple[int, int]], size: int) -> tuple[int, int, int]:
+    """Number of runs, first and last word of the best copy of a template of ``size`` runs.
+
+    ``hits`` are pairs of the place in the text and the place in the template. Both rise
+    within a copy, which is less than twice as long as the template.
+    """
+    longest, best = 2 * (size + RUN - 1), (0, 0, 0)
+    runs, start = np.zeros(size, np.int64), np.full(size, -longest)  # best copy so far by its last run
+    for place, at in sorted(hits, key=lambda hit: (hit[0], -hit[1])):
+        usable = np.where(place + RUN - 1 - start[:at] < longest, runs[:at], 0)
+        before = int(usable.argmax()) if at else 0
+        n, first = (int(usable[before]) + 1, int(start[before])) if at and usable[before] else (1, place)
+        if n >= runs[at] or place + RUN - 1 - start[at] >= longest:
+            runs[at], start[at] = n, first
+        if n > best[0]:
+            best = n, first, place + RUN - 1
+    return best
+
+
+def verified(candidates: Column, least: float) -> Column:
+    """The spans among ``candidates`` that hold the share ``least`` of their template in its order."""
+    def verify(spans):
+        found = []
+        for s in spans:
+            hits = [(d.diagonal + at, at) for d in s.diagonals for at in d.ats]
+            n, first, last = longest_copy(hits, s.size)
+            if n >= (s.size if s.exact else least * s.size):
+                found.append((s.label, s.exact, first, last, n / s.size))
+        return found
+    return F.udf(verify, SPANS)(candidates)
+
+
 def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
                   least: float = 0.7, drift: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_words, spans`` per row of ``docs``.
 
     ``spans`` is an array of ``label, exact, first, last, share``: word positions of the
     first and last word of a span and the share of the template found there. Phrases have
-    share 1. A notice's span joins diagonals at most ``drift`` apart and needs the share
-    ``least``. Texts without words, missing or empty, have no spans; an empty table gives
-    no rows; rows with repeated or missing ids stay apart.
+    share 1. A notice's span joins diagonals at most ``drift`` or an eighth of the template
+    apart, is the best copy on them and needs the share ``least``. Texts without words,
+    missing or empty, have no spans; an empty table gives no rows; rows with repeated or
+    missing ids stay apart.
     """
     spark = docs.sparkSession
     # The templates are a fixed list, so their size does not depend on the data.
@@ -81,21 +103,18 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     hits = (texts.select("row", "doc_id", "out.n_words", F.posexplode_outer("out.runs").alias("place", "run"))
             .join(templates, "run", "left")
             .groupBy(*key, "template", "label", "exact", "size", (F.col("place") - F.col("at")).alias("diagonal"))
-            .agg(F.count("run").alias("votes"), F.min("at").alias("low"), F.max("at").alias("high")))
+            .agg(F.collect_list("at").alias("ats")))
     # A text has one row here even without a hit, with a missing template.
     order = Window.partitionBy(*key, "template").orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > drift)
+    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > F.greatest(F.lit(drift), F.col("size") / 8))
     spans = (hits.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("new").over(order))
              .groupBy(*key, "template", "label", "exact", "size", "span")
-             .agg(F.sum("votes").alias("votes"), F.min(F.col("diagonal") + F.col("low")).alias("first"),
-                  F.max(F.col("diagonal") + F.col("high") + RUN - 1).alias("last")))
-    share = F.least(F.col("votes") / F.col("size"), F.lit(1.0))
-    # A span much longer than its template has its votes scattered over other text.
-    dense = F.col("last") - F.col("first") < 2 * (F.col("size") + RUN - 1)
-    found = F.when(share.isNotNull() & dense & (share >= F.when(F.col("exact"), 1.0).otherwise(least)),
-                   F.struct("label", "exact", "first", "last", share.alias("share")))
-    return spans.groupBy(*key).agg(F.collect_list(found).alias("spans")).drop("row")
+             .agg(F.sum(F.size("ats")).alias("votes"), F.collect_list(F.struct("diagonal", "ats")).alias("diagonals")))
+    enough = F.col("votes") >= F.when(F.col("exact"), F.col("size")).otherwise(least * F.col("size"))
+    candidate = F.when(enough, F.struct("label", "exact", "size", "diagonals"))
+    return (spans.groupBy(*key).agg(F.collect_list(candidate).alias("candidates"))
+            .select("doc_id", "n_words", verified(F.col("candidates"), least).alias("spans")))
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import sentencepiece
 from pyspark.sql import functions as F
 
+from stagehand.llm.license_texts import MIT
 from stagehand.llm.licenses import find_licenses
 from stagehand.llm.neighbours import search
 from stagehand.llm.pieces import decode_pieces, encode_pieces
@@ -31,6 +32,19 @@ def test_licenses_exact_and_altered(make_docs):
     assert got == {1: [("cc-by", 3, 4), ("cc-by", 5, 6), ("reserved", 0, 2)], 2: [("apache-2.0", 0, 8)], 3: [], 4: []}
 
 
+def test_license_labels_need_the_order_of_the_template(make_docs):
+    altered = MIT.split()
+    altered[20:24] = ["some", "other", "words", "were", "put", "here"]
+    del altered[90:97]
+    rows = [(1, "Ratings 4.0, 4.0, 4.0, 4.0, 4.0 stars"), (2, "version 2.0 2.0 2.0 2.0 2.0 2.0 2.0 license"),
+            (3, " ".join(["prose"] * 50 + altered + ["4.0"] * 9)), (4, " ".join(reversed(MIT.split()))), (5, "4.0 " * 20_000 + "cc by")]
+    spans = {r.doc_id: r.spans for r in find_licenses(make_docs(rows)).collect()}
+    assert [[s.label for s in spans[i]] for i in (1, 2, 4, 5)] == [[], [], [], ["cc-by"]]
+    whole = max(spans[3], key=lambda s: s.last - s.first)
+    assert {s.label for s in spans[3]} == {"mit"} and whole.first == 50 and whole.share > 0.8
+    assert find_licenses(make_docs([])).count() == 0
+
+
 def test_toxic_texts_are_removed(spark, make_docs):
     draw = np.random.default_rng(1)
     rows = [(i, " ".join(f"word{w}" for w in draw.integers(0, 300, 40)) + (" grumbleword" * (i % 8 == 0))) for i in range(400)]
