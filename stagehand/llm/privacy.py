@@ -130,8 +130,9 @@ def find_private(docs: DataFrame, threshold: float = 0.8, least_texts: int = 3,
     """
     texts = numbered(docs, "privacy", text_col, with_entities)
     revealing = stored(revealing_words(texts, threshold, least_texts), "privacy-revealing")
-    words = (texts.select("row", F.explode("entities").alias("entity")).join(revealing, "entity")
-             .groupBy("row").agg(F.array_join(F.array_sort(F.collect_set("word")), "|").alias("words")))
+    # Stored, so that its size is known and a small table need not move the texts.
+    words = stored(texts.select("row", F.explode("entities").alias("entity")).join(revealing, "entity")
+                   .groupBy("row").agg(F.array_join(F.array_sort(F.collect_set("word")), "|").alias("words")), "privacy-rows")
     found = with_text(texts.select("row", "rec", "spans").join(words, "row", "left"), text_col)
     pattern = F.concat(F.lit(f"(?iu)(?<!{LETTER})(?:"), "words", F.lit(f")(?!{LETTER})"))
     places = located(F.col("text"), F.regexp_extract_all("text", pattern, F.lit(0)), pattern, "term")
