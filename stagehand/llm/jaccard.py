@@ -8,7 +8,8 @@ and verified.
 
 Shingles are counted in packed form: a task sends, per range of hashes, one row with the
 hashes and the documents they belong to. Only shingles that several documents hold come
-back, which is all that prefixes and intersections need.
+back, which is all that prefixes and intersections need. They come back as numbers of
+their own, given by the whole 64-bit hash.
 
 Components are found first. Many near copies of one text would make as many pairs as their
 square, so each group is first linked with the group it shares most with, and after that
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.clusters import components_of_links
-from .tables import documents, numbered, stored, text_of
+from .tables import documents, drop_tables, noted, numbered, stored, text_of
 from .words import slices, split_words, windows
 
 SLICE = 2_000_000
@@ -83,13 +84,13 @@ def shared_shingles(docs: DataFrame, id_col: str, text_col: str, width: int, per
                 own = ((shingle >> np.uint64(32)) % np.uint64(ranges)).astype(np.int64)
                 order = np.argsort(own, kind="stable")
                 ends = np.searchsorted(own[order], np.arange(ranges + 1))
-                doc16, low = doc[order].astype(np.uint16), shingle[order].astype(np.uint32)
+                doc16, whole = doc[order].astype(np.uint16), shingle[order]
                 used = np.flatnonzero(np.diff(ends))
                 cut = lambda a: [a[ends[r]:ends[r + 1]].tobytes() for r in used]
                 # The documents themselves travel in a range of their own.
                 yield packed([-1 - number, *used], [number] * (len(used) + 1),
                              [part.column("id").to_numpy().tobytes(), *cut(doc16)],
-                             [np.bincount(doc, minlength=part.num_rows).astype(np.int64).tobytes(), *cut(low)],
+                             [np.bincount(doc, minlength=part.num_rows).astype(np.int64).tobytes(), *cut(whole)],
                              [b""] * (len(used) + 1))
                 number += 1
 
@@ -97,13 +98,14 @@ def shared_shingles(docs: DataFrame, id_col: str, text_col: str, width: int, per
         if table.column("range")[0].as_py() < 0:
             return table
         rows = table.to_pylist()
-        tokens = [np.frombuffer(r["tokens"], np.uint32) for r in rows]
-        _, index, number = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
-        number = number[index].astype(np.uint32)
+        hashes = [np.frombuffer(r["tokens"], np.uint64) for r in rows]
+        # A shingle's place among the sorted hashes of its range is its number from here on.
+        _, index, held = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        index, held = index.astype(np.uint32), held[index].astype(np.uint32)
         out, at = [], 0
-        for row, own in zip(rows, tokens):
-            times = number[at:at + len(own)]
-            at += len(own)
+        for row, size in zip(rows, map(len, hashes)):
+            own, times = index[at:at + size], held[at:at + size]
+            at += size
             if (shared := times > 1).any():
                 out.append((row["range"], row["slice"], np.frombuffer(row["docs"], np.uint16)[shared].tobytes(),
                             own[shared].tobytes(), times[shared].tobytes()))
@@ -261,9 +263,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     are whole numbers; rows with a repeated id are compared like others, and a missing id
     counts as none when the smallest is taken. An empty table gives no rows.
     """
+    spark, passing = docs.sparkSession, []
     sets = shared_shingles(docs, id_col, text_col, width, percent)
     equal = equal_sets(sets)
-    found = stored(similar_components(sets, equal, percent), "jaccard-found")
+    with noted(passing):
+        components = similar_components(sets, equal, percent)
+    found = stored(components, "jaccard-found")
+    drop_tables(spark, passing)
     links = link_counts(sets, equal, found, percent)
     known = F.when(F.col("id") != NO_ID, F.col("id"))
     rows = (sets.select("row", known.alias("doc_id"), F.col("n").alias("n_shingles"))

@@ -101,12 +101,12 @@ def split_words(texts: pa.Array, table: np.ndarray = SPACED) -> Words:
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows of ``batch`` with about ``size`` bytes of text each."""
+    """Consecutive rows of ``batch`` with about ``size`` bytes of text each, and at most 65,536 rows."""
     texts = batch.column(column).cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     at = 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
+        to = min(at + 65_536, max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1))
         yield batch.slice(at, to - at)
         at = to
 

@@ -67,3 +67,8 @@ def test_one_of_each_group_stays(make_docs):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "no id"), (1, "other"), (2, text), (3, "unique")]
     assert near_duplicates(make_docs([])).count() == 0
+
+
+def test_texts_whose_hashes_agree_in_half_their_bits_are_not_linked(make_docs):
+    rows = [(1, "item 419380566320 sold 71801"), (2, "item 508286391062 sold 162018"), (3, "Item 419380566320 sold 71801")]
+    assert {r.doc_id: (r.component_id, r.n_links) for r in near_duplicates(make_docs(rows)).collect()} == {1: (1, 1), 2: (2, 0), 3: (1, 1)}
