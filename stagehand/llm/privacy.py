@@ -89,6 +89,20 @@ def distinct_words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"{LETTER}++"), F.lit(0)))
 
 
+def texts_with_words(texts: DataFrame) -> DataFrame:
+    """``word, with_word``: how many different texts hold each word, from ``row, text, copy``.
+
+    Rows are counted inside their task, so that no row for each text and word is moved;
+    what the later copies of a text add is then taken off through one of its rows.
+    """
+    copied = stored(texts.groupBy("copy").agg(F.min("row").alias("row"), (1 - F.count("*")).alias("n")).where("n < 0")
+                    .select("row", "n"), "privacy-copied")
+    word = F.explode(distinct_words(F.col("text"))).alias("word")
+    counts = lambda rows: rows.select(word, "n").groupBy("word").agg(F.sum("n").alias("n"))
+    return (counts(texts.withColumn("n", F.lit(1).cast("long"))).union(counts(texts.join(copied, "row")))
+            .groupBy("word").agg(F.sum("n").alias("with_word")))
+
+
 def revealing_words(texts: DataFrame, threshold: float, least_texts: int) -> DataFrame:
     """``entity, word``: the words that disclose a protected value, from ``row, text, copy, entities``."""
     total = texts.select("copy").distinct().count()
@@ -113,10 +127,7 @@ def revealing_words(texts: DataFrame, threshold: float, least_texts: int) -> Dat
              .groupBy("entity", "word", "with_entity", "seen").agg(F.count("*").alias("joint"))
              .where((F.col("joint") >= least_texts) & close(F.col("joint"), F.col("with_entity"), F.col("seen"))))
     pairs = stored(pairs, "privacy-pairs")
-    wanted = stored(pairs.select("word").distinct(), "privacy-candidates")
-    everywhere = (texts.select("copy", F.explode(distinct_words(F.col("text"))).alias("word")).join(wanted, "word")
-                  .distinct().groupBy("word").agg(F.count("*").alias("with_word")))
-    return (pairs.join(everywhere, "word").where(close(F.col("joint"), F.col("with_entity"), F.col("with_word")))
+    return (pairs.join(texts_with_words(texts), "word").where(close(F.col("joint"), F.col("with_entity"), F.col("with_word")))
             .select("entity", "word"))
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from stagehand.llm.privacy import find_private, sanitise
+from pyspark.sql import functions as F
+
+from stagehand.llm.privacy import find_private, sanitise, texts_with_words
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -52,3 +54,9 @@ def test_a_name_goes_everywhere_in_texts_that_hold_the_value(make_docs):
         assert not re.search(r"zorblatt|\bbo\b|zed", clean[i], re.I) and filler(i % 5) in clean[i]
     assert all(clean[i] == text for i, text in rows if i >= 1000)
     assert sanitise(docs.limit(0)).count() == 0
+
+
+def test_words_are_counted_once_per_different_text(make_docs):
+    texts = ["one two two", "one two two", "ONE three", "", "two", "one two two", "two", "1 2 3"]
+    rows = make_docs(list(enumerate(texts))).select(F.col("doc_id").alias("row"), "text", F.xxhash64("text").alias("copy"))
+    assert {r.word: r.with_word for r in texts_with_words(rows).collect()} == {"one": 2, "two": 2, "three": 1}
