@@ -31,7 +31,8 @@ _WRITING = {"stage_refresh", "core_load", "run_core_load", "core_load_quarantine
             "csv_core_load", "core_audit_run", "audit_published_core", "load_delivery", "core_change_report",
             "csv_stage_round_trip", "write_key_layout", "write_filter_layout",
             "statement_log_ingest", "customer_merge_new_export", "stream_customer_load",
-            "stream_log_alerts", "stream_status_history_ingest", "statement_log_lines"}
+            "stream_log_alerts", "stream_status_history_ingest", "statement_log_lines",
+            "order_records", "core_analyst_copy"}
 
 
 def report_names() -> list[str]:

@@ -14,7 +14,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import audits, logs, order_patterns, reports
+from .plans import audits, logs, order_patterns, reports, sales
 from .plans.load import OrderLoad, order_load
 from .plans.published import PublishedCore, audit_core
 from .session import session_time_zone
@@ -595,3 +595,31 @@ def status_sequence_violations(spark, source_dir):
 def products_bought_together(spark, source_dir, min_orders=2):
     """Pairs of products held by the same orders, with how much more often than chance."""
     return order_patterns.products_bought_together(_ld(spark, source_dir), min_orders)
+
+
+# ------------------------------------------------------------- sales and order records
+
+def sales_cube(spark, source_dir):
+    """Sales by month, category, city and channel, with every subtotal ready."""
+    return sales.sales_cube(_ld(spark, source_dir))
+
+
+def customer_cohort_retention(spark, source_dir):
+    """Per month of first order and later month: how many of its customers order again."""
+    return sales.customer_cohort_retention(_ld(spark, source_dir))
+
+
+def open_orders_by_day(spark, source_dir, first_day="2024-01-01", last_day="2026-12-31"):
+    """Orders waiting in each open status at the end of each UTC day."""
+    return sales.open_orders_by_day(_ld(spark, source_dir), session_time_zone(spark), first_day, last_day)
+
+
+def order_records(spark, source_dir, target=None):
+    """Write one JSON record per order with all that belongs to it; returns the records."""
+    return sales.write_order_records(spark, _ld(spark, source_dir), _target(spark, target, "order_records") + "/orders")
+
+
+def core_analyst_copy(spark, source_dir, target=None, secret=None):
+    """Publish a copy of the core with pseudonymous customers; returns those customers."""
+    from .plans.pseudonyms import core_analyst_copy as copy
+    return copy(spark, _ld(spark, source_dir), _target(spark, target, "analyst_copy"), secret)

@@ -773,3 +773,29 @@ GROUP BY table_name
 UNION ALL
 SELECT table_name, 'unique', column_name, sum(occurrences)::BIGINT FROM (""" + UNIQUE_VIOLATIONS_SQL + """)
 GROUP BY table_name, column_name"""
+
+
+# ------------------------------------------------------------------ sales and backlogs
+
+SALES_CUBE_SQL = CORE_TABLES + """
+SELECT o.currency, date_trunc('month', o.order_datetime)::DATE AS month, p.category, c.city, o.channel,
+       count(DISTINCT o.order_id) AS orders, count(DISTINCT c.customer_id) AS customers,
+       sum(i.quantity)::BIGINT AS units, sum(i.line_total)::DECIMAL(20,2) AS revenue
+FROM i_core i JOIN o_core o USING (order_id) JOIN c_core c USING (customer_id) JOIN p_core p ON p.product_id = i.product_id
+GROUP BY o.currency, CUBE (date_trunc('month', o.order_datetime)::DATE, p.category, c.city, o.channel)"""
+
+CUSTOMER_COHORT_RETENTION_SQL = CORE_TABLES + """
+, months AS (SELECT DISTINCT customer_id, date_trunc('month', order_datetime)::DATE AS month FROM o_core),
+cohorts AS (SELECT customer_id, min(month) AS cohort FROM months GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+SELECT cohort, date_diff('month', cohort, month)::INT AS months_later, count(*) AS customers, cohort_size,
+       count(*) / cohort_size AS share
+FROM months JOIN cohorts USING (customer_id) JOIN sizes USING (cohort) GROUP BY cohort, month, cohort_size"""
+
+OPEN_ORDERS_BY_DAY_SQL = CORE_TABLES + """
+, days AS (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2026-12-31', INTERVAL 1 DAY))::DATE AS day),
+spans AS (SELECT status, changed_at, lead(changed_at) OVER (PARTITION BY order_id ORDER BY changed_at, status_history_id) AS ended
+          FROM h_core)
+SELECT day, status, count(*) AS orders FROM days JOIN spans
+ON changed_at < (day + 1)::TIMESTAMP AND (ended IS NULL OR ended >= (day + 1)::TIMESTAMP)
+WHERE status IN ('created', 'paid', 'packed', 'shipped') GROUP BY day, status"""

@@ -54,6 +54,9 @@ CASES = [
     ("cascade_drop_trace", S.CASCADE_DROP_TRACE_SQL),
     ("phone_duplicates", S.PHONE_DUPLICATES_SQL),
     ("duplicate_rows_report", S.DUPLICATE_ROWS_REPORT_SQL),
+    ("sales_cube", S.SALES_CUBE_SQL),
+    ("customer_cohort_retention", S.CUSTOMER_COHORT_RETENTION_SQL),
+    ("open_orders_by_day", S.OPEN_ORDERS_BY_DAY_SQL),
 ]
 
 # Jobs that write or stream, checked once at one scale (each writes its own folder).
