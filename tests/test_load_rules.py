@@ -200,3 +200,12 @@ def test_row_outcomes_and_strict_table_load(spark, data_dir):
     with pytest.raises(LoadRefused) as refused:
         jobs.load_orders(spark, folder, strict=True)
     assert "orders." in str(refused.value)
+
+
+def test_rows_are_not_shuffled_to_find_a_few_repeated_keys(spark):
+    sku = ("SKU-0000000001", "Kettle", "home", "Delta", "2.00", "1.00", "2025-01-01 10:00:00", "true", None)
+    ld = _load(spark, products=[(1, *sku), (1, *sku), (2, "SKU-0000000002", *sku[1:])])
+    settled = ld._prepare("products")[1]
+    assert "SortMergeJoin" not in settled._jdf.queryExecution().sparkPlan().toString()
+    repeated = {r["product_id"] for r in settled.collect() if "primary_key" in [b["rule"] for b in r["_breaks"]]}
+    assert repeated == {1}
