@@ -209,3 +209,13 @@ def test_rows_are_not_shuffled_to_find_a_few_repeated_keys(spark):
     assert "SortMergeJoin" not in settled._jdf.queryExecution().sparkPlan().toString()
     repeated = {r["product_id"] for r in settled.collect() if "primary_key" in [b["rule"] for b in r["_breaks"]]}
     assert repeated == {1}
+
+
+def test_orphan_causes_join_each_child_table_once(spark):
+    order = ("2025-01-01 00:00:00", "web", "pyg", "paid", "true", None, "10.00")
+    ld = _load(spark, customers=[_cust(1, "+595981000001"), _cust(2, "bad"), _cust(2, "bad", src=3)],
+               orders=[(10, 1, *order), (11, 2, *order), (12, 3, *order), (13, None, *order)])
+    causes = audits.orphan_causes(ld)
+    assert sorted((r["row_id"], r["cause"]) for r in causes.collect()) == [
+        (11, "parent_rejected"), (12, "parent_missing"), (13, "null_parent")]
+    assert causes._jdf.queryExecution().analyzed().toString().count("Join LeftOuter") == 5
