@@ -1,15 +1,14 @@
 """Score documents with a language model trained on the corpus, and with word counts.
 
-The model is trained in parallel: passages drawn from all training texts are dealt out in
-shards of bounded size, each task trains a copy of the model on its shard, and the copies
-are averaged before the next round. Scoring reads every text once. The same pass sends
+The model is trained in parallel on all training texts: they are dealt out in shards of
+bounded size, each task trains a copy of the model on its shard, and the copies are
+averaged before the next round takes other shards. Scoring reads every text once. The same pass sends
 the text's distinct words, packed by ranges of their hashes, to be counted over all
 training texts; back comes one sum per text and range.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .attention import TABLES, emissions, log_probabilities, new_model, train
+from .attention import STEP, TABLES, emissions, log_probabilities, new_model, train
 from .subwords import default_path, encoder
 from .tables import documents, stored, text_of
 from .words import slices, split_words
@@ -26,49 +25,55 @@ from .words import slices, split_words
 SLICE = 1_000_000
 #: Bytes of text whose words one task counts.
 RANGE = 16_000_000
-#: Characters of one passage and of one shard of passages.
-PASSAGE, SHARD = 400, 8_000_000
+#: Longer texts are dealt out in pieces of this many subwords.
+PIECE = 100_000
+#: Windows of text in one training step.
+WINDOWS = 1024
 #: Rows of a table of the model that are averaged together.
-BLOCK = 256
+BLOCK = 64
 #: Stands for a missing document id.
 NO_ID = -2**63
 
 
-def passages(text: str, share: float) -> list[str]:
-    """Passages drawn from ``text`` so that each character is drawn with chance ``share``."""
-    draw = np.random.default_rng(zlib.crc32(text[:1000].encode()) + len(text))
-    starts = np.flatnonzero(draw.random(-(-len(text) // PASSAGE)) < share) * PASSAGE
-    return [text[s:s + PASSAGE] for s in starts.tolist()]
+def fit(texts: DataFrame, vocabulary: str, end_id: int, rounds: int, steps: int) -> dict | None:
+    """Train on all texts (column ``text``), each in one of the rounds; None if there are none.
 
+    A shard holds about as much text as ``steps`` training steps go through.
+    """
+    kind = np.min_scalar_type(encoder(vocabulary).size)
 
-def fit(texts: DataFrame, vocabulary: str, end_id: int, share: float, rounds: int, steps: int) -> dict | None:
-    """Train on passages of all texts (column ``text``); None if there are none."""
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(vocabulary).encode, int(end_id).to_bytes(4, "little")
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            ids = [encode(p) + end for t in batch.column("text") for p in passages(t.as_py(), share)]
-            yield pa.record_batch([pa.array(ids, pa.binary())], names=["ids"])
+            for part in slices(batch, size=SLICE):
+                ids = [np.frombuffer(encode(t) + end, np.uint32).astype(kind) for t in part.column("text").to_pylist()]
+                pieces = [i[at:at + PIECE].tobytes() for i in ids for at in range(0, len(i), PIECE)]
+                yield pa.record_batch([pa.array(range(number, number + len(pieces)), pa.int64()), pa.array(pieces, pa.binary())],
+                                      names=["number", "ids"])
+                number += len(pieces)
 
-    drawn = stored(texts.mapInArrow(draw, "ids binary"), "language-passages")
+    pieces = stored(texts.mapInArrow(encoded, "number long, ids binary"), "language-pieces")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, n = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint32), return_counts=True)
+            ids, n = np.unique(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind), return_counts=True)
             yield pa.record_batch([pa.array(ids.astype(np.int64)), pa.array(n)], names=["id", "n"])
 
     counts = np.zeros(encoder(vocabulary).size, np.int64)
-    for row in drawn.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+    for row in pieces.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[row.id] = row.n  # one row per subword at most
     if not counts.any():
         return None
     model = new_model(counts, mixtures=64)
-    shards = int(counts.sum() * 2.5 // SHARD) + 1
-    dealt = stored(drawn.withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(shards))), "language-shards")
+    shards = int(counts.sum() // (rounds * steps * WINDOWS * STEP)) + 1
+    # Dealt by number, not by content, so that copies of a text do not meet in one shard.
+    dealt = pieces.select(F.pmod(F.xxhash64("number"), F.lit(shards * rounds)).alias("shard"), "ids")
 
     def learner(model: dict, seed: int) -> Callable[[pa.Table], pa.Table]:
         def learn(table: pa.Table) -> pa.Table:
-            texts = [np.frombuffer(b, np.uint32).astype(np.int64) for b in table.column("ids").to_pylist()]
-            own = train(model, texts, end_id, steps, rate=0.06, seed=seed)
+            texts = [np.frombuffer(b, kind) for b in table.column("ids").to_pylist()]
+            own = train(model, texts, end_id, steps, rate=0.06, batch=WINDOWS, seed=seed)
             rows = [(name, at, own[name][at:at + BLOCK].tobytes())
                     for name in (*TABLES, "near") for at in range(0, len(own[name]), BLOCK)]
             return pa.table(dict(zip(("name", "at", "part"), map(list, zip(*rows)))))
@@ -80,7 +85,8 @@ def fit(texts: DataFrame, vocabulary: str, end_id: int, share: float, rounds: in
 
     for number in range(rounds):
         schema = "name string, at long, part binary"
-        trained = dealt.groupBy("shard").applyInArrow(learner(model, number), schema).groupBy("name", "at").applyInArrow(average, schema)
+        trained = (dealt.where(F.col("shard") % rounds == number).groupBy("shard").applyInArrow(learner(model, number), schema)
+                   .groupBy("name", "at").applyInArrow(average, schema))
         model = model | {name: model[name].copy() for name in (*TABLES, "near")}
         for row in trained.collect():  # one model
             part = model[row.name][row.at:row.at + BLOCK]
@@ -97,8 +103,8 @@ def packed(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["range", "slice", "docs", "words", "counts"])
 
 
-def score_texts(docs: DataFrame, held_out: Column, vocabulary_file: str, end_id: int = 2, share: float = 1 / 32,
-                rounds: int = 2, steps: int = 300, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, vocabulary_file: str, end_id: int = 2,
+                rounds: int = 2, steps: int = 150, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` per row of ``docs``.
 
     ``score`` is the model's log10 probability of the text with its end. ``base_score`` is
@@ -111,7 +117,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary_file: str, end_id:
         vocabulary = file.read()
     texts = docs.select(F.coalesce(docs[id_col].cast("long"), F.lit(NO_ID)).alias("id"), text_of(docs, text_col).alias("text"),
                         F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model = fit(texts.where(~F.col("held_out")).select("text"), vocabulary, end_id, share, rounds, steps)
+    model = fit(texts.where(~F.col("held_out")).select("text"), vocabulary, end_id, rounds, steps)
     ranges = int((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE + 1)
 
     def model_scores(batch: list[str]) -> np.ndarray:

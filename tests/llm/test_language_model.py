@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagehand.llm.attention import STEP, emissions, log_probabilities, new_model, train
-from stagehand.llm.language_model import score_texts
+from stagehand.llm.language_model import fit, score_texts
+from stagehand.llm.subwords import encoder
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -37,7 +38,7 @@ def test_word_scores_equal_direct_counts(make_docs):
     rows = [(i, " ".join(draw.choice(["The", "the", "é", "x\ny", "rare%d" % i, "\x00"]) for _ in range(draw.randint(0, 30))))
             for i in range(80)] + [(100, None), (101, ""), (None, "the end"), (102, "the"), (102, "the")]
     docs = make_docs(rows)
-    got = score_texts(docs, docs["doc_id"] % 4 == 0, VOCABULARY, share=1.0, rounds=1, steps=5).collect()
+    got = score_texts(docs, docs["doc_id"] % 4 == 0, VOCABULARY, rounds=1, steps=5).collect()
     words = lambda t: (t or "").encode().lower().split() + [None]
     train_rows = [words(t) for i, t in rows if i is None or i % 4]
     counts = Counter(w for t in train_rows for w in t)
@@ -54,3 +55,19 @@ def test_empty_table_and_nothing_to_learn_from(make_docs):
     assert score_texts(make_docs([]), F.lit(False), VOCABULARY).count() == 0
     row = score_texts(make_docs([(1, "a b")]), F.lit(True), VOCABULARY).first()
     assert row.train_tokens == 0 and row.n_known == 0 and row.score < 0
+
+
+def test_every_subword_of_every_training_text_is_learnt(make_docs):
+    texts = [f"entry {i} of {i * 7919}" for i in range(300)] + ["long " * 500 + "zebra"]
+    with open(VOCABULARY, encoding="utf8") as file:
+        vocabulary = file.read()
+    model = fit(make_docs(list(enumerate(texts))).select("text"), vocabulary, 2, rounds=2, steps=2)
+    used = set(np.frombuffer(b"".join(encoder(vocabulary).encode(t) for t in texts), np.uint32).tolist()) | {2}
+    assert set(np.flatnonzero(model["index"]).tolist()) == used
+
+
+def test_training_goes_through_all_windows():
+    texts = [np.full(STEP, i) for i in range(1, 3001)]  # one window each, with a token of its own
+    model = new_model(np.r_[0, np.ones(3000, int)], mixtures=2)
+    trained = train(model, texts, 1, steps=1, batch=100)
+    assert (trained["own"] != model["own"]).any(1)[1:].all()
