@@ -219,3 +219,18 @@ def test_orphan_causes_join_each_child_table_once(spark):
     assert sorted((r["row_id"], r["cause"]) for r in causes.collect()) == [
         (11, "parent_rejected"), (12, "parent_missing"), (13, "null_parent")]
     assert causes._jdf.queryExecution().analyzed().toString().count("Join LeftOuter") == 5
+
+
+def test_rows_stay_in_place_when_few_parents_are_missing(spark):
+    customers = [_cust(i, f"+5959{i:08d}") for i in range(20_000)]
+    order = lambda i, parent: (i, parent, "2025-01-02 10:00:00", "web", "PYG", "paid", "true", "", "5.00")
+    ld = _load(spark, customers=customers, orders=[order(1, 7), order(2, 19_999), order(3, 20_001), order(4, None), order(5, 20_001)])
+    ld.settled("customers")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5000")  # far less than the customers, more than a short list
+    try:
+        plan = ld._prepare("orders")[1]._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+        assert _outcomes(ld, "orders") == {1: "loaded", 2: "loaded", 3: "orphan", 4: "null_parent", 5: "orphan"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
