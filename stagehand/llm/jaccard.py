@@ -12,9 +12,9 @@ back, which is all that prefixes and intersections need. They come back as numbe
 their own, given by the whole 64-bit hash.
 
 Components are found first. Many near copies of one text would make as many pairs as their
-square, so each group is first linked with the group it shares most with, and after that
-only pairs from different components are looked at: links inside a component cannot change
-it. As no link leaves a component, all links are then found by comparing every two
+square, so each group is first compared with one that is typical of them: the group with the
+fewest shingles of its own among those that share a shingle. After that only pairs from
+different components are looked at: links inside a component cannot change it. As no link leaves a component, all links are then found by comparing every two
 different texts of each component, in blocks, as products of matrices.
 """
 
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.clusters import components_of_links
@@ -149,29 +149,43 @@ def equal_sets(sets: DataFrame) -> DataFrame:
                   .select(F.col("row").alias("a"), F.col("first").alias("b")), "jaccard-equal")
 
 
-def similar_components(sets: DataFrame, equal: DataFrame, percent: int) -> DataFrame:
-    """``id, component`` (rows) for all rows that can have links; ``equal`` is from :func:`equal_sets`."""
-    spark = sets.sparkSession
-    prefix = F.slice("tokens", F.lit(1), (F.col("n") - F.floor((percent * F.col("n") + 99) / 100) + 1 - F.col("alone")).cast("int"))
-    # Equal sets are one text from here on.
-    texts = sets.join(equal.where("a = b").select(F.col("a").alias("row")), "row", "left_semi").withColumn("prefix", prefix)
-    texts = texts.withColumn("key", F.xxhash64("n", "alone", "prefix"))
-    groups = texts.groupBy("key").agg(F.min("row").alias("group"))
-    texts = stored(texts.join(groups, "key").select("row", "group", "n", "alone", "tokens", "prefix"), "jaccard-groups")
+def different_texts(sets: DataFrame, equal: DataFrame, percent: int) -> DataFrame:
+    """``row, group, n, alone, tokens`` of one row per set; ``equal`` is from :func:`equal_sets`.
+
+    ``group`` is the first row with the same size and prefix. Rows are grouped by hashes, so
+    that the shingles move once.
+    """
+    key = F.xxhash64("n", "alone", prefix(percent))
+    keys = sets.where("tokens is not null").select("row", key.alias("key")).join(
+        equal.where("a = b").select(F.col("a").alias("row")), "row")
+    groups = keys.groupBy("key").agg(F.min("row").alias("group"))
+    return stored(sets.select("row", "n", "alone", "tokens").join(keys.join(groups, "key").select("row", "group"), "row"),
+                  "jaccard-groups")
+
+
+def prefix(percent: int) -> Column:
+    """The rarest shared shingles of a set, of which similar sets have one in common."""
+    return F.slice("tokens", F.lit(1), (F.col("n") - F.floor((percent * F.col("n") + 99) / 100) + 1 - F.col("alone")).cast("int"))
+
+
+def similar_components(texts: DataFrame, equal: DataFrame, percent: int) -> DataFrame:
+    """``id, component`` (rows) for all rows that can have links; ``texts`` is from :func:`different_texts`."""
+    spark = texts.sparkSession
     posted = (texts.where(F.col("row") == F.col("group"))
-              .select("group", "n", "alone", F.posexplode("prefix").alias("at", "token"))
-              .select("token", "group", "n", (F.col("alone") + F.col("at")).alias("place")))
+              .select("group", "n", "alone", F.posexplode(prefix(percent)).alias("at", "token"))
+              .select("token", "group", "n", "alone", (F.col("alone") + F.col("at")).alias("place")))
 
-    lead = posted.groupBy("token").agg(F.min("group").alias("lead"))
+    lead = posted.groupBy("token").agg(F.min(F.struct("alone", "group"))["group"].alias("lead"))
     votes = posted.join(lead, "token").where(F.col("lead") != F.col("group")).groupBy("group", "lead").agg(F.count("*").alias("n"))
     closest = votes.groupBy("group").agg(F.max_by("lead", F.struct("n", -F.col("lead"))).alias("lead"))
-    first_pairs = (closest.select(F.col("group").alias("a"), F.col("lead").alias("b"))
+    # Texts of one group need not be alike, so each is compared with the lead as well.
+    first_pairs = (texts.join(closest, "group").select(F.col("row").alias("a"), F.col("lead").alias("b"))
                    .union(texts.where("row != group").select("row", "group")))
     links = stored(equal.union(verified(first_pairs, texts, percent)), "jaccard-links")
     found = stored(components_of_links(spark, links), "jaccard-components")
 
     member = texts.select("row", "group").join(found.select(F.col("id").alias("row"), "component"), "row")
-    parts = stored(posted.join(member.select("group", "component").distinct(), "group"), "jaccard-postings")
+    parts = stored(posted.drop("alone").join(member.select("group", "component").distinct(), "group"), "jaccard-postings")
     by_part = parts.groupBy("token", "component").agg(F.count("*").alias("n"))
     main = (by_part.groupBy("token").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
             .where("parts > 1").select("token", "main"))
@@ -187,8 +201,11 @@ def similar_components(sets: DataFrame, equal: DataFrame, percent: int) -> DataF
                     & (rest * (100 + percent) >= percent * total))
              .select("group_a", "component_a", "group_b", "component_b").distinct())
     members = lambda s: member.toDF(s, f"group_{s}", f"component_{s}")
-    pairs = pairs.join(members("a"), ["group_a", "component_a"]).join(members("b"), ["group_b", "component_b"]).select("a", "b")
-    more = stored(verified(pairs, texts, percent), "jaccard-more")
+    pairs = stored(pairs.join(members("a"), ["group_a", "component_a"]).join(members("b"), ["group_b", "component_b"])
+                   .select("a", "b"), "jaccard-pairs")
+    # Few texts are left to compare, so their shingles are taken out first.
+    some = stored(texts.join(pairs.select(F.explode(F.array("a", "b")).alias("row")), "row", "left_semi"), "jaccard-compared")
+    more = stored(verified(pairs, some, percent), "jaccard-more")
     if more.isEmpty():
         return found
     return components_of_links(spark, found.toDF("a", "b").union(more))
@@ -216,18 +233,18 @@ def linked_copies(tokens: list[np.ndarray], n: np.ndarray, copies: np.ndarray, l
     return total
 
 
-def link_counts(sets: DataFrame, equal: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+def link_counts(texts: DataFrame, equal: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """``row, n_links``: with how many other rows each row that can have links is linked."""
     copies = equal.groupBy(F.col("b").alias("row")).agg(F.count("*").alias("copies"))
-    texts = stored(copies.join(found.select(F.col("id").alias("row"), "component"), "row"), "jaccard-copies")
-    blocks = (texts.groupBy("component").agg(F.count("*").alias("texts")).where("texts > 1")
+    members = stored(copies.join(found.select(F.col("id").alias("row"), "component"), "row"), "jaccard-copies")
+    blocks = (members.groupBy("component").agg(F.count("*").alias("texts")).where("texts > 1")
               .select("component", F.ceil(F.col("texts") / BLOCK).cast("int").alias("blocks")))
-    dealt = texts.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
+    dealt = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
     # The number of tasks needs no shingles, only how many there are.
-    sizes = dealt.join(sets.select("row", "n"), "row").agg(F.sum(F.col("blocks") * F.col("n")))
+    sizes = dealt.join(texts.select("row", "n"), "row").agg(F.sum(F.col("blocks") * F.col("n")))
     tasks = int((sizes.first()[0] or 0) // SHARE + 1)
     # Every two blocks of a component meet once, and each block meets itself.
-    met = (dealt.join(sets.select("row", "n", "tokens"), "row").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = (dealt.join(texts.select("row", "n", "tokens"), "row").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
            .withColumn("task", F.pmod(F.xxhash64("component", "low", "high"), F.lit(tasks)))
            .select("task", "component", "low", "high", "block", "row", "copies", "n", "tokens"))
@@ -247,7 +264,7 @@ def link_counts(sets: DataFrame, equal: DataFrame, found: DataFrame, percent: in
         return pa.table({"row": row, "links": total})
 
     others = met.groupBy("task").applyInArrow(compare, "row long, links long").groupBy("row").agg(F.sum("links").alias("links"))
-    counts = texts.join(others, "row", "left").select(
+    counts = members.join(others, "row", "left").select(
         F.col("row").alias("b"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return stored(equal.join(counts, "b").select(F.col("a").alias("row"), "n_links"), "jaccard-counts")
 
@@ -266,11 +283,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     spark, passing = docs.sparkSession, []
     sets = shared_shingles(docs, id_col, text_col, width, percent)
     equal = equal_sets(sets)
+    texts = different_texts(sets, equal, percent)
     with noted(passing):
-        components = similar_components(sets, equal, percent)
+        components = similar_components(texts, equal, percent)
     found = stored(components, "jaccard-found")
     drop_tables(spark, passing)
-    links = link_counts(sets, equal, found, percent)
+    links = link_counts(texts, equal, found, percent)
     known = F.when(F.col("id") != NO_ID, F.col("id"))
     rows = (sets.select("row", known.alias("doc_id"), F.col("n").alias("n_shingles"))
             .join(found.select(F.col("id").alias("row"), "component"), "row", "left").join(links, "row", "left"))
@@ -290,7 +308,8 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     """
     rows = numbered(docs, "jaccard-rows", text_col)
     sets = shared_shingles(rows, "row", "text", width, percent)
-    found = similar_components(sets, equal_sets(sets), percent)
+    equal = equal_sets(sets)
+    found = similar_components(different_texts(sets, equal, percent), equal, percent)
     ids = rows.select(F.col("row").alias("number"), F.col(f"rec.`{id_col}`").cast("long").alias("doc_id"))
     member = stored(sets.select(F.col("row").alias("id"), F.col("id").alias("number")).join(found, "id")
                     .join(ids, "number").select("number", "component", "doc_id"), "jaccard-members")

@@ -72,3 +72,18 @@ def test_one_of_each_group_stays(make_docs):
 def test_texts_whose_hashes_agree_in_half_their_bits_are_not_linked(make_docs):
     rows = [(1, "item 419380566320 sold 71801"), (2, "item 508286391062 sold 162018"), (3, "Item 419380566320 sold 71801")]
     assert {r.doc_id: (r.component_id, r.n_links) for r in near_duplicates(make_docs(rows)).collect()} == {1: (1, 1), 2: (2, 0), 3: (1, 1)}
+
+
+def test_near_copies_are_found_through_the_most_typical_one(make_docs, monkeypatch):
+    """Copies with three changes each are like the unchanged text, which comes late, but not like each other."""
+    base, rows = [f"b{i}" for i in range(150)], []
+    for i in range(60):
+        words = list(base)
+        for at in range(20 + i % 9, 150, 50) if i != 50 else ():
+            words[at] = f"own{i}_{at}"
+        rows.append((i, " ".join(words)))
+    compared = []
+    verified = jaccard.verified
+    monkeypatch.setattr(jaccard, "verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    assert sorted(tuple(r) for r in near_duplicates(make_docs(rows)).collect()) == brute_force(rows, 5, 80)
+    assert sum(compared) < 2 * len(rows)
